@@ -21,6 +21,7 @@ from recordweave.functions.fields import field_text
 from recordweave.functions import timestamps
 from recordweave.functions.timestamps import parse_compact_ts
 from recordweave.operators import aggregates, joins, merge, records, rules
+from recordweave.plans import duck
 from recordweave.session import fresh_dir, read_table
 from recordweave.sources import snapshots
 from recordweave.sources.csv import read_current_csv, write_csv
@@ -503,3 +504,236 @@ def validated_snapshot(spark: SparkSession, tables_dir: str, out_root: str | Non
     if not errors.isEmpty():
         write_csv(accepted, f"{root}/accepted")
     return accepted
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------------
+
+ACT03_FIELDS = ("EEEIN", "SSSN", "ACTION", "E2", "A", "S", "D", "LAST_UPDATE")
+ACT04_FIELDS = ("EEEIN", "ESCD2", "SBGDT", "F", "G", "H", "LAST_UPDATE")
+_PN = duck.page_number
+
+#: Records with envelope values and arrival rank per feed.
+DECODED_PAGES_SQL = f"""
+SELECT r.page_id, r.pos, p.appid, p.batch_id, {_PN('p.pagenumber')} AS pagenumber, {_PN('p.pagesize')} AS pagesize,
+       p.totalrecordcount, p.status,
+       row_number() OVER (PARTITION BY p.appid ORDER BY p.landed_at, r.page_id, r.pos) AS arrival, r.field
+FROM feed_records r JOIN feed_pages p ON p.page_id = r.page_id"""
+
+#: Pages before each run's first bad page, with the cut.
+GATED_PAGE_LIST_SQL = f"""
+WITH cuts AS (SELECT batch_id, min({_PN()}) AS cut FROM feed_pages WHERE status IS DISTINCT FROM 'S' GROUP BY batch_id)
+SELECT p.page_id, p.batch_id, p.appid, {_PN('p.pagenumber')} AS pagenumber, c.cut
+FROM feed_pages p LEFT JOIN cuts c USING (batch_id)
+WHERE c.cut IS NULL OR {_PN('p.pagenumber')} < c.cut"""
+
+_LATEST_COPIES = f"""
+numbered AS (SELECT *, {_PN()} AS pn FROM feed_pages),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, pn ORDER BY landed_at DESC, page_id DESC) AS rn
+                          FROM numbered) WHERE rn = 1),
+runs AS (
+  SELECT batch_id, any_value(appid) AS appid, max(TRY_CAST(trim(totalrecordcount) AS BIGINT)) AS total,
+         max({_PN('pagesize')}) AS size, count(DISTINCT pn) AS pages_landed,
+         count(*) - count(DISTINCT pn) AS pages_repeated, min(pn) AS lo, max(pn) AS hi,
+         count(*) FILTER (WHERE pn IS NULL) AS unnumbered
+  FROM numbered GROUP BY batch_id),
+needed AS (SELECT *, CASE WHEN total IS NOT NULL THEN CAST(greatest(1, ceil(total / size)) AS BIGINT) END AS pages_needed,
+                  coalesce(unnumbered = 0 AND lo = 1 AND hi = CAST(greatest(1, ceil(total / size)) AS BIGINT)
+                           AND pages_landed = CAST(greatest(1, ceil(total / size)) AS BIGINT), false) AS pages_complete
+           FROM runs)"""
+
+#: Each run checked against its announced total.
+RUN_CHECK_SQL = f"""
+WITH {_LATEST_COPIES},
+counts AS (SELECT page_id, count(*) AS n FROM feed_records GROUP BY page_id),
+recs AS (SELECT l.batch_id, coalesce(sum(c.n), 0) AS records FROM latest l LEFT JOIN counts c USING (page_id) GROUP BY l.batch_id)
+SELECT batch_id, appid, total, size, pages_needed, pages_landed, pages_repeated, CAST(records AS BIGINT) AS records,
+       coalesce(pages_complete AND records = total, false) AS complete
+FROM needed LEFT JOIN recs USING (batch_id)"""
+
+#: Records of complete runs, from the last-landed copy of each page number.
+STAGED_RECORDS_SQL = f"""
+WITH {_LATEST_COPIES}
+SELECT l.appid, l.batch_id, l.pn AS pagenumber, r.pos, r.field
+FROM latest l JOIN needed n ON n.batch_id = l.batch_id AND n.pages_complete
+JOIN feed_records r ON r.page_id = l.page_id"""
+
+#: Records kept by the extracts' source predicates.
+FILTERED_RECORDS_SQL = f"""
+SELECT r.page_id, r.pos, p.appid, r.field FROM feed_records r JOIN feed_pages p ON p.page_id = r.page_id
+WHERE coalesce((p.appid = 'core01' AND regexp_full_match({duck.field('LAST_UPDATE', 'r.field')}, '[0-9]{{14}}')
+                AND {duck.field('LAST_UPDATE', 'r.field')} >= '{CORE_CUTOFF_TEXT}')
+               OR (p.appid = 'stat02' AND {duck.field('ESC02', 'r.field')} = 'S'), false)"""
+
+_WIDE = list(records.WIDE_FEED_COLUMNS.items())
+
+#: The wide feed's declared fields as typed-feed columns.
+WIDE_COLUMNS_SQL = "SELECT page_id, pos, " + ", ".join(f"{duck.field(w)} AS {c}" for w, c in _WIDE) + f" FROM ({duck.feed(WIDE)})"
+
+#: As above, '' for fields present without a value.
+WIDE_COLUMNS_EMPTY_SQL = (
+    "SELECT page_id, pos, " + ", ".join(f"{duck.field_or_empty(w)} AS {c}" for w, c in _WIDE) + f" FROM ({duck.feed(WIDE)})"
+)
+
+#: The typed wide feed: gated pages, text cutoff, parsed times.
+TYPED_WIDE_FEED_SQL = (
+    f"WITH {duck.GATED_PAGES} SELECT page_id, pos, "
+    + ", ".join(
+        f"{duck.compact_ts(duck.field_or_empty(w))} AS {c}" if c in ("LastUpdate", "Sbdgt") else f"{duck.field_or_empty(w)} AS {c}"
+        for w, c in _WIDE
+    )
+    + f" FROM ({duck.feed(WIDE, 'gated_pages')}) WHERE {duck.field('LAST_UPDATE')} >= '{WIDE_CUTOFF_TEXT}'"
+)
+
+_ACT03 = duck.pivot(ACTIONS_LEFT, ACT03_FIELDS)
+_ACT04 = duck.pivot(ACTIONS_RIGHT, ACT04_FIELDS)
+
+#: act03 pivoted to one column per field name.
+ACT03_PIVOT_SQL = _ACT03
+
+#: act03 rows with an EEEIN.
+ACT03_KEYED_SQL = f"SELECT * FROM ({_ACT03}) WHERE EEEIN IS NOT NULL"
+
+_BLANK = "CASE WHEN ESCD2 = 'A' OR (ESCD2 = 'S' AND (SBGDT IS NULL OR SBGDT = 'nan')) THEN '' ELSE SBGDT END"
+
+#: act04 with SBGDT blanked by status.
+BLANKED_BUDGET_SQL = f"SELECT page_id, pos, EEEIN, ESCD2, {_BLANK} AS SBGDT, F, G, H, LAST_UPDATE FROM ({_ACT04})"
+
+_ACTION_TYPE = "CASE WHEN E2 = 'S' THEN 'hRescindActionRequested' WHEN E2 = 'A' THEN 'NoActionRequested' ELSE 'NotSet' END"
+
+#: The action type of each act03 record.
+ACTION_TYPES_SQL = f"SELECT page_id, pos, E2, {_ACTION_TYPE} AS hActionType FROM ({_ACT03})"
+
+_VIOLATION = "coalesce(E2 = 'S', false) AND NOT coalesce(ACTION BETWEEN '300' AND '399', false)"
+_ERROR = f"({_VIOLATION}) AND ACTION IS DISTINCT FROM '800'"
+
+#: act03 records with the range rule's flag.
+RANGE_RULE_SQL = f"SELECT page_id, pos, E2, ACTION, {_VIOLATION} AS violation FROM ({_ACT03})"
+
+#: act03 corrections.
+CORRECTION_ROWS_SQL = f"SELECT *, 'True' AS CorrectionFlag FROM ({_ACT03}) WHERE ACTION = '800'"
+
+#: SSSN of each act03 error.
+ERROR_IDS_SQL = f"SELECT SSSN FROM ({_ACT03}) WHERE {_ERROR}"
+
+#: act03 rows the batch accepts.
+BATCH_ACCEPTED_SQL = f"""
+WITH a AS ({_ACT03})
+SELECT * FROM a WHERE NOT ({_VIOLATION}) OR NOT coalesce((SELECT bool_or({_ERROR}) FROM a), false)"""
+
+#: act03 rows accepted one by one.
+ROW_ACCEPTED_SQL = f"SELECT * FROM ({_ACT03}) WHERE NOT ({_ERROR})"
+
+#: act03 and act04 fully joined on EEEIN.
+ACTION_FEEDS_MERGED_SQL = f"""
+SELECT coalesce(a.EEEIN, b.EEEIN) AS EEEIN, a.page_id AS page_id_x, a.pos AS pos_x, a.SSSN, a.ACTION, a.E2, a.A, a.S, a.D,
+       a.LAST_UPDATE AS LAST_UPDATE_x, b.page_id AS page_id_y, b.pos AS pos_y, b.ESCD2, b.SBGDT, b.F, b.G, b.H,
+       b.LAST_UPDATE AS LAST_UPDATE_y
+FROM ({_ACT03}) a FULL JOIN ({_ACT04}) b ON a.EEEIN = b.EEEIN"""
+
+_SNAPSHOT = f"""
+l AS (SELECT * FROM ({_ACT03}) WHERE LAST_UPDATE >= '{CORE_CUTOFF_TEXT}' AND EEEIN IS NOT NULL),
+r AS (SELECT EEEIN, ESCD2, {_BLANK} AS SBGDT, F, G, H, LAST_UPDATE FROM ({_ACT04})
+      WHERE LAST_UPDATE >= '{CORE_CUTOFF_TEXT}' AND EEEIN IS NOT NULL),
+m AS (SELECT coalesce(l.EEEIN, r.EEEIN) AS EEEIN, l.SSSN, l.ACTION, l.E2, l.A, l.S, l.D, l.LAST_UPDATE AS LAST_UPDATE_x,
+             r.ESCD2, r.SBGDT, r.F, r.G, r.H, r.LAST_UPDATE AS LAST_UPDATE_y
+      FROM l FULL JOIN r ON l.EEEIN = r.EEEIN),
+snapshot AS (SELECT EEEIN, SSSN, ACTION, E2, A, S, D, LAST_UPDATE_x, ESCD2, {_BLANK} AS SBGDT, F, G, H, LAST_UPDATE_y,
+                    {_ACTION_TYPE} AS hActionType FROM m)"""
+
+#: The outer-merged action snapshot.
+ACTION_SNAPSHOT_SQL = f"WITH {_SNAPSHOT} SELECT * FROM snapshot"
+
+#: The accepted rows of the action snapshot.
+VALIDATED_SNAPSHOT_SQL = f"""WITH {_SNAPSHOT}
+SELECT * FROM snapshot WHERE NOT ({_VIOLATION}) OR NOT coalesce((SELECT bool_or({_ERROR}) FROM snapshot), false)"""
+
+#: The people table as text.
+PEOPLE_AS_TEXT_SQL = "SELECT pern, field1, field2, CAST(last_update AS VARCHAR) AS last_update FROM people"
+
+_CORE_ROWS = (
+    f"SELECT page_id, pos, landed_at, {duck.field('PERNR')} AS pern, {duck.field('FIELD1')} AS field1, "
+    f"{duck.field('LAST_UPDATE')} AS raw_update, {duck.compact_ts(duck.field('LAST_UPDATE'))} AS last_update FROM (SOURCE)"
+)
+_STATUS_ROWS = (
+    f"SELECT page_id, pos, landed_at, {duck.field('PERNR')} AS pern, {duck.field('FIELD2')} AS field2, "
+    f"{duck.field('ESC02')} AS esc02, {duck.compact_ts(duck.field('LAST_UPDATE'))} AS last_update FROM (SOURCE)"
+)
+_CORE = _CORE_ROWS.replace("SOURCE", duck.feed(CORE))
+_STATUS = _STATUS_ROWS.replace("SOURCE", duck.feed(STATUS))
+
+#: LAST_UPDATE of every record that has one, parsed exactly.
+COMPACT_TIMES_SQL = f"""
+SELECT page_id, pos, raw, parsed, (parsed IS NOT NULL OR raw IS NULL OR raw = '') AS valid FROM (
+  SELECT page_id, pos, {duck.field('LAST_UPDATE')} AS raw, {duck.compact_ts(duck.field('LAST_UPDATE'))} AS parsed
+  FROM feed_records WHERE len(list_filter(field, lambda f: f.name = 'LAST_UPDATE')) > 0)"""
+
+#: Every core01/stat02 pair of the same PERN.
+FEED_PAIRS_SQL = f"""
+SELECT c.page_id AS page_id_1, c.pos AS pos_1, s.page_id AS page_id_2, s.pos AS pos_2, c.pern, c.field1, s.field2,
+       c.last_update AS last_update_1, s.last_update AS last_update_2
+FROM ({_CORE}) c JOIN ({_STATUS}) s ON c.pern = s.pern"""
+
+#: The later update time of each pair.
+LATER_UPDATE_SQL = f"""
+SELECT page_id_1, pos_1, page_id_2, pos_2, last_update_1, last_update_2,
+       CASE WHEN last_update_1 > last_update_2 THEN last_update_1 ELSE last_update_2 END AS later
+FROM ({FEED_PAIRS_SQL})"""
+
+#: core01 records whose PERN's latest date agrees with stat02's, once per stat02 record.
+AGREEING_LATEST_SQL = f"""
+WITH c AS (SELECT *, max(last_update) OVER (PARTITION BY pern) AS latest_date FROM ({_CORE})),
+     s AS (SELECT *, max(last_update) OVER (PARTITION BY pern) AS latest_date FROM ({_STATUS}))
+SELECT c.page_id, c.pos, c.pern, c.field1, c.last_update, c.latest_date
+FROM c JOIN s ON c.pern = s.pern AND c.latest_date = s.latest_date"""
+
+
+def _last_per_pern(rows: str) -> str:
+    return (
+        f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pern ORDER BY landed_at DESC, page_id DESC, pos DESC) "
+        f"AS rn FROM ({rows}) WHERE pern IS NOT NULL) WHERE rn = 1"
+    )
+
+
+#: people after upserting core01's last record per PERN.
+UPSERTED_PEOPLE_SQL = f"""
+WITH l AS ({_last_per_pern(_CORE)})
+SELECT coalesce(p.pern, l.pern) AS pern, CASE WHEN l.pern IS NOT NULL THEN l.field1 ELSE p.field1 END AS field1,
+       p.field2, CASE WHEN l.pern IS NOT NULL THEN l.last_update ELSE p.last_update END AS last_update
+FROM people p FULL JOIN l ON p.pern = l.pern"""
+
+_GATED_CORE = _CORE_ROWS.replace("SOURCE", duck.feed(CORE, "gated_pages"))
+_GATED_STATUS = _STATUS_ROWS.replace("SOURCE", duck.feed(STATUS, "gated_pages"))
+
+#: people after integrating the two feeds.
+INTEGRATED_PEOPLE_SQL = f"""
+WITH {duck.GATED_PAGES},
+c AS ({_last_per_pern(f"SELECT * FROM ({_GATED_CORE}) WHERE last_update >= TIMESTAMP '2024-05-01 00:00:00'")}),
+s AS ({_last_per_pern(f"SELECT * FROM ({_GATED_STATUS}) WHERE esc02 = 'S'")}),
+j AS (SELECT c.pern, c.field1, s.field2,
+             CASE WHEN c.last_update > s.last_update THEN c.last_update ELSE s.last_update END AS last_update
+      FROM c JOIN s ON c.pern = s.pern)
+SELECT coalesce(p.pern, j.pern) AS pern,
+       CASE WHEN j.pern IS NOT NULL THEN j.field1 ELSE p.field1 END AS field1,
+       CASE WHEN j.pern IS NOT NULL THEN j.field2 ELSE p.field2 END AS field2,
+       CASE WHEN j.pern IS NOT NULL THEN j.last_update ELSE p.last_update END AS last_update
+FROM people p FULL JOIN j ON p.pern = j.pern"""
+
+#: core01 records changed since the first cutoff.
+CHANGED_CORE_RECORDS_SQL = (
+    f"SELECT page_id, pos, pern, field1, last_update FROM ({_CORE}) "
+    f"WHERE last_update >= TIMESTAMP '2024-05-01 00:00:00'"
+)
+
+#: core01 records with their quarantine reason.
+QUARANTINE_REASONS_SQL = f"""
+SELECT page_id, pos, pern, raw_update,
+       CASE WHEN pern IS NULL OR pern = '' THEN 'missing key'
+            WHEN raw_update IS NOT NULL AND last_update IS NULL THEN 'bad update time' END AS reason
+FROM ({_CORE})"""
+
+#: Every field of every record split into its arms.
+FIELD_VALUES_SQL = """
+SELECT page_id, pos, CAST(idx AS INTEGER) AS idx, f.name AS name,
+       CASE WHEN f.value IS NOT NULL THEN 'string' WHEN f.number IS NOT NULL THEN 'integer' ELSE 'null' END AS kind,
+       f.value AS string_arm, f.number AS integer_arm, coalesce(f.value, CAST(f.number AS VARCHAR)) AS text
+FROM (SELECT page_id, pos, unnest(range(0, len(field))) AS idx, unnest(field) AS f FROM feed_records)"""

@@ -98,3 +98,84 @@ def _typed(df: DataFrame) -> DataFrame:
         "right_ein",
         "error_type",
     )
+
+
+# --- reference SQL (DuckDB), one statement per job -----------------------------------
+
+
+def _pairs_sql(pairs) -> str:
+    return "pairs(l, r) AS (VALUES " + ", ".join(f"('{a}', '{b}')" for a, b in pairs) + ")"
+
+
+def _missing_sql(pairs, distinct: bool, match: str) -> str:
+    rows = "SELECT DISTINCT copy, id, ein FROM identity_copies" if distinct else "SELECT copy, id, ein FROM identity_copies"
+    return f"""
+WITH d AS ({rows}), {_pairs_sql(pairs)},
+sides AS (
+  SELECT p.l || ' vs ' || p.r AS analysis_type, a.id AS left_id, a.ein AS left_ein,
+         CAST(NULL AS BIGINT) AS right_id, CAST(NULL AS VARCHAR) AS right_ein, p.l AS l, p.r AS r
+  FROM pairs p JOIN d a ON a.copy = p.l
+  WHERE NOT EXISTS (SELECT 1 FROM d b WHERE b.copy = p.r AND {match})
+  UNION ALL
+  SELECT p.l || ' vs ' || p.r, NULL, NULL, a.id, a.ein, p.l, p.r
+  FROM pairs p JOIN d a ON a.copy = p.r
+  WHERE NOT EXISTS (SELECT 1 FROM d b WHERE b.copy = p.l AND {match})
+)
+SELECT analysis_type, left_id, left_ein, right_id, right_ein,
+       'Missing in ' || CASE WHEN left_id IS NULL THEN l ELSE r END AS error_type
+FROM sides"""
+
+
+_PAIRS = reconcile.ordered_pairs(COPIES)
+_EXACT = "b.id = a.id AND b.ein = a.ein"
+
+#: Missing identities per pair of copies, distinct (id, ein) per copy.
+MISSING_IDENTITIES_SQL = _missing_sql(_PAIRS, True, _EXACT)
+
+#: Missing identities between current1 and current2.
+MISSING_CURRENT_PAIR_SQL = _missing_sql([("current1", "current2")], True, _EXACT)
+
+#: Missing identities per pair, every unpartnered row kept.
+MISSING_IDENTITY_ROWS_SQL = _missing_sql(_PAIRS, False, _EXACT)
+
+#: Missing identities with ein compared without case and trailing spaces.
+MISSING_IDENTITIES_COLLATED_SQL = _missing_sql(_PAIRS, True, "b.id = a.id AND lower(rtrim(b.ein)) = lower(rtrim(a.ein))")
+
+#: Ids missing per pair, and partnered ids whose eins differ.
+ID_AND_EIN_MISMATCHES_SQL = (
+    _missing_sql(_PAIRS, True, "b.id = a.id")
+    + f"""
+UNION ALL
+SELECT a.copy || ' vs ' || b.copy, a.id, a.ein, b.id, b.ein, 'EIN Mismatch'
+FROM (SELECT DISTINCT copy, id, ein FROM identity_copies) a
+JOIN (SELECT DISTINCT copy, id, ein FROM identity_copies) b ON a.id = b.id
+JOIN ({_pairs_sql(_PAIRS)[len('pairs(l, r) AS '):]}) p(l, r) ON a.copy = p.l AND b.copy = p.r
+WHERE a.ein IS DISTINCT FROM b.ein"""
+)
+
+
+def _compare_pair_sql(left: str, right: str, only_differences: bool) -> str:
+    cols = ", ".join(f"a.col{i} AS left_col{i}, b.col{i} AS right_col{i}" for i in range(1, 5))
+    same = " AND ".join(f"a.col{i} IS NOT DISTINCT FROM b.col{i}" for i in range(1, 5))
+    keys = "coalesce(a.id, b.id) AS id, coalesce(a.ein, b.ein) AS ein" if only_differences else "a.id AS id, a.ein AS ein"
+    where = f"WHERE NOT (a.copy IS NOT NULL AND b.copy IS NOT NULL AND {same})" if only_differences else ""
+    return f"""
+SELECT '{left} vs {right}' AS analysis_type, {keys}, {cols},
+       CASE WHEN a.copy IS NULL OR a.id IS NULL THEN 'Missing in {left}'
+            WHEN b.copy IS NULL THEN 'Missing in {right}' ELSE 'Mismatch' END AS error_type
+FROM (SELECT * FROM identity_copies WHERE copy = '{left}') a
+FULL JOIN (SELECT * FROM identity_copies WHERE copy = '{right}') b ON a.id = b.id AND a.ein = b.ein
+{where}"""
+
+
+#: Every pair of copies fully joined with their attributes.
+ATTRIBUTE_COMPARISON_SQL = "\nUNION ALL".join(_compare_pair_sql(a, b, False) for a, b in _PAIRS)
+
+#: As above, without matched pairs whose attributes are equal.
+ATTRIBUTE_DIFFERENCES_SQL = "\nUNION ALL".join(_compare_pair_sql(a, b, True) for a, b in _PAIRS)
+
+#: The four copies stacked under their upper-cased names.
+TAGGED_IDENTITIES_SQL = (
+    "SELECT upper(copy) AS source, id, ein FROM identity_copies "
+    "WHERE copy IN ('current1', 'current2', 'history1', 'history2')"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recordweave.functions import text, timestamps
 from recordweave.operators import cleaning
+from recordweave.plans import duck
 from recordweave.session import fresh_dir, read_table
 from recordweave.sources.csv import read_current_csv, write_csv
 
@@ -91,3 +92,56 @@ def write_csv_round_trip(spark: SparkSession, tables_dir: str, out_root: str | N
     root = out_root or fresh_dir(spark, "postal_csv")
     write_csv(postal_records(spark, tables_dir), root)
     return read_current_csv(spark, root)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+
+
+def _select_sql(*cols) -> str:
+    return "SELECT rec_id, " + ", ".join(cols) + " FROM postal_records"
+
+
+GENERAL_TEXT_SQL = _select_sql(f"{duck.general('column1')} AS column1", f"{duck.general('column2')} AS column2")
+ADDRESS_SQL = _select_sql(f"{duck.address('column3')} AS column3")
+CITY_SQL = _select_sql(f"{duck.general('column4')} AS column4")
+STATE_SQL = _select_sql(f"{duck.state('column5')} AS column5")
+ZIP5_SQL = _select_sql(f"{duck.zip5('column6')} AS column6")
+ZIP4_SQL = _select_sql(f"{duck.zip4('column7')} AS column7")
+DATE_PREFIX_SQL = _select_sql(f"{duck.date_prefix('datetime_column')} AS datetime_column")
+STRIPPED_SYMBOLS_SQL = _select_sql(
+    f"{duck.strip_symbols('column1')} AS column1", f"{duck.strip_symbols('column2')} AS column2"
+)
+CLEANED_VIEW_SQL = _select_sql(
+    f"{duck.general('column1')} AS COLUMN1",
+    f"{duck.general('column2')} AS COLUMN2",
+    f"{duck.date_prefix('datetime_column')} AS DATE_ONLY",
+    f"{duck.address('column3')} AS COLUMN3",
+    f"{duck.general('column4')} AS COLUMN4",
+    f"{duck.state('column5')} AS COLUMN5",
+    f"{duck.zip5('column6')} AS ZIP5",
+    f"{duck.zip4('column7')} AS ZIP4",
+)
+_KIND_SQL = {"ADDRESS": duck.address, "CITY": duck.general, "STATE": duck.state, "ZIP5": duck.zip5, "ZIP4": duck.zip4}
+CLEANED_BY_KIND_SQL = "\nUNION ALL\n".join(
+    f"SELECT rec_id, '{kind}' AS kind, {col} AS value, {_KIND_SQL.get(kind.upper(), duck.general)(col)} AS cleaned "
+    f"FROM postal_records"
+    for kind, col in CLEAN_STRING_KINDS
+)
+_FORMAT_SQL = (
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M:%S"),
+    ("[0-9]{14}", "%Y%m%d%H%M%S"),
+    ("[0-9]{8}", "%Y%m%d"),
+    ("[0-9]{2}/[0-9]{2}/[0-9]{4}", "%m/%d/%Y"),
+)
+PARSED_DATES_SQL = _select_sql(
+    "coalesce("
+    + ", ".join(
+        f"CASE WHEN regexp_full_match(datetime_column, '{rx}') THEN try_strptime(datetime_column, '{fmt}') END"
+        for rx, fmt in _FORMAT_SQL
+    )
+    + ") AS parsed"
+)
+POSTAL_AS_TEXT_SQL = (
+    "SELECT CAST(rec_id AS VARCHAR) AS rec_id, column1, column2, datetime_column, column3, column4, column5, "
+    "column6, column7 FROM postal_records"
+)

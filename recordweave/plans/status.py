@@ -133,3 +133,85 @@ def append_rows(
     updates = read_table(spark, tables_dir, "request_updates")
     snapshots.append_rows(updates, f"{root}/log", LOG_COLUMNS, defaults)
     return spark.read.parquet(f"{root}/log").select(*LOG_COLUMNS)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+_CODES = "(SELECT DISTINCT request_status_id, request_status FROM request_status_codes WHERE request_status_id IS NOT NULL)"
+
+#: Distinct update rows.
+DISTINCT_UPDATES_SQL = "SELECT DISTINCT request_id, request_status, column1, column2 FROM request_updates"
+
+#: Updates with their status resolved to an id.
+RESOLVED_UPDATES_SQL = f"""
+SELECT u.request_id, c.request_status_id, u.column1, u.column2, u.received_at
+FROM request_updates u JOIN {_CODES} c ON u.request_status = c.request_status"""
+
+#: Updates whose status does not resolve.
+UNRESOLVED_UPDATES_SQL = f"""
+SELECT * FROM request_updates u
+WHERE NOT EXISTS (SELECT 1 FROM {_CODES} c WHERE c.request_status = u.request_status)"""
+
+#: Requests with their status id decoded to text.
+DECODED_REQUESTS_SQL = f"""
+SELECT r.request_id, c.request_status, r.column1, r.column2
+FROM requests r JOIN {_CODES} c ON r.request_status_id = c.request_status_id"""
+
+_UPDATED = f"""
+resolved AS ({RESOLVED_UPDATES_SQL}),
+latest AS (
+  SELECT request_id, max(request_status_id) AS new_id FROM (
+    SELECT *, rank() OVER (PARTITION BY request_id ORDER BY received_at DESC) AS rk FROM resolved)
+  WHERE rk = 1 GROUP BY request_id),
+updated AS (
+  SELECT r.request_id, CASE WHEN l.request_id IS NOT NULL THEN l.new_id ELSE r.request_status_id END AS request_status_id,
+         r.column1, r.column2
+  FROM requests r LEFT JOIN latest l ON r.request_id = l.request_id)"""
+
+#: Requests after their latest resolved update.
+UPDATED_REQUESTS_SQL = f"WITH {_UPDATED} SELECT * FROM updated"
+
+_LOG = """
+SELECT {run_id} AS run_id, d.request_id, d.request_status,
+       CASE WHEN EXISTS (SELECT 1 FROM requests r WHERE r.request_id = d.request_id) THEN 'UPDATE' ELSE 'NO CHANGE' END
+         AS operation, d.column1, d.column2, TIMESTAMP '{run_ts}' AS run_ts
+FROM (SELECT DISTINCT request_id, request_status, column1, column2 FROM request_updates) d
+UNION ALL
+SELECT {run_id}, d.request_id, d.request_status, 'RequestStatusID not found', d.column1, d.column2, TIMESTAMP '{run_ts}'
+FROM (SELECT DISTINCT request_id, request_status, column1, column2 FROM request_updates) d
+WHERE NOT EXISTS (SELECT 1 FROM {codes} c WHERE c.request_status = d.request_status)"""
+
+#: The audit log rows of run 1 at 2024-07-01.
+RUN_LOG_SQL = _LOG.format(run_id=1, run_ts="2024-07-01 00:00:00", codes=_CODES)
+
+#: The log after three runs.
+THREE_RUN_LOG_SQL = "\nUNION ALL".join(
+    _LOG.format(run_id=i, run_ts=f"2024-07-0{i} 00:00:00", codes=_CODES) for i in (1, 2, 3)
+)
+
+_CHECK = """
+SELECT u.request_id AS src_request_id, u.request_status AS src_request_status,
+       t.request_id AS tgt_request_id, t.request_status AS tgt_request_status,
+       u.column1 AS src_column1, u.column2 AS src_column2, t.column1 AS tgt_column1, t.column2 AS tgt_column2
+FROM request_updates u LEFT JOIN ({target}) t ON u.request_id = t.request_id
+WHERE t.request_id IS NULL OR u.request_status <> t.request_status"""
+
+#: Updates the requests table does not reflect.
+UNREFLECTED_UPDATES_SQL = _CHECK.format(target=DECODED_REQUESTS_SQL)
+
+#: The load check after the status sync.
+STATUS_SYNC_CHECK_SQL = f"WITH {_UPDATED} " + _CHECK.format(
+    target=f"SELECT u2.request_id, c.request_status, u2.column1, u2.column2 FROM updated u2 "
+    f"JOIN {_CODES} c ON u2.request_status_id = c.request_status_id"
+)
+
+#: Row and column counts of the status-sync tables.
+STATUS_TABLE_COUNTS_SQL = """
+SELECT 'request_updates' AS table_name, count(*) AS row_count, 5 AS column_count FROM request_updates
+UNION ALL SELECT 'requests', count(*), 4 FROM requests"""
+
+#: The update rows appended to an empty log with their defaults.
+APPENDED_LOG_SQL = """
+SELECT CAST(1 AS BIGINT) AS run_id, request_id, request_status, 'APPEND' AS operation, column1, column2,
+       TIMESTAMP '2024-07-01 00:00:00' AS run_ts
+FROM request_updates"""
