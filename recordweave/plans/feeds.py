@@ -397,7 +397,7 @@ def stored_cutoff(spark: SparkSession, state_root: str, initial: datetime = CORE
     """The cutoff saved by the last run, or ``initial`` before the first."""
     try:
         row = snapshots.read_current(spark, state_root).first()
-    except Exception:  # no committed state yet
+    except FileNotFoundError:
         return initial
     return row["cutoff"] if row is not None and row["cutoff"] is not None else initial
 

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +51,12 @@ def replace_folder(spark: SparkSession, root: str, write: Callable[[str], None])
 
 def current_path(spark: SparkSession, root: str) -> str:
     """The newest committed version folder of the table at ``root``."""
+    try:
+        commits = spark.read.parquet(f"{_root(root)}/{COMMITS}")
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no committed version under {root}") from err
     latest = (
-        spark.read.parquet(f"{_root(root)}/{COMMITS}")
+        commits
         .orderBy(F.col("committed_at").desc(), F.col("path").desc())
         .select("path")
         .first()

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def committed_paths(spark: SparkSession, root: str, before: int | None = None) -
     """The newest committed folder of each epoch, optionally only epochs before ``before``."""
     try:
         commits = spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}")
-    except Exception:  # nothing committed yet
+    except AnalysisException:
         return []
     if before is not None:
         commits = commits.where(F.col("epoch") < before)
