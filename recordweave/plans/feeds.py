@@ -737,3 +737,61 @@ SELECT page_id, pos, CAST(idx AS INTEGER) AS idx, f.name AS name,
        CASE WHEN f.value IS NOT NULL THEN 'string' WHEN f.number IS NOT NULL THEN 'integer' ELSE 'null' END AS kind,
        f.value AS string_arm, f.number AS integer_arm, coalesce(f.value, CAST(f.number AS VARCHAR)) AS text
 FROM (SELECT page_id, pos, unnest(range(0, len(field))) AS idx, unnest(field) AS f FROM feed_records)"""
+
+
+# --- feed quality reports ------------------------------------------------------------------------
+
+
+def missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page numbers each run announced but never landed: (batch_id, appid, pagenumber).
+
+    Runs whose total does not parse cannot say what is missing and give no rows.
+    """
+    pages, recs = _pages(spark, tables_dir), _records(spark, tables_dir)
+    return records.missing_page_numbers(pages, records.run_summary(pages, recs))
+
+
+def field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and field name: records carrying it, repeats, and how its values arrived.
+
+    ``records`` counts records with the name at least once, ``repeated`` the
+    records holding it more than once, ``strings``/``integers``/``valueless``
+    the arms of the last copy (the one that counts). One aggregation over the
+    fields; the per-record step is a projection.
+    """
+    recs = records.feed_records(_pages(spark, tables_dir), _records(spark, tables_dir), None, ("appid",))
+    per_field = recs.select("appid", "page_id", "pos", F.posexplode("field").alias("idx", "f"))
+    per_record = per_field.groupBy("appid", "page_id", "pos", F.col("f")["name"].alias("name")).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max_by("f", "idx").alias("last"),
+    )
+    return per_record.groupBy("appid", "name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("copies") > 1).alias("repeated"),
+        F.count_if(F.col("last")["value"].isNotNull()).alias("strings"),
+        F.count_if(F.col("last")["value"].isNull() & F.col("last")["number"].isNotNull()).alias("integers"),
+        F.count_if(F.col("last")["value"].isNull() & F.col("last")["number"].isNull()).alias("valueless"),
+    )
+
+
+#: Announced page numbers never landed, per run.
+MISSING_PAGES_SQL = f"""
+WITH {_LATEST_COPIES}
+SELECT n.batch_id, n.appid, CAST(g.pagenumber AS INTEGER) AS pagenumber
+FROM needed n, LATERAL (SELECT unnest(range(1, n.pages_needed + 1)) AS pagenumber) g
+WHERE n.pages_needed IS NOT NULL AND NOT n.pages_complete
+  AND NOT EXISTS (SELECT 1 FROM numbered p WHERE p.batch_id = n.batch_id AND p.pn = g.pagenumber)"""
+
+#: Field presence and value arms per feed.
+FIELD_PROFILE_SQL = """
+WITH f AS (
+  SELECT p.appid, r.page_id, r.pos, unnest(range(0, len(r.field))) AS idx, unnest(r.field) AS e
+  FROM feed_records r JOIN feed_pages p ON p.page_id = r.page_id),
+per_record AS (
+  SELECT appid, page_id, pos, e.name AS name, count(*) AS copies, arg_max(e, idx) AS last
+  FROM f GROUP BY appid, page_id, pos, e.name)
+SELECT appid, name, count(*) AS records, count(*) FILTER (WHERE copies > 1) AS repeated,
+       count(*) FILTER (WHERE last.value IS NOT NULL) AS strings,
+       count(*) FILTER (WHERE last.value IS NULL AND last.number IS NOT NULL) AS integers,
+       count(*) FILTER (WHERE last.value IS NULL AND last.number IS NULL) AS valueless
+FROM per_record GROUP BY appid, name"""

@@ -54,6 +54,8 @@ JOBS = [
     (feeds.land_feeds, feeds.STAGED_RECORDS_SQL),
     (feeds.action_snapshot, feeds.ACTION_SNAPSHOT_SQL),
     (feeds.validated_snapshot, feeds.VALIDATED_SNAPSHOT_SQL),
+    (feeds.missing_pages, feeds.MISSING_PAGES_SQL),
+    (feeds.field_profile, feeds.FIELD_PROFILE_SQL),
     (identities.union_tagged, identities.TAGGED_IDENTITIES_SQL),
     (identities.reconcile_pair, identities.MISSING_CURRENT_PAIR_SQL),
     (identities.reconcile_all, identities.MISSING_IDENTITIES_SQL),

@@ -182,3 +182,31 @@ def test_stream_status_sync_matches_batch(spark, work_dir):
     assert ops[("r3", "Closed", "UPDATE")] == 1
     assert ops[("r2", "Bogus", "RequestStatusID not found")] == 1
     assert ops[("r9", "Open", "NO CHANGE")] == 1
+
+
+# --- paged endpoint --------------------------------------------------------------------------
+
+
+def test_paged_feed_source_reads_every_page(spark, work_dir):
+    import json
+
+    from recordweave.sources.paged_http import read_paged_feed
+    from recordweave.sources.jdbc import merge_statement
+
+    # Made-up endpoint answers: 5 records at page size 2 need 3 pages; values are strings or integers.
+    records = [[{"name": "PERNR", "value": f"00{i}"}, {"name": "FIELD1", "value": i}] for i in range(5)]
+    for page in range(1, 4):
+        body = {
+            "appid": "core01", "pagenumber": page, "pagesize": 2, "totalrecordcount": " 5", "status": "S",
+            "row": [{"field": f} for f in records[(page - 1) * 2: page * 2]],
+        }
+        with open(f"{work_dir}/core01-{page}.json", "w", encoding="utf-8") as fh:
+            json.dump(body, fh)
+    pages = read_paged_feed(spark, f"file://{work_dir}", "core01", pageSize=2, maxPartitions=2, batchId=7)
+    got = pages.collect()
+    assert sorted(r.pagenumber for r in got) == ["1", "2", "3"]
+    assert sum(len(r.records) for r in got) == 5
+    flat = landing.records_of(landing.flatten_pages(pages))
+    values = {tuple(f.number for f in r.field if f.name == "FIELD1")[0] for r in flat.collect()}
+    assert values == {0, 1, 2, 3, 4}
+    assert merge_statement("people", "people_staging", ["pern"], ["pern", "field1"]).startswith("MERGE INTO people t")
