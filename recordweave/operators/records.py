@@ -55,14 +55,12 @@ def gate_pages(pages: DataFrame, on_bad_status: str = "truncate", good: str = "S
     bad page number of the run, NULL when the run has none). ``"truncate"``
     keeps pages numbered below the cut, all copies of a repeated number
     included; ``"ignore"`` keeps every page; ``"raise"`` fails the job when a
-    run has a bad page. The cut per run is an aggregate of the page table.
+    run has a bad page. The cut is a window over the page table per run: one
+    shuffle of the small table and no join back; a run's pages fit one task.
     """
     numbered = pages.withColumn("pagenumber_int", as_int("pagenumber"))
-    cuts = (
-        numbered.groupBy("batch_id")
-        .agg(F.min(F.when(is_bad_status("status", good), F.col("pagenumber_int"))).alias("cut"))
-    )
-    gated = numbered.join(cuts, "batch_id", "left")
+    cut = F.min(F.when(is_bad_status("status", good), F.col("pagenumber_int"))).over(Window.partitionBy("batch_id"))
+    gated = numbered.withColumn("cut", cut)
     if on_bad_status == "ignore":
         return gated
     if on_bad_status == "truncate":
@@ -179,6 +177,40 @@ def discover_field_names(records: DataFrame, field_col: str = "field", limit: in
     return [r["name"] for r in names if r["name"] is not None]
 
 
+def discover_names_by_group(
+    records: DataFrame,
+    group_col: str,
+    key_name: str | None = None,
+    field_col: str = "field",
+    limit: int = MAX_PIVOT_COLUMNS,
+) -> dict:
+    """For each value of ``group_col``: its field names in first-seen order, and whether it has keyed rows.
+
+    One aggregation job serves every group (for instance every feed at once).
+    A group "has keyed rows" when some record carries a value for
+    ``key_name`` (always true without a key name). Groups without records
+    are absent from the result.
+    """
+    keyed = F.lit(True) if key_name is None else field_text(field_col, key_name).isNotNull()
+    rows = (
+        records.select(group_col, "page_id", "pos", keyed.alias("__keyed"), F.posexplode(field_col).alias("idx", "f"))
+        .groupBy(group_col, F.col("f")["name"].alias("name"))
+        .agg(F.min(F.struct("page_id", "pos", "idx")).alias("first"), F.max("__keyed").alias("keyed"))
+        .orderBy(group_col, "first")
+        .limit(limit * 8 + 1)
+        .collect()
+    )
+    out: dict = {}
+    for r in rows:
+        names, keyed_rows = out.get(r[group_col], ([], False))
+        if r["name"] is not None:
+            names.append(r["name"])
+        out[r[group_col]] = (names, keyed_rows or bool(r["keyed"]))
+    if any(len(v[0]) > limit for v in out.values()):
+        raise ValueError(f"more than {limit} distinct field names in a group; pass names explicitly")
+    return out
+
+
 def pivot_fields(
     records: DataFrame,
     names: Sequence[str] | None = None,
@@ -238,26 +270,24 @@ def has_field(fields, name: str) -> Column:
 
 
 def latest_page_copies(pages: DataFrame) -> DataFrame:
-    """Per run and page number, the copy landed last (greatest landed_at, then page_id)."""
+    """Per run and page number, the copy landed last (greatest landed_at, then page_id).
+
+    A window over the page table: copies of one page number are few.
+    """
     numbered = pages.withColumn("pagenumber_int", as_int("pagenumber"))
-    latest = numbered.groupBy("batch_id", "pagenumber_int").agg(
-        F.max(F.struct("landed_at", "page_id")).alias("latest")
-    )
-    return numbered.join(
-        latest.select("batch_id", "pagenumber_int", F.col("latest")["page_id"].alias("page_id")),
-        ["batch_id", "pagenumber_int", "page_id"],
-        "left_semi",
+    newest_first = Window.partitionBy("batch_id", "pagenumber_int").orderBy(
+        F.col("landed_at").desc(), F.col("page_id").desc()
     )
+    return numbered.withColumn("__copy", F.row_number().over(newest_first)).where("__copy = 1").drop("__copy")
 
 
-def run_summary(pages: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per run: announced total, page size, pages needed and landed, completeness.
+def run_pages(pages: DataFrame) -> DataFrame:
+    """One row per run from the page table alone: total, size, pages needed and landed.
 
     ``total`` and ``size`` are the run's envelope text read as integers after
-    trimming (the greatest value when pages disagree). ``records`` counts the
-    records of the last-landed copy of each page number. ``complete`` means
-    the distinct page numbers are exactly 1..pages_needed and the records add
-    up to the total. Works on the page table plus one count per page.
+    trimming (the greatest value when pages disagree). ``pages_complete``
+    means the distinct page numbers are exactly 1..pages_needed; a total that
+    does not parse makes it false.
     """
     numbered = pages.withColumn("pagenumber_int", as_int("pagenumber"))
     per_run = numbered.groupBy("batch_id").agg(
@@ -270,9 +300,6 @@ def run_summary(pages: DataFrame, records: DataFrame) -> DataFrame:
         F.max("pagenumber_int").alias("last_page"),
         F.count_if(F.col("pagenumber_int").isNull()).alias("unnumbered"),
     )
-    per_page = records.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
-    kept = latest_page_copies(pages).join(per_page, "page_id", "left")
-    record_counts = kept.groupBy("batch_id").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("records"))
     needed = F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("size"))).cast("bigint")
     numbers_ok = (
         (F.col("unnumbered") == 0)
@@ -281,17 +308,32 @@ def run_summary(pages: DataFrame, records: DataFrame) -> DataFrame:
         & (F.col("pages_landed") == F.col("pages_needed"))
     )
     return (
-        per_run.join(record_counts, "batch_id", "left")
-        .withColumn("pages_needed", F.when(F.col("total").isNotNull(), needed))
+        per_run.withColumn("pages_needed", F.when(F.col("total").isNotNull(), needed))
         .withColumn("pages_complete", F.coalesce(numbers_ok, F.lit(False)))
+        .select("batch_id", "appid", "total", "size", "pages_needed", "pages_landed", "pages_repeated", "pages_complete")
+    )
+
+
+def run_summary(pages: DataFrame, records: DataFrame) -> DataFrame:
+    """``run_pages`` plus ``records`` (in the last-landed copy of each page number) and ``complete``.
+
+    ``complete`` also needs the records to add up to the announced total.
+    The record side is one count per page.
+    """
+    per_page = records.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
+    kept = latest_page_copies(pages).join(per_page, "page_id", "left")
+    record_counts = kept.groupBy("batch_id").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("records"))
+    return (
+        run_pages(pages)
+        .join(record_counts, "batch_id", "left")
+        .withColumn("records", F.coalesce("records", F.lit(0)).cast("bigint"))
         .withColumn(
             "complete",
             F.coalesce(F.col("pages_complete") & (F.col("records") == F.col("total")), F.lit(False)),
         )
         .select(
             "batch_id", "appid", "total", "size", "pages_needed", "pages_landed",
-            "pages_repeated", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-            "complete", "pages_complete",
+            "pages_repeated", "records", "complete", "pages_complete",
         )
     )
 
@@ -311,7 +353,7 @@ def staged_records(pages: DataFrame, records: DataFrame) -> DataFrame:
     A run is complete when its distinct page numbers are exactly
     1..max(1, ceil(total/size)); status is not judged here.
     """
-    summary = run_summary(pages, records).where("pages_complete").select("batch_id")
+    summary = run_pages(pages).where("pages_complete").select("batch_id")
     latest = latest_page_copies(pages).join(summary, "batch_id", "left_semi")
     return records.join(
         latest.select("page_id", "appid", "batch_id", F.col("pagenumber_int").alias("pagenumber")),

@@ -12,9 +12,10 @@ project's tables, and returns a DataFrame. The feeds are:
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.functions.fields import field_text
@@ -283,7 +284,7 @@ def integration_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integration_rows(_pages(spark, tables_dir), _records(spark, tables_dir))
 
 
-def integration_rows(pages: DataFrame, recs: DataFrame) -> DataFrame:
+def integration_rows(pages: DataFrame, recs: DataFrame, observed: dict | None = None) -> DataFrame:
     """The joined feed rows an integration run applies: one per PERN.
 
     Within each run only pages before the first bad page count. core01 keeps
@@ -291,15 +292,23 @@ def integration_rows(pages: DataFrame, recs: DataFrame) -> DataFrame:
     ESC02 exactly 'S'; records without PERN are dropped. Each feed keeps its
     last record per PERN in arrival order, the feeds inner-join on PERN and
     last_update is the later of the two (a NULL stat02 time wins).
+    ``observed`` maps a feed to an ``Observation`` that counts its gated
+    records (as ``records``) while the rows are computed.
     """
     gated = records.gate_pages(pages)
+    feeds_ = {}
+    for appid in (CORE, STATUS):
+        rows = records.feed_records(gated, recs, appid)
+        if observed and appid in observed:
+            rows = rows.observe(observed[appid], F.count(F.lit(1)).alias("records"))
+        feeds_[appid] = rows
     core = (
-        _core(records.feed_records(gated, recs, CORE))
+        _core(feeds_[CORE])
         .where(F.col("pern").isNotNull() & (F.col("last_update") >= merge.ntz_literal(CORE_CUTOFF)))
         .select("pern", "field1", "last_update", *ORDER)
     )
     status = (
-        _status(records.feed_records(gated, recs, STATUS))
+        _status(feeds_[STATUS])
         .where(F.col("pern").isNotNull() & F.col("esc02").eqNullSafe(F.lit(STATUS_KEPT)))
         .select("pern", "field2", "last_update", *ORDER)
     )
@@ -317,19 +326,27 @@ def _join_latest(core: DataFrame, status: DataFrame) -> DataFrame:
 def integrate_feeds(spark: SparkSession, tables_dir: str, people_root: str | None = None) -> DataFrame:
     """Join the core and status feeds and upsert them into the people table.
 
-    Stops when either feed yields no records, logs runs cut short by a bad
-    page, and writes the next people snapshot as a new version (the old one
-    stays current if anything fails). Returns the stored snapshot.
+    Logs runs cut short by a bad page and writes the next people snapshot as
+    a new version. The same write counts each feed's gated records; when a
+    feed yields none the version is never committed and the run stops, so
+    the old snapshot stays current. Returns the stored snapshot.
     """
-    pages = _pages(spark, tables_dir)
+    pages, recs = _pages(spark, tables_dir), _records(spark, tables_dir)
     for run in records.bad_page_runs(pages.where(F.col("appid").isin(CORE, STATUS))).collect():
         log.warning("run %s of %s cut short at page %s", run["batch_id"], run["appid"], run["cut"])
-    for appid in (CORE, STATUS):
-        if feed(spark, tables_dir, appid, gated=True).isEmpty():
-            raise RuntimeError(f"feed {appid} yielded no records; people table left unchanged")
-    nxt = merge.upsert(read_table(spark, tables_dir, "people"), integration_source(spark, tables_dir), "pern")
+    observed = {appid: Observation(f"{appid}-{uuid.uuid4().hex}") for appid in (CORE, STATUS)}
+    nxt = merge.upsert(
+        read_table(spark, tables_dir, "people"),
+        integration_rows(pages, recs, observed),
+        "pern",
+    )
     root = people_root or fresh_dir(spark, "people")
-    snapshots.publish(nxt, root)
+    version = snapshots.new_version(root)
+    nxt.write.parquet(version)
+    for appid, obs in observed.items():
+        if not obs.get["records"]:
+            raise RuntimeError(f"feed {appid} yielded no records; people table left unchanged")
+    snapshots.commit(spark, root, version)
     return snapshots.read_current(spark, root)
 
 
@@ -427,50 +444,66 @@ def incremental_extract(
 def land_feeds(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Stage every feed's records from complete runs, one table per feed.
 
-    Reports incomplete runs with their missing page numbers, fails when a feed
-    stages no records (later steps then never run), counts records per feed.
-    Returns all staged records.
+    Reports incomplete runs with their missing page numbers (from the page
+    table alone). The staging write counts records per feed; when a feed
+    staged none, the staged version is never committed and the run fails, so
+    later steps never see it. Returns all staged records.
     """
     pages, recs = _pages(spark, tables_dir), _records(spark, tables_dir)
-    summary = records.run_summary(pages, recs)
-    for run in summary.where(~F.col("pages_complete")).collect():
-        log.warning("run %s of %s is incomplete", run["batch_id"], run["appid"])
+    summary = records.run_pages(pages)
     for row in records.missing_page_numbers(pages, summary).groupBy("batch_id").agg(
         F.sort_array(F.collect_list("pagenumber")).alias("missing")
     ).collect():
         log.warning("run %s misses pages %s", row["batch_id"], row["missing"])
+    for run in summary.where(~F.col("pages_complete")).collect():
+        log.warning("run %s of %s is incomplete", run["batch_id"], run["appid"])
+    counts = Observation(f"land-{uuid.uuid4().hex}")
+    staged = records.staged_records(pages, recs).observe(
+        counts, *[F.count_if(F.col("appid") == appid).alias(appid) for appid in FEEDS]
+    )
     root = out_root or fresh_dir(spark, "staged")
     stage_root = f"{root}/all"
-    snapshots.publish(records.staged_records(pages, recs), stage_root, partition_by=["appid"])
-    staged = snapshots.read_current(spark, stage_root)
-    counts = {r["appid"]: r["count"] for r in staged.groupBy("appid").count().collect()}
+    version = snapshots.new_version(stage_root)
+    staged.write.partitionBy("appid").parquet(version)
+    per_feed = counts.get
     for appid in FEEDS:
-        log.info("feed %s staged %d records", appid, counts.get(appid, 0))
-    empty = [a for a in FEEDS if not counts.get(a)]
+        log.info("feed %s staged %d records", appid, per_feed.get(appid, 0))
+    empty = [a for a in FEEDS if not per_feed.get(a)]
     if empty:
         raise RuntimeError(f"feeds staged no records: {', '.join(empty)}")
-    return staged.select("appid", "batch_id", "pagenumber", "pos", "field")
+    snapshots.commit(spark, stage_root, version)
+    return snapshots.read_current(spark, stage_root).select("appid", "batch_id", "pagenumber", "pos", "field")
 
 
 # --- the action snapshot ---------------------------------------------------------------------
 
 
-def staged_action_feed(spark: SparkSession, tables_dir: str, appid: str) -> DataFrame:
-    """An action feed as all-string rows: updated since the cutoff, EEEIN present."""
-    recs = feed(spark, tables_dir, appid)
-    recs = recs.where(field_text("field", "LAST_UPDATE") >= F.lit(CORE_CUTOFF_TEXT))
-    pivoted = records.pivot_fields(recs, keep=())
+def _action_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both action feeds' records changed since the cutoff, tagged with their feed."""
+    pages = _pages(spark, tables_dir).where(F.col("appid").isin(ACTIONS_LEFT, ACTIONS_RIGHT))
+    recs = records.feed_records(pages, _records(spark, tables_dir), None, ("appid",))
+    return recs.where(field_text("field", "LAST_UPDATE") >= F.lit(CORE_CUTOFF_TEXT))
+
+
+def staged_action_feed(recs: DataFrame, appid: str, names) -> DataFrame:
+    """One action feed as all-string rows with a column per name; rows without EEEIN dropped."""
+    pivoted = records.pivot_fields(recs.where(F.col("appid") == appid), names, keep=())
     return records.stringify(records.drop_missing_keys(pivoted, ["EEEIN"]))
 
 
-def action_snapshot_rows(spark: SparkSession, tables_dir: str, check_nonempty: bool = True) -> DataFrame:
-    """The outer-merged action feeds with budget dates blanked and the action type derived."""
-    left = staged_action_feed(spark, tables_dir, ACTIONS_LEFT)
-    right = rules.blank_by_status(staged_action_feed(spark, tables_dir, ACTIONS_RIGHT))
-    if check_nonempty:
-        for name, df in ((ACTIONS_LEFT, left), (ACTIONS_RIGHT, right)):
-            if df.isEmpty():
-                raise RuntimeError(f"feed {name} yielded no rows")
+def action_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outer-merged action feeds with budget dates blanked and the action type derived.
+
+    One job finds both feeds' field names and whether each has keyed rows;
+    a feed without any stops the run before anything is written.
+    """
+    recs = _action_records(spark, tables_dir)
+    found = records.discover_names_by_group(recs, "appid", key_name="EEEIN")
+    for appid in (ACTIONS_LEFT, ACTIONS_RIGHT):
+        if not found.get(appid, ([], False))[1]:
+            raise RuntimeError(f"feed {appid} yielded no rows")
+    left = staged_action_feed(recs, ACTIONS_LEFT, found[ACTIONS_LEFT][0])
+    right = rules.blank_by_status(staged_action_feed(recs, ACTIONS_RIGHT, found[ACTIONS_RIGHT][0]))
     merged = joins.outer_merge(left, right, "EEEIN")
     merged = rules.blank_by_status(merged)
     return rules.map_codes(merged, "E2")
@@ -489,21 +522,42 @@ def action_snapshot(spark: SparkSession, tables_dir: str, out_root: str | None =
 def validated_snapshot(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Split the action snapshot by the action-code rule.
 
-    The snapshot is staged once, then: correction rows (CorrectionFlag 'True')
-    are written if any, error SSSNs if any, and the accepted rows when errors
-    exist. Row and column counts are reported. Returns the accepted rows.
+    The snapshot is staged once with its rule flags, and the same write
+    counts rows, corrections and errors. Then correction rows (CorrectionFlag
+    'True') are written if any, error SSSNs if any, and the accepted rows
+    when errors exist. Returns the accepted rows: the non-violating ones if
+    the batch has an error, otherwise all rows.
     """
     root = out_root or fresh_dir(spark, "validated")
-    snapshots.publish(action_snapshot_rows(spark, tables_dir), f"{root}/snapshot")
-    snap = snapshots.read_current(spark, f"{root}/snapshot")
-    log.info("snapshot shape: %d rows, %d columns", snap.count(), len(snap.columns))
-    write_csv(rules.correction_rows(snap), f"{root}/corrections", skip_empty=True)
-    errors = rules.error_rows(snap)
-    write_csv(errors, f"{root}/errors", skip_empty=True)
-    accepted = rules.accepted_rows(snap)
-    if not errors.isEmpty():
-        write_csv(accepted, f"{root}/accepted")
-    return accepted
+    snapshot = action_snapshot_rows(spark, tables_dir)
+    columns = snapshot.columns
+    flagged = snapshot.withColumns(
+        {
+            "__violation": rules.range_violation(),
+            "__correction": rules.is_correction(),
+            "__error": rules.is_error(),
+        }
+    )
+    seen = Observation("validated_snapshot")
+    flagged = flagged.observe(
+        seen,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("__correction").alias("corrections"),
+        F.count_if("__error").alias("errors"),
+    )
+    snapshots.publish(flagged, f"{root}/snapshot")
+    counts = seen.get
+    log.info("snapshot shape: %d rows, %d columns", counts["rows"], len(columns))
+    staged = snapshots.read_current(spark, f"{root}/snapshot")
+    if counts["corrections"]:
+        write_csv(staged.where("__correction").select(*columns).withColumn("CorrectionFlag", F.lit("True")), f"{root}/corrections")
+    if counts["errors"]:
+        write_csv(staged.where("__error").select("SSSN"), f"{root}/errors")
+        accepted = staged.where(~F.col("__violation"))
+        write_csv(accepted.select(*columns), f"{root}/accepted")
+    else:
+        accepted = staged
+    return accepted.select(*columns)
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------------------------

@@ -7,8 +7,8 @@ Per micro-batch of ``request_updates`` rows:
   the previous batch, so each batch costs the size of the state, not of all
   updates so far; the requests table is re-derived from that state and
   published, whatever order the updates arrived in;
-* distinct update rows not seen in an earlier batch are logged as in
-  ``operators.merge.audit_log`` and remembered.
+* distinct update rows not logged in an earlier batch are logged as in
+  ``operators.merge.audit_log``; the log itself records which rows were seen.
 
 Every write goes through the epoch store, so a replayed batch replaces its
 earlier attempt and the checkpoint lets a stopped job resume.
@@ -19,6 +19,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordweave.operators import joins, merge
 from recordweave.sources import snapshots
@@ -29,7 +30,7 @@ UPDATE_SCHEMA = "request_id STRING, request_status STRING, column1 STRING, colum
 STATE_SCHEMA = (
     "request_id STRING, hi STRUCT<t: TIMESTAMP_NTZ, v: INT>, lo STRUCT<t: TIMESTAMP_NTZ, v: INT>"
 )
-SEEN_SCHEMA = "request_id STRING, request_status STRING, column1 STRING, column2 STRING"
+SEEN_COLUMNS = ["request_id", "request_status", "column1", "column2"]
 LOG_SCHEMA = (
     "run_id BIGINT, request_id STRING, request_status STRING, operation STRING, column1 STRING, "
     "column2 STRING, run_ts TIMESTAMP_NTZ"
@@ -49,7 +50,7 @@ def stream_status_sync(
     requests: DataFrame,
     codes: DataFrame,
     work_root: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process the update files now in ``updates_dir``, then stop; returns the requests table.
 
@@ -57,7 +58,7 @@ def stream_status_sync(
     read with ``read_log``) and the requests snapshots. Calling again with the
     same ``work_root`` resumes after the last processed batch.
     """
-    state_root, seen_root = f"{work_root}/state", f"{work_root}/seen"
+    state_root = f"{work_root}/state"
     log_root, requests_root = f"{work_root}/log", f"{work_root}/requests"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -67,10 +68,10 @@ def stream_status_sync(
         state = spark.read.schema(STATE_SCHEMA).parquet(epochs.write_epoch(state, state_root, epoch_id))
         snapshots.publish(merge.apply_update_state(requests, state, "request_id", "request_status_id"), requests_root)
 
-        rows = batch.select("request_id", "request_status", "column1", "column2").distinct()
-        seen = epochs.read_epochs(spark, seen_root, SEEN_SCHEMA, before=epoch_id)
-        fresh = spark.read.schema(SEEN_SCHEMA).parquet(epochs.write_epoch(rows.subtract(seen), seen_root, epoch_id))
-        log_rows = merge.audit_log(fresh, requests, codes, int(epoch_id), datetime.now())
+        rows = batch.select(*SEEN_COLUMNS).distinct()
+        logged = epochs.read_epochs(spark, log_root, LOG_SCHEMA, before=epoch_id)
+        seen = logged.where(F.col("operation") != merge.OP_NOT_FOUND).select(*SEEN_COLUMNS)
+        log_rows = merge.audit_log(rows.subtract(seen), requests, codes, int(epoch_id), datetime.now())
         epochs.write_epoch(log_rows, log_root, epoch_id)
 
     query = (
