@@ -28,6 +28,7 @@ IDENTITY_COPIES = ("current1", "current2", "history1", "history2")
 MISSING_IN = "Missing in "
 MISMATCH = "Mismatch"
 EIN_MISMATCH = "EIN Mismatch"
+ID_MISMATCH = "ID Mismatch"
 
 OUTPUT_COLUMNS = ("analysis_type", "left_id", "left_ein", "right_id", "right_ein", "error_type")
 
@@ -52,7 +53,13 @@ def ordered_pairs(copies: Sequence[str]) -> list[tuple[str, str]]:
     return list(combinations(copies, 2))
 
 
+#: Copies are tracked as bits of a BIGINT mask.
+MAX_COPIES = 62
+
+
 def _bit_of(copy_col: str, copies: Sequence[str]) -> Column:
+    if len(copies) > MAX_COPIES:
+        raise ValueError(f"at most {MAX_COPIES} copies can be reconciled together, not {len(copies)}")
     expr = None
     for i, name in enumerate(copies):
         expr = (F.when if expr is None else expr.when)(F.col(copy_col) == name, F.lit(1 << i))
@@ -60,7 +67,7 @@ def _bit_of(copy_col: str, copies: Sequence[str]) -> Column:
 
 
 def _pairs_literal(copies: Sequence[str]) -> Column:
-    """The pairs as an array of (left, right, left bit, right bit, left index, right index)."""
+    """The pairs as an array of (left name, right name, left bit, right bit)."""
     index = {name: i for i, name in enumerate(copies)}
     return F.array(
         *[
@@ -69,8 +76,6 @@ def _pairs_literal(copies: Sequence[str]) -> Column:
                 F.lit(right).alias("r"),
                 F.lit(1 << index[left]).cast("bigint").alias("lb"),
                 F.lit(1 << index[right]).cast("bigint").alias("rb"),
-                F.lit(index[left] + 1).alias("li"),
-                F.lit(index[right] + 1).alias("ri"),
             )
             for left, right in ordered_pairs(copies)
         ]
@@ -93,12 +98,10 @@ def _only_copies(tagged: DataFrame, copy_col: str, copies) -> DataFrame:
     return tagged.where(F.col(copy_col).isin(list(copies)))
 
 
-def _presence(rows: DataFrame, match: Sequence[str], copy_col: str, copies, counts: bool = False) -> DataFrame:
-    """One row per match key: ``__mask`` of the copies holding it, and optionally row counts per copy."""
-    aggs = [F.bit_or(_bit_of(copy_col, copies)).alias("__mask")]
-    if counts:
-        aggs.append(F.array(*[F.count_if(F.col(copy_col) == c) for c in copies]).alias("__counts"))
-    return rows.groupBy(*match, _null_tag(match, copy_col).alias("__tag")).agg(*aggs)
+def _presence(rows: DataFrame, match: Sequence[str], copy_col: str, copies) -> DataFrame:
+    """One row per match key: ``__mask`` of the copies holding it."""
+    mask = F.bit_or(_bit_of(copy_col, copies)).alias("__mask")
+    return rows.groupBy(*match, _null_tag(match, copy_col).alias("__tag")).agg(mask)
 
 
 def _with_mask(rows: DataFrame, match: Mapping[str, Column], copy_col: str, copies) -> DataFrame:
@@ -124,11 +127,11 @@ def _with_mask(rows: DataFrame, match: Mapping[str, Column], copy_col: str, copi
     )
 
 
-def _missing(present: DataFrame, copies, id_col: str, ein_col: str, repeat: bool = False) -> DataFrame:
+def _missing(present: DataFrame, copies, id_col: str, ein_col: str) -> DataFrame:
     """Rows of each pair whose key one side holds and the other does not.
 
-    ``present`` carries ``__mask`` and optionally ``__own`` (the row's own
-    copy bit) and ``__counts`` (rows per copy, to repeat each missing row).
+    ``present`` carries ``__mask`` and optionally ``__own``, the row's own
+    copy bit when rows are reported one by one.
     """
     mask = F.col("__mask")
     holder = F.col("__own") if "__own" in present.columns else mask
@@ -145,14 +148,7 @@ def _missing(present: DataFrame, copies, id_col: str, ein_col: str, repeat: bool
         F.when(~F.col("__left"), F.col(id_col)).alias("right_id"),
         F.when(~F.col("__left"), F.col(ein_col)).alias("right_ein"),
         F.concat(F.lit(MISSING_IN), F.when(left_id.isNull(), pair["l"]).otherwise(pair["r"])).alias("error_type"),
-        *(
-            [F.element_at("__counts", F.when(F.col("__left"), pair["li"]).otherwise(pair["ri"])).alias("__n")]
-            if repeat
-            else []
-        ),
     )
-    if repeat:
-        out = out.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))))
     return out.select(*OUTPUT_COLUMNS)
 
 
@@ -196,14 +192,18 @@ def reconcile_rows(
     """As ``reconcile_all`` but keeping repeats: a row repeated k times gives k rows.
 
     Partnered rows give none, however many partners. ``error_types`` keeps
-    only the listed labels.
+    only the listed labels. The mask is aggregated per key and joined back to
+    every row, so the rows of a key that holds a large share of the data are
+    spread over many tasks (adaptive execution splits the skewed join) rather
+    than repeated inside one.
     """
     id_col, ein_col = keys
-    present = _presence(_only_copies(tagged, copy_col, copies), [id_col, ein_col], copy_col, copies, counts=True)
-    rows = _missing(present, copies, id_col, ein_col, repeat=True)
+    rows = _only_copies(tagged, copy_col, copies).select(copy_col, id_col, ein_col)
+    masked = _with_mask(rows, {id_col: F.col(id_col), ein_col: F.col(ein_col)}, copy_col, copies)
+    out = _missing(masked, copies, id_col, ein_col)
     if error_types is not None:
-        rows = rows.where(F.col("error_type").isin(list(error_types)))
-    return rows
+        out = out.where(F.col("error_type").isin(list(error_types)))
+    return out
 
 
 def reconcile_collated(
@@ -228,32 +228,38 @@ def reconcile_on_id(
     copies: Sequence[str] = IDENTITY_COPIES,
     keys: Sequence[str] = ("id", "ein"),
     copy_col: str = "copy",
+    match: str | None = None,
 ) -> DataFrame:
-    """Pairs matched on id alone: ids missing on a side, and partnered eins that differ.
-
-    Over distinct (id, ein) per copy. An id the other copy lacks gives the
-    usual missing row; a partnered pair whose eins differ (NULL on one side
-    counts as different, NULL on both as equal) gives 'EIN Mismatch' with both
-    sides' keys. The mismatches come from one self-join on id over all copies.
+    """Pairs matched on one key column alone: rows missing on a side, and partners that differ.
+
+    Over distinct (id, ein) per copy. ``match`` names the column partners
+    share (default the id, non-NULL); the other key column is compared. A
+    row whose match value the other copy lacks gives the usual missing row;
+    a partnered pair whose compared values differ (NULL on one side counts as
+    different, NULL on both as equal) gives one row with both sides' keys,
+    labelled 'EIN Mismatch' when matching on the id and 'ID Mismatch' when
+    matching on the ein. The mismatches come from one self-join over all copies.
     """
     id_col, ein_col = keys
+    match = match or id_col
+    other = ein_col if match == id_col else id_col
+    label = EIN_MISMATCH if match == id_col else ID_MISMATCH
     distinct = _only_copies(tagged, copy_col, copies).select(copy_col, id_col, ein_col).distinct()
-    missing = _missing(_with_mask(distinct, {id_col: F.col(id_col)}, copy_col, copies), copies, id_col, ein_col)
-    index = {name: i for i, name in enumerate(copies)}
+    missing = _missing(_with_mask(distinct, {match: F.col(match)}, copy_col, copies), copies, id_col, ein_col)
     order = None
-    for name, i in index.items():
+    for i, name in enumerate(copies):
         order = (F.when if order is None else order.when)(F.col(copy_col) == name, F.lit(i))
-    sides = distinct.where(F.col(id_col).isNotNull()).withColumn("__i", order)
+    sides = distinct.where(F.col(match).isNotNull()).withColumn("__i", order)
     a = sides.select(*[F.col(c).alias("a_" + c) for c in sides.columns])
     b = sides.select(*[F.col(c).alias("b_" + c) for c in sides.columns])
-    pairs = a.join(b, (a["a_" + id_col] == b["b_" + id_col]) & (a["a___i"] < b["b___i"]), "inner")
-    mismatched = pairs.where(~F.col("a_" + ein_col).eqNullSafe(F.col("b_" + ein_col))).select(
+    pairs = a.join(b, (a["a_" + match] == b["b_" + match]) & (a["a___i"] < b["b___i"]), "inner")
+    mismatched = pairs.where(~F.col("a_" + other).eqNullSafe(F.col("b_" + other))).select(
         F.concat(F.col("a_" + copy_col), F.lit(" vs "), F.col("b_" + copy_col)).alias("analysis_type"),
         F.col("a_" + id_col).alias("left_id"),
         F.col("a_" + ein_col).alias("left_ein"),
         F.col("b_" + id_col).alias("right_id"),
         F.col("b_" + ein_col).alias("right_ein"),
-        F.lit(EIN_MISMATCH).alias("error_type"),
+        F.lit(label).alias("error_type"),
     )
     return missing.unionByName(mismatched)
 
@@ -335,13 +341,15 @@ def validate_load(
     key: str = "request_id",
     column: str = "request_status",
     shown: Sequence[str] = ("column1", "column2"),
+    null_safe: bool = False,
 ) -> DataFrame:
     """Source rows the target does not reflect: no partner, or a different value.
 
     Each source row (not deduplicated) pairs with the target row of the same
     key. It is reported without a partner, or when ``column`` differs by plain
-    inequality (a NULL source value with a partner is not reported). ``shown``
-    columns are carried, never compared. Output: ``src_*`` and ``tgt_*``.
+    inequality (a NULL source value with a partner is not reported; with
+    ``null_safe`` a NULL against a value is a difference). ``shown`` columns
+    are carried, never compared. Output: ``src_*`` and ``tgt_*``.
     """
     src = source.select(
         F.col(key).alias("src_" + key), F.col(column).alias("src_" + column), *[F.col(c).alias("src_" + c) for c in shown]
@@ -351,7 +359,10 @@ def validate_load(
     )
     joined = keyed.left_outer(src, tgt, "src_" + key, "tgt_" + key)
     unpartnered = F.col("tgt_" + key).isNull()
-    differs = F.coalesce(F.col("src_" + column) != F.col("tgt_" + column), F.lit(False))
+    if null_safe:
+        differs = ~F.col("src_" + column).eqNullSafe(F.col("tgt_" + column))
+    else:
+        differs = F.coalesce(F.col("src_" + column) != F.col("tgt_" + column), F.lit(False))
     return joined.where(unpartnered | differs).select(
         "src_" + key, "src_" + column, "tgt_" + key, "tgt_" + column,
         *["src_" + c for c in shown], *["tgt_" + c for c in shown],

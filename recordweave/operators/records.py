@@ -249,16 +249,20 @@ def drop_missing_keys(df: DataFrame, keys) -> DataFrame:
     return df.dropna(subset=keys)
 
 
-def stringify(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def stringify(df: DataFrame, columns: Sequence[str] | None = None, null_as: str | None = None) -> DataFrame:
     """Cast all or the listed columns to text, keeping real NULLs.
 
     Unknown names are ignored. Times print as 'yyyy-MM-dd HH:mm:ss' with the
-    fraction of a second only when it is not zero.
+    fraction of a second only when it is not zero. ``null_as`` writes a text
+    in place of NULL, for consumers that cannot hold NULLs.
     """
     wanted = set(df.columns if columns is None else columns)
-    return df.select(
-        *[F.col(c).cast("string").alias(c) if c in wanted else F.col(c) for c in df.columns]
-    )
+
+    def text(c: str) -> Column:
+        t = F.col(c).cast("string")
+        return (t if null_as is None else F.coalesce(t, F.lit(null_as))).alias(c)
+
+    return df.select(*[text(c) if c in wanted else F.col(c) for c in df.columns])
 
 
 def has_field(fields, name: str) -> Column:

@@ -365,3 +365,19 @@ def test_pages_needed(spark, total, size, pages):
     recs = spark.createDataFrame([], "page_id bigint, pos int, field array<struct<name:string,value:string,number:bigint>>")
     row = records.run_summary(df, recs).first()
     assert row.pages_needed == pages and row.pages_complete
+
+
+def test_id_mismatch_and_null_safe_options(spark):
+    rows = [
+        ("current1", 1, "Ann", None, None, None, None), ("current2", 2, "Ann", None, None, None, None),
+        ("current1", 3, "Bo", None, None, None, None), ("current2", 3, "Bo", None, None, None, None),
+    ]
+    copies = spark.createDataFrame(rows, IDS)
+    by_ein = Counter(r.error_type for r in reconcile.reconcile_on_id(copies, ("current1", "current2"), match="ein").collect())
+    assert by_ein == Counter({"ID Mismatch": 1})
+    src = spark.createDataFrame([("r1", None, "a", "b")], "request_id string, request_status string, column1 string, column2 string")
+    tgt = spark.createDataFrame([("r1", "Open", "a", "b")], "request_id string, request_status string, column1 string, column2 string")
+    assert reconcile.validate_load(src, tgt).count() == 0
+    assert reconcile.validate_load(src, tgt, null_safe=True).count() == 1
+    people = spark.createDataFrame([("1", None)], "pern string, field1 string")
+    assert records.stringify(people, null_as="").first().field1 == ""
