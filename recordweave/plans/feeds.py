@@ -350,23 +350,31 @@ def integrate_feeds(spark: SparkSession, tables_dir: str, people_root: str | Non
     return snapshots.read_current(spark, root)
 
 
+WIDE_TIMES = ("LastUpdate", "Sbdgt")
+
+
 def integrate_wide_feed(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """The wide feed as a typed table: gated pages, update cutoff, parsed times.
 
     Columns follow ``default_empty``; LastUpdate and Sbdgt are parsed exactly
-    (NULL when invalid, blank or absent). Counts values that fail to parse and
-    writes the typed table.
+    (NULL when invalid, blank or absent). The write of the typed table also
+    counts the non-blank values that fail to parse, so no second pass is made.
     """
     wide = feed(spark, tables_dir, WIDE, gated=True)
     wide = wide.where(field_text("field", "LAST_UPDATE") >= F.lit(WIDE_CUTOFF_TEXT))
-    typed = records.fields_to_columns(wide, records.WIDE_FEED_COLUMNS, valueless="empty")
-    failed = {c: F.count_if((F.col(c) != "") & F.col(c).isNotNull() & parse_compact_ts(c).isNull()) for c in ("LastUpdate", "Sbdgt")}
-    typed = typed.withColumns({c: parse_compact_ts(c) for c in ("LastUpdate", "Sbdgt")})
+    texts = records.fields_to_columns(wide, records.WIDE_FEED_COLUMNS, valueless="empty")
+    failures = Observation(f"wide-{uuid.uuid4().hex}")
+    texts = texts.observe(
+        failures,
+        *[
+            F.count_if((F.col(c) != "") & parse_compact_ts(c).isNull()).alias(f"{c}_unparsed")
+            for c in WIDE_TIMES
+        ],
+    )
+    typed = texts.withColumns({c: parse_compact_ts(c) for c in WIDE_TIMES})
     root = out_root or fresh_dir(spark, "wide_feed")
-    staged = records.fields_to_columns(wide, records.WIDE_FEED_COLUMNS, valueless="empty")
-    counts = staged.agg(*[v.alias(k) for k, v in failed.items()]).first()
-    log.info("wide feed values that fail to parse: %s", counts.asDict())
     snapshots.publish(typed, root)
+    log.info("wide feed values that fail to parse: %s", failures.get)
     return snapshots.read_current(spark, root)
 
 
