@@ -114,10 +114,67 @@ def _classified(target: DataFrame, source: DataFrame, keys: list[str], columns:
         "__changed",
         F.when(~matched, F.lit(False)).when(F.col("__n") > 1, conflict).otherwise(changed),
     )
-    inserts = keyed.anti(src_keyed, target.select(*keys), keys).unionByName(src_null)
+    target_keys, _ = keyed.split_null_keys(target.select(*keys), keys)
+    inserts = src_keyed.join(target_keys, keys, "left_anti").unionByName(src_null)
     return targets, inserts
 
 
+def classify_merge(
+    target: DataFrame,
+    source: DataFrame,
+    keys=("ein",),
+    columns: Sequence[str] = ("id", "column1", "column2"),
+    null_safe: bool = False,
+) -> DataFrame:
+    """Every target row and every row to insert, classified once.
+
+    Columns: the target's, ``s_<column>`` (the matched source values),
+    ``__changed`` (the row is updated) and ``__insert`` (a source row to
+    insert, carrying its values in the target's columns). ``merged_from`` and
+    ``changes_from`` read the next target and the change rows off it, so a
+    job that needs both can stage it once instead of classifying twice.
+    """
+    keys, columns = _list(keys), list(columns)
+    targets, inserts = _classified(target, source, keys, columns, null_safe)
+    types = dict(target.dtypes)
+    classified_targets = targets.select(
+        *target.columns, *[F.col("s_" + c) for c in columns], "__changed", F.lit(False).alias("__insert")
+    )
+    classified_inserts = inserts.select(
+        *target.columns,
+        *[F.lit(None).cast(types[c]).alias("s_" + c) for c in columns],
+        F.lit(False).alias("__changed"),
+        F.lit(True).alias("__insert"),
+    )
+    return classified_targets.unionByName(classified_inserts)
+
+
+def merged_from(classified: DataFrame, target_columns: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The next target from a classification: changed rows take the source values."""
+    return classified.select(
+        *[
+            F.when(F.col("__changed"), F.col("s_" + c)).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+            for c in target_columns
+        ]
+    )
+
+
+def changes_from(classified: DataFrame, target_columns: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Change rows from a classification: action, after-image ``new_*``, before-image ``old_*``."""
+    updates = classified.where("__changed").select(
+        F.lit("UPDATE").alias("action"),
+        *[(F.col("s_" + c) if c in columns else F.col(c)).alias("new_" + c) for c in target_columns],
+        *[F.col(c).alias("old_" + c) for c in target_columns],
+    )
+    types = dict(classified.dtypes)
+    added = classified.where("__insert").select(
+        F.lit("INSERT").alias("action"),
+        *[F.col(c).alias("new_" + c) for c in target_columns],
+        *[F.lit(None).cast(types[c]).alias("old_" + c) for c in target_columns],
+    )
+    return updates.unionByName(added)
+
+
 def merge_changed(
     target: DataFrame,
     source: DataFrame,
@@ -133,15 +190,8 @@ def merge_changed(
     alike. Unmatched source rows, NULL keys included, are inserted once each.
     Two distinct source rows on one target key fail the job.
     """
-    keys, columns = _list(keys), list(columns)
-    targets, inserts = _classified(target, source, keys, columns, null_safe)
-    updated = targets.select(
-        *[
-            F.when(F.col("__changed"), F.col("s_" + c)).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
-            for c in target.columns
-        ]
-    )
-    return updated.unionByName(inserts.select(*target.columns))
+    classified = classify_merge(target, source, keys, columns, null_safe)
+    return merged_from(classified, target.columns, list(columns))
 
 
 def merge_changes(
@@ -156,21 +206,8 @@ def merge_changes(
     ``new_*`` are the values after the merge, ``old_*`` those before (all NULL
     for an insert). Replaying these rows on the old target gives the merge.
     """
-    keys, columns = _list(keys), list(columns)
-    targets, inserts = _classified(target, source, keys, columns, null_safe)
-    cols = target.columns
-    updates = targets.where("__changed").select(
-        F.lit("UPDATE").alias("action"),
-        *[(F.col("s_" + c) if c in columns else F.col(c)).alias("new_" + c) for c in cols],
-        *[F.col(c).alias("old_" + c) for c in cols],
-    )
-    types = dict(target.dtypes)
-    added = inserts.select(
-        F.lit("INSERT").alias("action"),
-        *[F.col(c).alias("new_" + c) for c in cols],
-        *[F.lit(None).cast(types[c]).alias("old_" + c) for c in cols],
-    )
-    return updates.unionByName(added)
+    classified = classify_merge(target, source, keys, columns, null_safe)
+    return changes_from(classified, target.columns, list(columns))
 
 
 # --- gap filling ---------------------------------------------------------------

@@ -72,14 +72,18 @@ def materialize(spark: SparkSession, tables_dir: str, out_root: str | None = Non
 def sync_tables(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Bring sync_target up to date, record the changes, show the result beside the source.
 
-    The merged target and the change rows are written as new versions (the
-    old target stays current on failure); the returned rows are the stored
-    target left-joined with sync_source on (id, ein). Inserts happen once.
+    The merge is classified once and staged; the merged target and the
+    change rows are written from the stage as new versions (the old target
+    stays current on failure). Returns the stored target left-joined with
+    sync_source on (id, ein). Inserts happen once.
     """
     target, source = _pair(spark, tables_dir, "sync")
     root = out_root or fresh_dir(spark, "sync_tables")
-    snapshots.publish(merge.merge_changed(target, source, SYNC_KEYS, SYNC_COLUMNS), f"{root}/target")
-    snapshots.publish(merge.merge_changes(target, source, SYNC_KEYS, SYNC_COLUMNS), f"{root}/changes")
+    stage = f"{root}/classified"
+    merge.classify_merge(target, source, SYNC_KEYS, SYNC_COLUMNS).write.parquet(stage)
+    classified = spark.read.parquet(stage)
+    snapshots.publish(merge.merged_from(classified, target.columns, SYNC_COLUMNS), f"{root}/target")
+    snapshots.publish(merge.changes_from(classified, target.columns, SYNC_COLUMNS), f"{root}/changes")
     merged = snapshots.read_current(spark, f"{root}/target")
     return joins.side_by_side(merged, source)
 
