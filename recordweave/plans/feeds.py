@@ -499,20 +499,35 @@ def staged_action_feed(recs: DataFrame, appid: str, names) -> DataFrame:
     return records.stringify(records.drop_missing_keys(pivoted, ["EEEIN"]))
 
 
-def action_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def action_snapshot_rows(spark: SparkSession, tables_dir: str, stage_dir: str | None = None) -> DataFrame:
     """The outer-merged action feeds with budget dates blanked and the action type derived.
 
     One job finds both feeds' field names and whether each has keyed rows;
-    a feed without any stops the run before anything is written.
+    a feed without any stops the run before anything is written. With
+    ``stage_dir`` both feeds are first staged as all-string rows in one write
+    (a column per name, partitioned by feed), so the three joins of the
+    skew-safe full outer join read the staged rows instead of decoding the
+    records again.
     """
     recs = _action_records(spark, tables_dir)
     found = records.discover_names_by_group(recs, "appid", key_name="EEEIN")
     for appid in (ACTIONS_LEFT, ACTIONS_RIGHT):
         if not found.get(appid, ([], False))[1]:
             raise RuntimeError(f"feed {appid} yielded no rows")
-    left = staged_action_feed(recs, ACTIONS_LEFT, found[ACTIONS_LEFT][0])
-    right = rules.blank_by_status(staged_action_feed(recs, ACTIONS_RIGHT, found[ACTIONS_RIGHT][0]))
-    merged = joins.outer_merge(left, right, "EEEIN")
+    names = {appid: found[appid][0] for appid in (ACTIONS_LEFT, ACTIONS_RIGHT)}
+    if stage_dir is None:
+        left = staged_action_feed(recs, ACTIONS_LEFT, names[ACTIONS_LEFT])
+        right = staged_action_feed(recs, ACTIONS_RIGHT, names[ACTIONS_RIGHT])
+    else:
+        every_name = list(dict.fromkeys(names[ACTIONS_LEFT] + names[ACTIONS_RIGHT]))
+        both = records.stringify(
+            records.drop_missing_keys(records.pivot_fields(recs, every_name, keep=("appid",)), ["EEEIN"])
+        )
+        both.write.partitionBy("appid").parquet(stage_dir)
+        staged = spark.read.parquet(stage_dir)
+        left = staged.where(F.col("appid") == ACTIONS_LEFT).select(*names[ACTIONS_LEFT])
+        right = staged.where(F.col("appid") == ACTIONS_RIGHT).select(*names[ACTIONS_RIGHT])
+    merged = joins.outer_merge(left, rules.blank_by_status(right), "EEEIN")
     merged = rules.blank_by_status(merged)
     return rules.map_codes(merged, "E2")
 
@@ -523,7 +538,7 @@ def action_snapshot(spark: SparkSession, tables_dir: str, out_root: str | None =
     Returns the snapshot read back from the written file.
     """
     root = out_root or fresh_dir(spark, "action_snapshot")
-    write_csv(action_snapshot_rows(spark, tables_dir), root)
+    write_csv(action_snapshot_rows(spark, tables_dir, f"{root}/staged_feeds"), root)
     return read_current_csv(spark, root)
 
 
@@ -537,7 +552,7 @@ def validated_snapshot(spark: SparkSession, tables_dir: str, out_root: str | Non
     the batch has an error, otherwise all rows.
     """
     root = out_root or fresh_dir(spark, "validated")
-    snapshot = action_snapshot_rows(spark, tables_dir)
+    snapshot = action_snapshot_rows(spark, tables_dir, f"{root}/staged_feeds")
     columns = snapshot.columns
     flagged = snapshot.withColumns(
         {
