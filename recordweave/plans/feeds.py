@@ -65,7 +65,7 @@ def feed(spark: SparkSession, tables_dir: str, appid: str, gated: bool = False)
 
 def _core(df: DataFrame) -> DataFrame:
     return df.select(
-        "page_id", "pos", "landed_at",
+        "page_id", "pos", "landed_at", "batch_id",
         field_text("field", "PERNR").alias("pern"),
         field_text("field", "FIELD1").alias("field1"),
         field_text("field", "LAST_UPDATE").alias("raw_update"),
@@ -74,7 +74,7 @@ def _core(df: DataFrame) -> DataFrame:
 
 def _status(df: DataFrame) -> DataFrame:
     return df.select(
-        "page_id", "pos", "landed_at",
+        "page_id", "pos", "landed_at", "batch_id",
         field_text("field", "PERNR").alias("pern"),
         field_text("field", "FIELD2").alias("field2"),
         field_text("field", "ESC02").alias("esc02"),
@@ -284,45 +284,68 @@ def integration_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integration_rows(_pages(spark, tables_dir), _records(spark, tables_dir))
 
 
-def integration_rows(pages: DataFrame, recs: DataFrame, observed: dict | None = None) -> DataFrame:
-    """The joined feed rows an integration run applies: one per PERN.
+def record_picks(pages: DataFrame, recs: DataFrame, observed: dict | None = None) -> DataFrame:
+    """Every usable record of the two feeds as ``(appid, batch_id, pern, pick)``.
 
     Within each run only pages before the first bad page count. core01 keeps
     records whose LAST_UPDATE parses to at least the cutoff, stat02 those with
-    ESC02 exactly 'S'; records without PERN are dropped. Each feed keeps its
-    last record per PERN in arrival order, the feeds inner-join on PERN and
-    last_update is the later of the two (a NULL stat02 time wins).
-    ``observed`` maps a feed to an ``Observation`` that counts its gated
-    records (as ``records``) while the rows are computed.
+    ESC02 exactly 'S'; records without PERN are dropped. ``pick`` is
+    ``(landed_at, page_id, pos, value, last_update)``: its order is arrival
+    order, and ``value`` is FIELD1 or FIELD2. ``observed`` maps a feed to an
+    ``Observation`` that counts its gated records (as ``records``).
     """
     gated = records.gate_pages(pages)
-    feeds_ = {}
-    for appid in (CORE, STATUS):
+    picks = []
+    for appid, typed, value, usable in (
+        (CORE, _core, "field1", F.col("last_update") >= merge.ntz_literal(CORE_CUTOFF)),
+        (STATUS, _status, "field2", F.col("esc02").eqNullSafe(F.lit(STATUS_KEPT))),
+    ):
         rows = records.feed_records(gated, recs, appid)
         if observed and appid in observed:
             rows = rows.observe(observed[appid], F.count(F.lit(1)).alias("records"))
-        feeds_[appid] = rows
-    core = (
-        _core(feeds_[CORE])
-        .where(F.col("pern").isNotNull() & (F.col("last_update") >= merge.ntz_literal(CORE_CUTOFF)))
-        .select("pern", "field1", "last_update", *ORDER)
-    )
-    status = (
-        _status(feeds_[STATUS])
-        .where(F.col("pern").isNotNull() & F.col("esc02").eqNullSafe(F.lit(STATUS_KEPT)))
-        .select("pern", "field2", "last_update", *ORDER)
-    )
-    return _join_latest(core, status)
+        picks.append(
+            typed(rows)
+            .where(F.col("pern").isNotNull() & usable)
+            .select(
+                F.lit(appid).alias("appid"),
+                "batch_id",
+                "pern",
+                F.struct(*ORDER, F.col(value).alias("value"), "last_update").alias("pick"),
+            )
+        )
+    return picks[0].unionByName(picks[1])
+
+
+def latest_picks(picks: DataFrame, by=("appid", "pern")) -> DataFrame:
+    """The latest pick per group; maxima of maxima, so picks can be reduced in stages."""
+    return picks.groupBy(*by).agg(F.max("pick").alias("pick"))
 
 
-def _join_latest(core: DataFrame, status: DataFrame) -> DataFrame:
-    a = aggregates.one_per_key(core, "pern", ORDER).select("pern", "field1", F.col("last_update").alias("lu1"))
-    b = aggregates.one_per_key(status, "pern", ORDER).select("pern", "field2", F.col("last_update").alias("lu2"))
+def rows_from_picks(picks: DataFrame) -> DataFrame:
+    """Join each PERN's last core01 and stat02 records; last_update is the later of the two."""
+    last = latest_picks(picks)
+    a = last.where(F.col("appid") == CORE).select(
+        "pern", F.col("pick")["value"].alias("field1"), F.col("pick")["last_update"].alias("lu1")
+    )
+    b = last.where(F.col("appid") == STATUS).select(
+        "pern", F.col("pick")["value"].alias("field2"), F.col("pick")["last_update"].alias("lu2")
+    )
     return joins.join_feeds(a, b, "pern").select(
         "pern", "field1", "field2", timestamps.later_of("lu1", "lu2").alias("last_update")
     )
 
 
+def integration_rows(pages: DataFrame, recs: DataFrame, observed: dict | None = None) -> DataFrame:
+    """The joined feed rows an integration run applies: one per PERN.
+
+    Each feed keeps its last usable record per PERN in arrival order (see
+    ``record_picks``); the feeds inner-join on PERN and last_update is the
+    later of the two (a NULL stat02 time wins). Both feeds' picks go through
+    one partial aggregation.
+    """
+    return rows_from_picks(record_picks(pages, recs, observed))
+
+
 def integrate_feeds(spark: SparkSession, tables_dir: str, people_root: str | None = None) -> DataFrame:
     """Join the core and status feeds and upsert them into the people table.
 

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 COMMITS = "_commits"
 
 
-def write_epoch(df: DataFrame, root: str, epoch_id: int) -> str:
+def write_epoch(df: DataFrame, root: str, epoch_id: int, partition_by=()) -> str:
     """Write one micro-batch's rows for ``epoch_id`` and commit them."""
     path = f"{root.rstrip('/')}/e-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
     record = df.sparkSession.createDataFrame(
         [(int(epoch_id), path, datetime.now(timezone.utc).replace(tzinfo=None))],
         "epoch BIGINT, path STRING, committed_at TIMESTAMP_NTZ",
@@ -43,9 +44,22 @@ def committed_paths(spark: SparkSession, root: str, before: int | None = None) -
     return [r["path"] for r in latest.select(F.col("c")["path"].alias("path")).orderBy("path").collect()]
 
 
-def read_epochs(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """All committed rows (one attempt per epoch), or an empty frame of ``schema``."""
+def read_epochs(
+    spark: SparkSession, root: str, schema: str, before: int | None = None, partitioned: bool = False
+) -> DataFrame:
+    """All committed rows (one attempt per epoch), or an empty frame of ``schema``.
+
+    ``partitioned`` folders are read one by one and stacked, since each has
+    its own partition layout; filters on the partition columns then prune
+    inside every folder.
+    """
     paths = committed_paths(spark, root, before)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    if not partitioned:
+        return spark.read.schema(schema).parquet(*paths)
+    frames = [spark.read.schema(schema).parquet(p) for p in paths]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
