@@ -109,23 +109,29 @@ def decode_pages(pages: DataFrame, records: DataFrame) -> DataFrame:
     """One row per record with its envelope values and arrival rank in its feed.
 
     ``arrival`` counts from 1 over the feed, ordered by page landing time, page
-    id and place in page. It is built from a running total over per-page record
-    counts (one row per page) plus the record's rank inside its page, so no
-    window ever holds all records of a feed.
+    id and place in page. It is a two-level prefix sum over per-page record
+    counts: pages are grouped into blocks by the hour they landed, a running
+    sum inside each block gives the page's offset in the block, and a running
+    sum over the (small) table of block totals gives the block's offset in
+    the feed. The record's rank inside its page is added last. No window ever
+    holds more than one hour's pages of a feed, or more than one page's records.
     """
     per_page = records.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
-    page_order = Window.partitionBy("appid").orderBy("landed_at", "page_id").rowsBetween(
-        Window.unboundedPreceding, -1
+    counted = pages.join(per_page, "page_id", "inner").withColumn(
+        "block", F.date_format("landed_at", "yyyyMMddHH")
     )
-    offsets = (
-        pages.join(per_page, "page_id", "inner")
-        .withColumn("offset", F.coalesce(F.sum("n").over(page_order), F.lit(0)))
-        .select(
-            "page_id", "appid", "batch_id",
-            as_int("pagenumber").alias("pagenumber"),
-            as_int("pagesize").alias("pagesize"),
-            "totalrecordcount", "status", "offset",
-        )
+    before = (Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy("appid", "block").orderBy("landed_at", "page_id").rowsBetween(*before)
+    counted = counted.withColumn("local_offset", F.coalesce(F.sum("n").over(in_block), F.lit(0)))
+    blocks = counted.groupBy("appid", "block").agg(F.sum("n").alias("block_n"))
+    block_order = Window.partitionBy("appid").orderBy("block").rowsBetween(*before)
+    blocks = blocks.withColumn("block_offset", F.coalesce(F.sum("block_n").over(block_order), F.lit(0)))
+    offsets = counted.join(blocks.select("appid", "block", "block_offset"), ["appid", "block"], "inner").select(
+        "page_id", "appid", "batch_id",
+        as_int("pagenumber").alias("pagenumber"),
+        as_int("pagesize").alias("pagesize"),
+        "totalrecordcount", "status",
+        (F.col("block_offset") + F.col("local_offset")).alias("offset"),
     )
     in_page = Window.partitionBy("page_id").orderBy("pos")
     return (
