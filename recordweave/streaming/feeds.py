@@ -51,12 +51,14 @@ def stream_integrate_feeds(
     people: DataFrame,
     work_root: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ) -> DataFrame:
     """Integrate the pages now in ``landing_dir`` batch by batch, then stop; returns the people table.
 
     ``work_root`` holds the checkpoint (stream progress), the landed store,
     the per-run picks and the people snapshots. Calling again with the same
-    ``work_root`` resumes after the last processed batch.
+    ``work_root`` resumes after the last processed batch. The stores are
+    compacted every ``compact_every`` batches.
     """
     store, picks_root = f"{work_root}/landed", f"{work_root}/picks"
     runs_root, people_root = f"{work_root}/runs", f"{work_root}/people"
@@ -73,6 +75,9 @@ def stream_integrate_feeds(
         epochs.write_epoch(touched, runs_root, epoch_id)
         picks = current_picks(spark, picks_root, runs_root)
         snapshots.publish(merge.upsert(people, rows_from_picks(picks), "pern"), people_root)
+        epochs.compact_every(spark, store, FLAT_SCHEMA, epoch_id, compact_every, ["batch_id"])
+        epochs.compact_every(spark, picks_root, PICKS_SCHEMA, epoch_id, compact_every)
+        epochs.compact_every(spark, runs_root, RUNS_SCHEMA, epoch_id, compact_every)
 
     query = (
         flatten_pages(read_landed_pages(spark, landing_dir, max_files_per_trigger))

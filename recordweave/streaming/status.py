@@ -51,6 +51,7 @@ def stream_status_sync(
     codes: DataFrame,
     work_root: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ) -> DataFrame:
     """Process the update files now in ``updates_dir``, then stop; returns the requests table.
 
@@ -73,6 +74,7 @@ def stream_status_sync(
         seen = logged.where(F.col("operation") != merge.OP_NOT_FOUND).select(*SEEN_COLUMNS)
         log_rows = merge.audit_log(rows.subtract(seen), requests, codes, int(epoch_id), datetime.now())
         epochs.write_epoch(log_rows, log_root, epoch_id)
+        epochs.compact_every(spark, log_root, LOG_SCHEMA, epoch_id, compact_every)
 
     query = (
         read_stream_files(spark, updates_dir, UPDATE_SCHEMA, max_files_per_trigger)

@@ -210,3 +210,30 @@ def test_paged_feed_source_reads_every_page(spark, work_dir):
     values = {tuple(f.number for f in r.field if f.name == "FIELD1")[0] for r in flat.collect()}
     assert values == {0, 1, 2, 3, 4}
     assert merge_statement("people", "people_staging", ["pern"], ["pern", "field1"]).startswith("MERGE INTO people t")
+
+
+def test_epoch_store_replays_and_compaction(spark, work_dir):
+    from recordweave.streaming import epochs
+
+    schema = "k bigint, v string"
+    root = f"{work_dir}/store"
+    for e in range(4):
+        epochs.write_epoch(spark.createDataFrame([(e, f"first-{e}")], schema), root, e)
+    epochs.write_epoch(spark.createDataFrame([(1, "replayed-1")], schema), root, 1)
+    epochs.compact(spark, root, schema, 2)
+    epochs.write_epoch(spark.createDataFrame([(3, "replayed-3")], schema), root, 3)
+    got = sorted(tuple(r) for r in epochs.read_epochs(spark, root, schema).collect())
+    assert got == [(0, "first-0"), (1, "replayed-1"), (2, "first-2"), (3, "replayed-3")]
+    before = sorted(tuple(r) for r in epochs.read_epochs(spark, root, schema, before=2).collect())
+    assert before == [(0, "first-0"), (1, "replayed-1")]
+
+
+def test_stream_integration_with_compaction(spark, work_dir, landed_pages):
+    people = spark.createDataFrame([], "pern string, field1 string, field2 string, last_update timestamp_ntz")
+    flat = landing.flatten_pages(landed_pages)
+    batch = merge.upsert(people, integration_rows(landing.pages_of(flat), landing.records_of(flat)), "pern")
+    _write_slices(landed_pages, f"{work_dir}/landing", [[7], [2, 5], [1], [3, 4, 6]])
+    streamed = stream_feeds.stream_integrate_feeds(
+        spark, f"{work_dir}/landing/*", people, f"{work_dir}/job", max_files_per_trigger=1, compact_every=1
+    )
+    assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in batch.collect())
