@@ -165,16 +165,16 @@ def fields_to_columns(
 
 
 def discover_field_names(records: DataFrame, field_col: str = "field", limit: int = MAX_PIVOT_COLUMNS) -> list[str]:
-    """Distinct field names in the data, in order of first appearance.
+    """Distinct field names in the data, ordered by the first page that carries them.
 
-    Runs one aggregation job (partial per partition, so only distinct names
+    Runs one hash aggregation (partial per partition, so only distinct names
     travel) and brings the names, not the data, to the driver.
     """
     names = (
-        records.select("page_id", "pos", F.posexplode(field_col).alias("idx", "f"))
-        .groupBy(F.col("f")["name"].alias("name"))
-        .agg(F.min(F.struct("page_id", "pos", "idx")).alias("first"))
-        .orderBy("first")
+        records.select("page_id", F.explode(F.transform(field_col, lambda f: f["name"])).alias("name"))
+        .groupBy("name")
+        .agg(F.min("page_id").alias("first"))
+        .orderBy("first", "name")
         .limit(limit + 1)
         .collect()
     )
@@ -189,8 +189,9 @@ def discover_names_by_group(
     key_name: str | None = None,
     field_col: str = "field",
     limit: int = MAX_PIVOT_COLUMNS,
+    max_rows: int = 64 * MAX_PIVOT_COLUMNS,
 ) -> dict:
-    """For each value of ``group_col``: its field names in first-seen order, and whether it has keyed rows.
+    """For each value of ``group_col``: its field names by first page, and whether it has keyed rows.
 
     One aggregation job serves every group (for instance every feed at once).
     A group "has keyed rows" when some record carries a value for
@@ -199,13 +200,18 @@ def discover_names_by_group(
     """
     keyed = F.lit(True) if key_name is None else field_text(field_col, key_name).isNotNull()
     rows = (
-        records.select(group_col, "page_id", "pos", keyed.alias("__keyed"), F.posexplode(field_col).alias("idx", "f"))
-        .groupBy(group_col, F.col("f")["name"].alias("name"))
-        .agg(F.min(F.struct("page_id", "pos", "idx")).alias("first"), F.max("__keyed").alias("keyed"))
-        .orderBy(group_col, "first")
-        .limit(limit * 8 + 1)
+        records.select(
+            group_col, "page_id", keyed.alias("__keyed"),
+            F.explode(F.transform(field_col, lambda f: f["name"])).alias("name"),
+        )
+        .groupBy(group_col, "name")
+        .agg(F.min("page_id").alias("first"), F.max("__keyed").alias("keyed"))
+        .orderBy(group_col, "first", "name")
+        .limit(max_rows + 1)
         .collect()
     )
+    if len(rows) > max_rows:
+        raise ValueError(f"more than {max_rows} (group, field name) pairs; pass names explicitly")
     out: dict = {}
     for r in rows:
         names, keyed_rows = out.get(r[group_col], ([], False))

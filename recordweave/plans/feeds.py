@@ -856,16 +856,16 @@ def field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``records`` counts records with the name at least once, ``repeated`` the
     records holding it more than once, ``strings``/``integers``/``valueless``
-    the arms of the last copy (the one that counts). One aggregation over the
-    fields; the per-record step is a projection.
+    the arms of the last copy (the one that counts). Each record's distinct
+    names and their copies are found inside the record with array functions,
+    so the only shuffle is the small partial aggregation per (feed, name).
     """
     recs = records.feed_records(_pages(spark, tables_dir), _records(spark, tables_dir), None, ("appid",))
-    per_field = recs.select("appid", "page_id", "pos", F.posexplode("field").alias("idx", "f"))
-    per_record = per_field.groupBy("appid", "page_id", "pos", F.col("f")["name"].alias("name")).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max_by("f", "idx").alias("last"),
-    )
-    return per_record.groupBy("appid", "name").agg(
+    names = F.array_distinct(F.transform("field", lambda f: f["name"]))
+    per_name = recs.select("appid", "field", F.explode(names).alias("name"))
+    copies = F.filter("field", lambda f: f["name"].eqNullSafe(F.col("name")))
+    per_name = per_name.select("appid", "name", F.size(copies).alias("copies"), F.element_at(copies, -1).alias("last"))
+    return per_name.groupBy("appid", "name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("copies") > 1).alias("repeated"),
         F.count_if(F.col("last")["value"].isNotNull()).alias("strings"),
