@@ -164,17 +164,32 @@ def fields_to_columns(
     )
 
 
+def _first_seen(page_id: str = "page_id", pos: str = "pos", idx: str = "idx") -> Column:
+    """(page_id, pos, idx) packed into one DECIMAL(38,0) that sorts like the triple.
+
+    Exact for any page id, any INT position and fewer than 100000 fields per
+    record. A decimal buffer is updated in place, so ``min`` over it stays a
+    hash aggregate, where ``min`` over a struct would sort every field.
+    """
+    big = "decimal(38,0)"
+    return (
+        F.col(page_id).cast(big) * F.lit(10**15).cast(big)
+        + F.col(pos).cast(big) * F.lit(10**5).cast(big)
+        + F.col(idx).cast(big)
+    ).cast(big)
+
+
 def discover_field_names(records: DataFrame, field_col: str = "field", limit: int = MAX_PIVOT_COLUMNS) -> list[str]:
-    """Distinct field names in the data, ordered by the first page that carries them.
+    """Distinct field names in the data, in order of first appearance.
 
     Runs one hash aggregation (partial per partition, so only distinct names
     travel) and brings the names, not the data, to the driver.
     """
     names = (
-        records.select("page_id", F.explode(F.transform(field_col, lambda f: f["name"])).alias("name"))
+        records.select("page_id", "pos", F.posexplode(F.transform(field_col, lambda f: f["name"])).alias("idx", "name"))
         .groupBy("name")
-        .agg(F.min("page_id").alias("first"))
-        .orderBy("first", "name")
+        .agg(F.min(_first_seen()).alias("first"))
+        .orderBy("first")
         .limit(limit + 1)
         .collect()
     )
@@ -191,7 +206,7 @@ def discover_names_by_group(
     limit: int = MAX_PIVOT_COLUMNS,
     max_rows: int = 64 * MAX_PIVOT_COLUMNS,
 ) -> dict:
-    """For each value of ``group_col``: its field names by first page, and whether it has keyed rows.
+    """For each value of ``group_col``: its field names in first-seen order, and whether it has keyed rows.
 
     One aggregation job serves every group (for instance every feed at once).
     A group "has keyed rows" when some record carries a value for
@@ -201,12 +216,12 @@ def discover_names_by_group(
     keyed = F.lit(True) if key_name is None else field_text(field_col, key_name).isNotNull()
     rows = (
         records.select(
-            group_col, "page_id", keyed.alias("__keyed"),
-            F.explode(F.transform(field_col, lambda f: f["name"])).alias("name"),
+            group_col, "page_id", "pos", keyed.alias("__keyed"),
+            F.posexplode(F.transform(field_col, lambda f: f["name"])).alias("idx", "name"),
         )
         .groupBy(group_col, "name")
-        .agg(F.min("page_id").alias("first"), F.max("__keyed").alias("keyed"))
-        .orderBy(group_col, "first", "name")
+        .agg(F.min(_first_seen()).alias("first"), F.max("__keyed").alias("keyed"))
+        .orderBy(group_col, "first")
         .limit(max_rows + 1)
         .collect()
     )
