@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -381,3 +382,18 @@ def test_id_mismatch_and_null_safe_options(spark):
     assert reconcile.validate_load(src, tgt, null_safe=True).count() == 1
     people = spark.createDataFrame([("1", None)], "pern string, field1 string")
     assert records.stringify(people, null_as="").first().field1 == ""
+
+
+def test_field_names_in_first_seen_order(spark):
+    # Made-up records: names first appear on the same page in a non-alphabetical order.
+    rows = [
+        (2, 0, [("ZED", "1", None), ("ALPHA", "2", None)]),
+        (2, 1, [("MID", None, 3), ("ZED", "x", None)]),
+        (1, 5, [("LATE", "y", None)]),
+        (1, 4, [("EARLY", "z", None), ("LATE", "w", None)]),
+    ]
+    df = spark.createDataFrame(rows, "page_id bigint, pos int, field array<struct<name:string,value:string,number:bigint>>")
+    assert records.discover_field_names(df) == ["EARLY", "LATE", "ZED", "ALPHA", "MID"]
+    tagged = df.withColumn("appid", F.when(F.col("page_id") == 1, "a").otherwise("b"))
+    found = records.discover_names_by_group(tagged, "appid", key_name="MID")
+    assert found == {"a": (["EARLY", "LATE"], False), "b": (["ZED", "ALPHA", "MID"], True)}
