@@ -1,6 +1,6 @@
-"""SQL fragments for the DuckDB reference queries that check the jobs.
+"""SQL fragments for the DuckDB queries that check the jobs.
 
-The reference queries state each job's result in plain SQL over the project's
+The checking queries state each job's result in plain SQL over the project's
 tables, registered as views under their names. They are written
 independently of the Spark code (windows, NOT EXISTS and full joins where the
 Spark jobs use aggregates and masks), so agreement between the two is a test.

@@ -606,7 +606,7 @@ def validated_snapshot(spark: SparkSession, tables_dir: str, out_root: str | Non
     return accepted.select(*columns)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------------
+# --- checking SQL (DuckDB) ----------------------------------------------------------------------
 
 ACT03_FIELDS = ("EEEIN", "SSSN", "ACTION", "E2", "A", "S", "D", "LAST_UPDATE")
 ACT04_FIELDS = ("EEEIN", "ESCD2", "SBGDT", "F", "G", "H", "LAST_UPDATE")

@@ -100,7 +100,7 @@ def _typed(df: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB), one statement per job -----------------------------------
+# --- checking SQL (DuckDB), one statement per job -----------------------------------
 
 
 def _pairs_sql(pairs) -> str:

@@ -94,7 +94,7 @@ def write_csv_round_trip(spark: SparkSession, tables_dir: str, out_root: str | N
     return read_current_csv(spark, root)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- checking SQL (DuckDB) ------------------------------------------------------------
 
 
 def _select_sql(*cols) -> str:

@@ -135,7 +135,7 @@ def append_rows(
     return spark.read.parquet(f"{root}/log").select(*LOG_COLUMNS)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- checking SQL (DuckDB) -------------------------------------------------------------------
 
 _CODES = "(SELECT DISTINCT request_status_id, request_status FROM request_status_codes WHERE request_status_id IS NOT NULL)"
 

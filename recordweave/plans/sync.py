@@ -135,7 +135,7 @@ def backfill_gaps(spark: SparkSession, tables_dir: str, out_root: str | None = N
     return snapshots.read_current(spark, root)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- checking SQL (DuckDB) ------------------------------------------------------------------
 
 
 def _merged_sql(null_safe: bool) -> str:

@@ -1,4 +1,4 @@
-"""Every job over the project's tables agrees with its DuckDB reference SQL.
+"""Every job over the project's tables agrees with its DuckDB checking SQL.
 
 Run over the smallest scale and over the tables with odd rows (NULLs,
 repeated rows and keys).
