@@ -1,0 +1 @@
+"""Table-level operators: DataFrame in, DataFrame out, built from native expressions."""
