@@ -475,17 +475,20 @@ def incremental_extract(
 def land_feeds(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Stage every feed's records from complete runs, one table per feed.
 
-    Reports incomplete runs with their missing page numbers (from the page
-    table alone). The staging write counts records per feed; when a feed
+    Reports incomplete runs with how many page numbers they miss (from the
+    page table alone; ``missing_pages`` lists them). The staging write counts records per feed; when a feed
     staged none, the staged version is never committed and the run fails, so
     later steps never see it. Returns all staged records.
     """
     pages, recs = _pages(spark, tables_dir), _records(spark, tables_dir)
     summary = records.run_pages(pages)
     for row in records.missing_page_numbers(pages, summary).groupBy("batch_id").agg(
-        F.sort_array(F.collect_list("pagenumber")).alias("missing")
+        F.count(F.lit(1)).alias("missing"), F.min("pagenumber").alias("first"), F.max("pagenumber").alias("last")
     ).collect():
-        log.warning("run %s misses pages %s", row["batch_id"], row["missing"])
+        log.warning(
+            "run %s misses %d pages between %s and %s (missing_pages lists them)",
+            row["batch_id"], row["missing"], row["first"], row["last"],
+        )
     for run in summary.where(~F.col("pages_complete")).collect():
         log.warning("run %s of %s is incomplete", run["batch_id"], run["appid"])
     counts = Observation(f"land-{uuid.uuid4().hex}")
