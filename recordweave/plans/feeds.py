@@ -898,3 +898,46 @@ SELECT appid, name, count(*) AS records, count(*) FILTER (WHERE copies > 1) AS r
        count(*) FILTER (WHERE last.value IS NULL AND last.number IS NOT NULL) AS integers,
        count(*) FILTER (WHERE last.value IS NULL AND last.number IS NULL) AS valueless
 FROM per_record GROUP BY appid, name"""
+
+
+def integration_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What an integration run does to the people table, one row per affected person.
+
+    'INSERT' for a joined PERN the people table lacks; 'UPDATE' for a known
+    one whose field1, field2 or last_update actually changes (NULL equal to
+    NULL), so unconditional overwrites with the same values are not reported.
+    ``new_*`` are the values after the run, ``old_*`` before (NULL for inserts).
+    The joined rows and people are both one row per PERN, so the join cannot
+    fan out.
+    """
+    people = read_table(spark, tables_dir, "people")
+    rows = integration_source(spark, tables_dir)
+    cols = ["field1", "field2", "last_update"]
+    new = rows.select("pern", *[F.col(c).alias("new_" + c) for c in cols])
+    old = people.select(F.col("pern").alias("old_pern"), *[F.col(c).alias("old_" + c) for c in cols])
+    joined = new.join(old, new["pern"] == old["old_pern"], "left")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col("new_" + c).eqNullSafe(F.col("old_" + c))
+    action = F.when(F.col("old_pern").isNull(), F.lit("INSERT")).when(~same, F.lit("UPDATE"))
+    return (
+        joined.withColumn("action", action)
+        .where(F.col("action").isNotNull())
+        .select("action", "pern", *["new_" + c for c in cols], *["old_" + c for c in cols])
+    )
+
+
+#: Persons an integration run inserts or changes.
+INTEGRATION_CHANGES_SQL = f"""
+WITH {duck.GATED_PAGES},
+c AS ({_last_per_pern(f"SELECT * FROM ({_GATED_CORE}) WHERE last_update >= TIMESTAMP '2024-05-01 00:00:00'")}),
+s AS ({_last_per_pern(f"SELECT * FROM ({_GATED_STATUS}) WHERE esc02 = 'S'")}),
+j AS (SELECT c.pern, c.field1, s.field2,
+             CASE WHEN c.last_update > s.last_update THEN c.last_update ELSE s.last_update END AS last_update
+      FROM c JOIN s ON c.pern = s.pern)
+SELECT CASE WHEN p.pern IS NULL THEN 'INSERT' ELSE 'UPDATE' END AS action, j.pern,
+       j.field1 AS new_field1, j.field2 AS new_field2, j.last_update AS new_last_update,
+       p.field1 AS old_field1, p.field2 AS old_field2, p.last_update AS old_last_update
+FROM j LEFT JOIN people p ON p.pern = j.pern
+WHERE p.pern IS NULL OR j.field1 IS DISTINCT FROM p.field1 OR j.field2 IS DISTINCT FROM p.field2
+   OR j.last_update IS DISTINCT FROM p.last_update"""

@@ -56,6 +56,7 @@ JOBS = [
     (feeds.validated_snapshot, feeds.VALIDATED_SNAPSHOT_SQL),
     (feeds.missing_pages, feeds.MISSING_PAGES_SQL),
     (feeds.field_profile, feeds.FIELD_PROFILE_SQL),
+    (feeds.integration_changes, feeds.INTEGRATION_CHANGES_SQL),
     (identities.union_tagged, identities.TAGGED_IDENTITIES_SQL),
     (identities.reconcile_pair, identities.MISSING_CURRENT_PAIR_SQL),
     (identities.reconcile_all, identities.MISSING_IDENTITIES_SQL),

@@ -397,3 +397,21 @@ def test_field_names_in_first_seen_order(spark):
     tagged = df.withColumn("appid", F.when(F.col("page_id") == 1, "a").otherwise("b"))
     found = records.discover_names_by_group(tagged, "appid", key_name="MID")
     assert found == {"a": (["EARLY", "LATE"], False), "b": (["ZED", "ALPHA", "MID"], True)}
+
+
+def test_missing_page_numbers(spark):
+    # Made-up runs: run 1 announces 5 records at size 2 (3 pages) but lands pages 1 and 3 (page 3 twice);
+    # run 2 is complete; run 3's total does not parse, so nothing can be said to be missing.
+    t = dt.datetime(2025, 1, 2)
+    pages = spark.createDataFrame(
+        [(1, 1, "f", "1", "2", "5", "S", t), (2, 1, "f", "3", "2", "5", "S", t), (3, 1, "f", "3", "2", " 5", "S", t),
+         (4, 2, "f", "1", "2", "2", "S", t), (5, 3, "f", "2", "2", "n/a", "S", t)],
+        "page_id bigint, batch_id bigint, appid string, pagenumber string, pagesize string, "
+        "totalrecordcount string, status string, landed_at timestamp_ntz",
+    )
+    summary = records.run_pages(pages)
+    missing = {(r.batch_id, r.pagenumber) for r in records.missing_page_numbers(pages, summary).collect()}
+    assert missing == {(1, 2)}
+    complete = {r.batch_id: r.pages_complete for r in summary.collect()}
+    assert complete == {1: False, 2: True, 3: False}
+    assert {r.batch_id: r.pages_repeated for r in summary.collect()}[1] == 1
