@@ -415,3 +415,15 @@ def test_missing_page_numbers(spark):
     complete = {r.batch_id: r.pages_complete for r in summary.collect()}
     assert complete == {1: False, 2: True, 3: False}
     assert {r.batch_id: r.pages_repeated for r in summary.collect()}[1] == 1
+
+
+def test_incremental_extract_advances_its_cutoff(spark, small_tables, tmp_path):
+    from recordweave.plans import feeds
+
+    state = str(tmp_path / "cutoff")
+    run1 = feeds.incremental_extract(spark, small_tables, state_root=state, out_root=str(tmp_path / "out1"))
+    latest = run1.agg(F.max("last_update")).first()[0]
+    assert run1.count() > 0 and latest is not None
+    run2 = feeds.incremental_extract(spark, small_tables, state_root=state, out_root=str(tmp_path / "out2"))
+    times = {r.last_update for r in run2.select("last_update").distinct().collect()}
+    assert times == {latest}
