@@ -23,7 +23,7 @@ from recordweave.functions import timestamps
 from recordweave.functions.timestamps import parse_compact_ts
 from recordweave.operators import aggregates, joins, merge, records, rules
 from recordweave.plans import duck
-from recordweave.session import fresh_dir, read_table
+from recordweave.session import fresh_dir, read_table, table_path
 from recordweave.sources import snapshots
 from recordweave.sources.csv import read_current_csv, write_csv
 
@@ -47,12 +47,21 @@ WIDE_CUTOFF_TEXT = "20240601000000"
 ORDER = ["landed_at", "page_id", "pos"]
 
 
+#: Declared layout of the landed page envelopes.
+PAGE_SCHEMA = (
+    "page_id BIGINT, batch_id BIGINT, appid STRING, pagenumber STRING, pagesize STRING, "
+    "totalrecordcount STRING, status STRING, landed_at TIMESTAMP_NTZ"
+)
+#: Declared layout of the landed records: name/value fields in wire order.
+RECORD_SCHEMA = "page_id BIGINT, pos INT, field ARRAY<STRUCT<name: STRING, value: STRING, number: BIGINT>>"
+
+
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_pages")
+    return spark.read.schema(PAGE_SCHEMA).parquet(table_path(tables_dir, "feed_pages"))
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_records")
+    return spark.read.schema(RECORD_SCHEMA).parquet(table_path(tables_dir, "feed_records"))
 
 
 def feed(spark: SparkSession, tables_dir: str, appid: str, gated: bool = False) -> DataFrame:

@@ -62,10 +62,18 @@ def update_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return updated_requests(*_tables(spark, tables_dir))
 
 
-def audit_log(spark: SparkSession, tables_dir: str, run_id: int = 1, run_ts: datetime | None = None) -> DataFrame:
-    """The audit log rows of one status-sync run."""
+def audit_log(
+    spark: SparkSession,
+    tables_dir: str,
+    run_id: int = 1,
+    run_ts: datetime | None = None,
+    log_path: str | None = None,
+) -> DataFrame:
+    """Append the audit log rows of one status-sync run to the log table; returns this run's rows."""
     updates, requests, codes = _tables(spark, tables_dir)
-    return merge.audit_log(updates, requests, codes, run_id, run_ts or datetime(2024, 7, 1))
+    path = log_path or f"{fresh_dir(spark, 'audit_log')}/log"
+    merge.audit_log(updates, requests, codes, run_id, run_ts or datetime(2024, 7, 1)).write.mode("append").parquet(path)
+    return spark.read.parquet(path).where(F.col("run_id") == run_id).select(*merge.LOG_COLUMNS)
 
 
 def validate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
