@@ -484,6 +484,9 @@ def incremental_extract(
 def land_feeds(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Stage every feed's records from complete runs, one table per feed.
 
+    The feeds are written in one job, partitioned by feed: each feed's staged
+    table is its own ``appid=<feed>`` folder of the committed version.
+
     Reports incomplete runs with how many page numbers they miss (from the
     page table alone; ``missing_pages`` lists them). The staging write counts records per feed; when a feed
     staged none, the staged version is never committed and the run fails, so
