@@ -237,3 +237,13 @@ def test_stream_integration_with_compaction(spark, work_dir, landed_pages):
         spark, f"{work_dir}/landing/*", people, f"{work_dir}/job", max_files_per_trigger=1, compact_every=1
     )
     assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in batch.collect())
+
+
+def test_stream_status_sync_fails_on_tied_conflict(spark, work_dir):
+    codes = spark.createDataFrame([(1, "Open"), (2, "Closed")], "request_status_id int, request_status string")
+    requests = spark.createDataFrame([("r1", 1, "x", "y")], "request_id string, request_status_id int, column1 string, column2 string")
+    t = dt.datetime(2024, 7, 1)
+    tied = spark.createDataFrame([("r1", "Open", "c", "c", t), ("r1", "Closed", "c", "c", t)], stream_status.UPDATE_SCHEMA)
+    tied.coalesce(1).write.parquet(f"{work_dir}/updates/slice-0")
+    with pytest.raises(Exception, match="conflicting latest updates"):
+        stream_status.stream_status_sync(spark, f"{work_dir}/updates/*", requests, codes, f"{work_dir}/job")
