@@ -427,17 +427,25 @@ def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_feed_records(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Split core01 records into a quarantine (with a reason) and the rest.
 
-    The reasoned rows are staged once; the quarantine and the usable records
-    are written apart from that stage, and records are counted per reason.
+    The reasoned rows are staged once, and that write counts records per
+    reason; the quarantine and the usable records are written apart from the
+    stage.
     Returns every record with its reason.
     """
     root = out_root or fresh_dir(spark, "quarantine")
-    snapshots.publish(quarantine_reasons(spark, tables_dir), f"{root}/all")
+    counts = Observation(f"quarantine-{uuid.uuid4().hex}")
+    reasons = quarantine_reasons(spark, tables_dir).observe(
+        counts,
+        F.count_if(F.col("reason") == QUARANTINE_MISSING_KEY).alias(QUARANTINE_MISSING_KEY),
+        F.count_if(F.col("reason") == QUARANTINE_BAD_TIME).alias(QUARANTINE_BAD_TIME),
+        F.count_if(F.col("reason").isNull()).alias("usable"),
+    )
+    snapshots.publish(reasons, f"{root}/all")
+    for reason, n in counts.get.items():
+        log.info("records with reason %s: %d", reason, n)
     staged = snapshots.read_current(spark, f"{root}/all")
     snapshots.publish(staged.where(F.col("reason").isNotNull()), f"{root}/quarantine")
     snapshots.publish(staged.where(F.col("reason").isNull()), f"{root}/accepted")
-    for row in staged.groupBy("reason").count().collect():
-        log.info("records with reason %s: %d", row["reason"], row["count"])
     return staged
 
 
