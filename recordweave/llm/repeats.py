@@ -52,16 +52,21 @@ def remove_repeats(
     texts, shards = in_blocks(docs, text_col, [id_col, text_col], block_bytes)
     grouped = texts.groupBy(BLOCK)
 
+    # each round reads a block's rows anew, in any order; sorted by text, they give the same regions
+
     def ask_regions(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(text_col)
         names = _Regions(rows.column(text_col), width, shards)
         return _questions(key[0].as_py(), names.shards, names.cores, names.regions, names.twice)
 
     def ask_strings(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = rows.sort_by(text_col)
         names = _Regions(rows.column(text_col), width, shards)
         strings = _Strings(names, _verdicts(answers, 1, names.shards))
         return _questions(key[0].as_py(), strings.shards, strings.hashes, None, strings.twice)
 
     def cut(_key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = rows.sort_by(text_col)
         names = _Regions(rows.column(text_col), width, shards)
         verdicts = _verdicts(answers, 1, names.shards)
         strings = _Strings(names, verdicts)

@@ -42,6 +42,18 @@ def test_repeats_equal_brute_force(spark):
         assert got == dict(enumerate(want))
 
 
+def test_regions_do_not_depend_on_the_order_of_rows(monkeypatch):
+    import pyarrow as pa
+
+    from recordweave.llm import repeats
+
+    monkeypatch.setattr(repeats, "STRETCH", 257)
+    texts = [text or "" for text in odd_texts()]
+    tables = [pa.table({"text": own}).sort_by("text") for own in (texts, texts[::-1])]
+    first, second = (repeats._Regions(own.column("text"), 50, 5) for own in tables)
+    assert (first.cores == second.cores).all() and (first.regions == second.regions).all()
+
+
 def test_repeats_of_texts_longer_than_a_stretch(spark, monkeypatch):
     from recordweave.llm import repeats
 
