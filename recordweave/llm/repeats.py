@@ -185,6 +185,7 @@ def _answers(questions: pa.Table, step: int, verdicts: np.ndarray) -> pa.Table:
 
 def _judge_regions(questions: pa.Table) -> pa.Table:
     """Which regions repeat, and which share their core with a differing region."""
+    questions = questions.sort_by(BLOCK)  # so that a repeated round picks the same holders
     cores, regions = _gathered(questions, "hashes", np.uint64), _gathered(questions, "regions", np.uint64)
     order = np.lexsort((regions, cores))
     new_core = np.diff(cores[order], prepend=np.uint64(0)) != 0

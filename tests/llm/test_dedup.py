@@ -54,6 +54,17 @@ def test_regions_do_not_depend_on_the_order_of_rows(monkeypatch):
     assert (first.cores == second.cores).all() and (first.regions == second.regions).all()
 
 
+def test_answers_do_not_depend_on_the_order_of_questions():
+    import pyarrow as pa
+
+    from recordweave.llm import repeats
+
+    own = [repeats._Regions(pa.chunked_array([odd_texts()[i::3]], pa.string()), 50, 1) for i in range(3)]
+    asked = [repeats._questions(i, x.shards, x.cores, x.regions, x.twice) for i, x in enumerate(own)]
+    first, second = (repeats._judge_regions(pa.concat_tables(x)).sort_by("_block") for x in (asked, asked[::-1]))
+    assert first.equals(second)
+
+
 def test_repeats_of_texts_longer_than_a_stretch(spark, monkeypatch):
     from recordweave.llm import repeats
 
