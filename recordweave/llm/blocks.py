@@ -9,6 +9,8 @@ block, and neither side ever holds more than its own small share.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -49,6 +51,13 @@ def shard_runs(shards: np.ndarray) -> list[tuple[int, int, int]]:
     return [(int(shards[a]), int(a), int(b)) for a, b in zip(starts, [*starts[1:], len(shards)])]
 
 
+def small_tables(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Table]:
+    """The batches in slices, so that only a few texts are unpacked at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield pa.Table.from_batches([batch.slice(at, rows)])
+
+
 def with_columns(table: pa.Table, drop: list[str], **columns: pa.Array) -> pa.Table:
     """``table`` without ``drop``, and with ``columns`` replaced or added at the end."""
     gone = {name.lower() for name in [*drop, *columns]}

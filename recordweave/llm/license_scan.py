@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from recordweave.llm.blocks import small_tables
 from recordweave.llm.rolling import mixed, running_sums, slice_hashes
 
 #: Words of a shingle.
@@ -139,15 +140,15 @@ def license_notices(
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = _scanner(listed, min_containment)
-        for batch in batches:
+        for batch in small_tables(batches):
             found = [scanner(text or "") for text in batch.column(1).to_pylist()]
             rows = [match for matches in found for match in matches]
             owner = np.repeat(np.arange(len(found)), [len(matches) for matches in found])
             kinds = (pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.string())
-            yield pa.RecordBatch.from_arrays(
+            yield from pa.table(
                 [batch.column(0).take(pa.array(owner))]
                 + [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)],
                 [id_col, "license", "first_word", "last_word", "containment", "excerpt"],
-            )
+            ).to_batches()
 
     return docs.select(id_col, text_col).mapInArrow(scan, f"`{id_col}` {id_type}, {MATCHES}")

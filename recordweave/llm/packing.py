@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordweave.llm.blocks import small_tables
 from recordweave.llm.words import Memo, WordPieces, split_words
 
 #: Id that ends every document.
@@ -66,7 +67,7 @@ def tokenized(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, sourc
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, part, reached = _token_ids(tokenizer), TaskContext.get().partitionId(), {}
-        for batch in batches:
+        for batch in small_tables(batches):
             sources = [source or "" for source in batch.column(source_col).to_pylist()]
             packed = [ids_of(text or "") for text in batch.column(text_col).to_pylist()]
             counts = [len(ids) // ids_of.kind.itemsize for ids in packed]
@@ -74,7 +75,7 @@ def tokenized(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, sourc
             for source, count in zip(sources, counts):
                 starts.append(reached.get(source, 0))
                 reached[source] = starts[-1] + count
-            yield pa.RecordBatch.from_arrays(
+            yield from pa.table(
                 [
                     batch.column(id_col).cast(pa.int64()),
                     pa.array(sources, pa.string()),
@@ -85,7 +86,7 @@ def tokenized(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, sourc
                     pa.array([ids_of.kind.itemsize] * len(packed), pa.int32()),
                 ],
                 ["doc_id", "source", "part", "at", "n", "ids", "id_bytes"],
-            )
+            ).to_batches()
 
     columns = docs.select(F.col(id_col), F.col(text_col), F.col(source_col).cast("string").alias(source_col))
     return columns.mapInArrow(

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordweave.llm.blocks import schema_with, with_columns
+from recordweave.llm.blocks import schema_with, small_tables, with_columns
 from recordweave.llm.rolling import mixed
 
 #: Frequent function words by language code.
@@ -138,7 +138,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_tables(batches):
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 own = profile(text or "", lang)
                 if not own.base_failed:
@@ -180,8 +180,7 @@ def with_quality(
         return classes, common, classes <= limits.classes and common <= allowed
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
+        for rows in small_tables(batches):
             langs = rows.column(lang_col).to_pylist()
             found = [profile(text or "", lang) for text, lang in zip(rows.column(text_col).to_pylist(), langs)]
             verdicts = [judge(own, lang) for own, lang in zip(found, langs)]

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from recordweave.llm.blocks import schema_with, with_columns
+from recordweave.llm.blocks import schema_with, small_tables, with_columns
 
 #: Stands for a space inside pieces.
 MARK = "▁"
@@ -85,8 +85,7 @@ def with_piece_ids(docs: DataFrame, model: str, text_col: str = "text", threads:
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, original = _codec(model, threads)
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
+        for rows in small_tables(batches):
             texts = [text or "" for text in rows.column(text_col).to_pylist()]
             ids = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             same = [own == theirs for own, theirs in zip(ids, original.encode(texts, num_threads=threads))]

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordweave.llm.blocks import schema_with, with_columns
+from recordweave.llm.blocks import schema_with, small_tables, with_columns
 from recordweave.llm.components import smallest_reachable
 
 _SEED = 42
@@ -53,8 +53,7 @@ def with_simhash(docs: DataFrame, text_col: str = "text", shingle_words: int = 3
     """``docs`` with ``fingerprint`` (long) in place of the text. A NULL text counts as empty."""
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
+        for rows in small_tables(batches):
             prints = [simhash(text or "", shingle_words) for text in rows.column(text_col).to_pylist()]
             yield from with_columns(rows, [text_col], fingerprint=pa.array(prints, pa.int64())).to_batches()
 

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from recordweave.llm.blocks import schema_with, with_columns
+from recordweave.llm.blocks import schema_with, small_tables, with_columns
 from recordweave.llm.words import Memo, WordPieces, split_words
 
 
@@ -81,8 +81,7 @@ def with_token_counts(docs: DataFrame, tokenizer: str, text_col: str = "text") -
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _merger(tokenizer).count
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
+        for rows in small_tables(batches):
             texts = [text or "" for text in rows.column(text_col).to_pylist()]
             yield from with_columns(
                 rows,
