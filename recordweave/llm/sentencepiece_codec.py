@@ -23,7 +23,7 @@ NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 def rebuilt_tokenizer(path: str):
     """A `tokenizers.Tokenizer` with the pieces and rules of a SentencePiece model file."""
     from sentencepiece.sentencepiece_model_pb2 import ModelProto
-    from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+    from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
     model = ModelProto()
     with open(path, "rb") as file:
@@ -56,9 +56,6 @@ def rebuilt_tokenizer(path: str):
     if rules.add_dummy_prefix:
         steps.append(normalizers.Prepend(MARK))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
-    if not any(MARK in piece.lstrip(MARK) for piece, _, _ in pieces):
-        # no piece reaches over the start of a word, so words can be encoded one by one
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}*[^{MARK}]+|{MARK}+"), "isolated")
     tokenizer.decoder = decoders.Sequence(
         [decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()]
         + ([decoders.Strip(" ", 1, 0)] if rules.add_dummy_prefix else [])
