@@ -1,9 +1,8 @@
 """Joins between feeds, keyed tables and lookups.
 
 All joins are exact equi-joins: text compares with case and trailing spaces,
-and a NULL key never matches. Lookup tables are broadcast only after their
-size has been checked; everything else is left to the planner and adaptive
-execution, which broadcast a side only when its measured size allows.
+and a NULL key never matches. The planner and adaptive execution broadcast a
+side only when its measured size allows.
 """
 
 from __future__ import annotations
@@ -15,21 +14,6 @@ from pyspark.sql import functions as F
 
 from recordweave.operators import keyed
 
-#: Row bound under which a lookup table is broadcast to every task.
-LOOKUP_BROADCAST_ROWS = 100_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the join
-    falls back to a shuffle join, so a lookup that grows never breaks the job.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_feeds(a: DataFrame, b: DataFrame, key: str = "PERN") -> DataFrame:
     """Inner join of two feeds on one key column; repeats give every pairing.
 
@@ -91,7 +75,7 @@ def side_by_side(
 
 def _resolvable(lookup: DataFrame, text_col: str, id_col: str) -> DataFrame:
     """Distinct lookup entries with a non-NULL id."""
-    return checked_broadcast(lookup.where(F.col(id_col).isNotNull()).select(text_col, id_col).distinct())
+    return lookup.where(F.col(id_col).isNotNull()).select(text_col, id_col).distinct()
 
 
 def resolve_lookup(

@@ -86,12 +86,17 @@ def _has(mask: Column, bit: Column) -> Column:
     return mask.bitwiseAND(bit) != 0
 
 
-def _null_tag(keys: Sequence[str], copy_col: str) -> Column:
-    """Rows with a NULL key part are tagged with their copy, so they never meet another copy."""
+def _null_tag(keys: Sequence[str], copy_col: str, blank: Column | None = None) -> Column:
+    """Rows with a NULL key part are tagged with their copy, so they never meet another copy.
+
+    ``blank`` rows have no key at all. They are the same row in every output, so
+    the copies that hold one are put together and each pair reports it once.
+    """
     nulls = F.lit(False)
     for k in keys:
         nulls = nulls | F.col(k).isNull()
-    return F.when(nulls, F.col(copy_col))
+    own = F.when(nulls, F.col(copy_col))
+    return own if blank is None else F.when(blank, F.lit("")).otherwise(own)
 
 
 def _only_copies(tagged: DataFrame, copy_col: str, copies) -> DataFrame:
@@ -101,10 +106,16 @@ def _only_copies(tagged: DataFrame, copy_col: str, copies) -> DataFrame:
 def _presence(rows: DataFrame, match: Sequence[str], copy_col: str, copies) -> DataFrame:
     """One row per match key: ``__mask`` of the copies holding it."""
     mask = F.bit_or(_bit_of(copy_col, copies)).alias("__mask")
-    return rows.groupBy(*match, _null_tag(match, copy_col).alias("__tag")).agg(mask)
+    return rows.groupBy(*match, _null_tag(match, copy_col, _blank(match)).alias("__tag")).agg(mask)
+
 
+def _blank(keys: Sequence[str]) -> Column:
+    return F.coalesce(*[F.col(k).cast("string") for k in keys]).isNull()
 
-def _with_mask(rows: DataFrame, match: Mapping[str, Column], copy_col: str, copies) -> DataFrame:
+
+def _with_mask(
+    rows: DataFrame, match: Mapping[str, Column], copy_col: str, copies, blank: Column | None = None
+) -> DataFrame:
     """Each row with ``__own`` (its copy's bit) and ``__mask`` of the copies holding its match key.
 
     Used when rows are matched on a derived key but reported with their own
@@ -114,7 +125,7 @@ def _with_mask(rows: DataFrame, match: Mapping[str, Column], copy_col: str, copi
         "*",
         *[e.alias("__m_" + k) for k, e in match.items()],
         _bit_of(copy_col, copies).alias("__own"),
-    ).withColumn("__tag", _null_tag(["__m_" + k for k in match], copy_col))
+    ).withColumn("__tag", _null_tag(["__m_" + k for k in match], copy_col, blank))
     mask = keyed_rows.groupBy(*["__m_" + k for k in match], "__tag").agg(F.bit_or("__own").alias("__mask"))
     on = [keyed_rows["__m_" + k].eqNullSafe(mask["__m_" + k]) for k in match] + [
         keyed_rows["__tag"].eqNullSafe(mask["__tag"])
@@ -137,7 +148,7 @@ def _missing(present: DataFrame, copies, id_col: str, ein_col: str) -> DataFrame
     holder = F.col("__own") if "__own" in present.columns else mask
     p = present.withColumn("p", F.explode(_pairs_literal(copies)))
     pair = F.col("p")
-    left_only = _has(holder, pair["lb"]) & ~_has(mask, pair["rb"])
+    left_only = _has(holder, pair["lb"]) & (~_has(mask, pair["rb"]) | _blank([id_col, ein_col]))
     right_only = _has(holder, pair["rb"]) & ~_has(mask, pair["lb"])
     rows = p.where(left_only | right_only).withColumn("__left", left_only)
     left_id = F.when(F.col("__left"), F.col(id_col))
@@ -220,7 +231,7 @@ def reconcile_collated(
     id_col, ein_col = keys
     distinct = _only_copies(tagged, copy_col, copies).select(copy_col, id_col, ein_col).distinct()
     match = {id_col: F.col(id_col), ein_col: F.lower(F.rtrim(F.col(ein_col)))}
-    return _missing(_with_mask(distinct, match, copy_col, copies), copies, id_col, ein_col)
+    return _missing(_with_mask(distinct, match, copy_col, copies, _blank(keys)), copies, id_col, ein_col)
 
 
 def reconcile_on_id(
@@ -245,7 +256,8 @@ def reconcile_on_id(
     other = ein_col if match == id_col else id_col
     label = EIN_MISMATCH if match == id_col else ID_MISMATCH
     distinct = _only_copies(tagged, copy_col, copies).select(copy_col, id_col, ein_col).distinct()
-    missing = _missing(_with_mask(distinct, {match: F.col(match)}, copy_col, copies), copies, id_col, ein_col)
+    masked = _with_mask(distinct, {match: F.col(match)}, copy_col, copies, _blank(keys))
+    missing = _missing(masked, copies, id_col, ein_col)
     order = None
     for i, name in enumerate(copies):
         order = (F.when if order is None else order.when)(F.col(copy_col) == name, F.lit(i))

@@ -28,9 +28,6 @@ WIDE_FEED_COLUMNS = {
     "SBDGT": "Sbdgt",
 }
 
-#: Upper bound on distinct field names ``pivot_fields`` turns into columns.
-MAX_PIVOT_COLUMNS = 1000
-
 
 def as_int(col, kind: str = "int") -> Column:
     """Envelope text read as an integer after trimming spaces; NULL if it does not parse."""
@@ -38,11 +35,6 @@ def as_int(col, kind: str = "int") -> Column:
     return F.trim(c).try_cast(kind)
 
 
-def arrival_key(landed_at="landed_at", page_id="page_id", pos="pos") -> Column:
-    """Sort key of a record's arrival: page landing time, page id, place in page."""
-    return F.struct(F.col(landed_at).alias("landed_at"), F.col(page_id).alias("page_id"), F.col(pos).alias("pos"))
-
-
 def is_bad_status(status="status", good: str = "S") -> Column:
     """A page is bad unless its status is exactly ``good``; NULL is bad."""
     return ~F.col(status).eqNullSafe(F.lit(good))
@@ -179,7 +171,7 @@ def _first_seen(page_id: str = "page_id", pos: str = "pos", idx: str = "idx") ->
     ).cast(big)
 
 
-def discover_field_names(records: DataFrame, field_col: str = "field", limit: int = MAX_PIVOT_COLUMNS) -> list[str]:
+def discover_field_names(records: DataFrame, field_col: str = "field") -> list[str]:
     """Distinct field names in the data, in order of first appearance.
 
     Runs one hash aggregation (partial per partition, so only distinct names
@@ -190,11 +182,8 @@ def discover_field_names(records: DataFrame, field_col: str = "field", limit: in
         .groupBy("name")
         .agg(F.min(_first_seen()).alias("first"))
         .orderBy("first")
-        .limit(limit + 1)
         .collect()
     )
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} distinct field names; pass names explicitly")
     return [r["name"] for r in names if r["name"] is not None]
 
 
@@ -203,8 +192,6 @@ def discover_names_by_group(
     group_col: str,
     key_name: str | None = None,
     field_col: str = "field",
-    limit: int = MAX_PIVOT_COLUMNS,
-    max_rows: int = 64 * MAX_PIVOT_COLUMNS,
 ) -> dict:
     """For each value of ``group_col``: its field names in first-seen order, and whether it has keyed rows.
 
@@ -222,19 +209,14 @@ def discover_names_by_group(
         .groupBy(group_col, "name")
         .agg(F.min(_first_seen()).alias("first"), F.max("__keyed").alias("keyed"))
         .orderBy(group_col, "first")
-        .limit(max_rows + 1)
         .collect()
     )
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} (group, field name) pairs; pass names explicitly")
     out: dict = {}
     for r in rows:
         names, keyed_rows = out.get(r[group_col], ([], False))
         if r["name"] is not None:
             names.append(r["name"])
         out[r[group_col]] = (names, keyed_rows or bool(r["keyed"]))
-    if any(len(v[0]) > limit for v in out.values()):
-        raise ValueError(f"more than {limit} distinct field names in a group; pass names explicitly")
     return out
 
 
@@ -331,7 +313,8 @@ def run_pages(pages: DataFrame) -> DataFrame:
         F.max("pagenumber_int").alias("last_page"),
         F.count_if(F.col("pagenumber_int").isNull()).alias("unnumbered"),
     )
-    needed = F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("size"))).cast("bigint")
+    # a run without a usable page size cannot tell its pages, and counts as incomplete
+    needed = F.greatest(F.lit(1), F.ceil(F.try_divide("total", "size"))).cast("bigint")
     numbers_ok = (
         (F.col("unnumbered") == 0)
         & (F.col("first_page") == 1)
@@ -339,7 +322,7 @@ def run_pages(pages: DataFrame) -> DataFrame:
         & (F.col("pages_landed") == F.col("pages_needed"))
     )
     return (
-        per_run.withColumn("pages_needed", F.when(F.col("total").isNotNull(), needed))
+        per_run.withColumn("pages_needed", F.when(F.col("total").isNotNull() & (F.col("size") > 0), needed))
         .withColumn("pages_complete", F.coalesce(numbers_ok, F.lit(False)))
         .select("batch_id", "appid", "total", "size", "pages_needed", "pages_landed", "pages_repeated", "pages_complete")
     )
@@ -369,13 +352,36 @@ def run_summary(pages: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def missing_page_ranges(pages: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per incomplete run with a known total, the gaps ``first``..``last`` in its page numbers.
+
+    Gaps are read off the landed page numbers, so a run that announces a huge
+    total costs no more than the pages it landed.
+    """
+    runs = summary.where(F.col("pages_needed").isNotNull() & ~F.col("pages_complete"))
+    runs = runs.select("batch_id", "appid", "pages_needed")
+    landed = pages.select("batch_id", as_int("pagenumber", "bigint").alias("pagenumber"))
+    known = landed.join(runs, "batch_id").where(F.col("pagenumber").between(1, F.col("pages_needed")))
+    ends = F.explode(F.array(F.lit(0).cast("bigint"), F.col("pages_needed") + 1))
+    marks = known.select("batch_id", "appid", "pagenumber").unionByName(
+        runs.select("batch_id", "appid", ends.alias("pagenumber"))
+    )
+    following = F.lead("pagenumber").over(Window.partitionBy("batch_id", "appid").orderBy("pagenumber"))
+    return marks.withColumn("following", following).where("following > pagenumber + 1").select(
+        "batch_id", "appid", (F.col("pagenumber") + 1).alias("first"), (F.col("following") - 1).alias("last")
+    )
+
+
+#: Page numbers are listed in blocks of so many.
+_LISTED_AT_ONCE = 1_000_000
+
+
 def missing_page_numbers(pages: DataFrame, summary: DataFrame) -> DataFrame:
     """Per incomplete run with a known total, the page numbers 1..pages_needed not landed."""
-    expected = summary.where(F.col("pages_needed").isNotNull() & ~F.col("pages_complete")).select(
-        "batch_id", "appid", F.explode(F.sequence(F.lit(1), F.col("pages_needed").cast("int"))).alias("pagenumber")
-    )
-    landed = pages.select("batch_id", as_int("pagenumber").alias("pagenumber"))
-    return expected.join(landed, ["batch_id", "pagenumber"], "left_anti")
+    step = F.lit(_LISTED_AT_ONCE).cast("bigint")
+    blocks = missing_page_ranges(pages, summary).withColumn("block", F.explode(F.sequence("first", "last", step)))
+    numbers = F.sequence("block", F.least(F.col("block") + step - 1, F.col("last")))
+    return blocks.select("batch_id", F.explode(numbers).alias("pagenumber"), "appid")
 
 
 def staged_records(pages: DataFrame, records: DataFrame) -> DataFrame:

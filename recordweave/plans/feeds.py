@@ -117,8 +117,7 @@ def decode_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, the pages before the first bad page, with the run's cut; reports cut runs."""
     pages = _pages(spark, tables_dir)
-    for run in records.bad_page_runs(pages).collect():
-        log.info("run %s of %s has a bad page; cut at page %s", run["batch_id"], run["appid"], run["cut"])
+    log.info("%d runs are cut at a bad page", records.bad_page_runs(pages).count())
     return records.gate_pages(pages).select(
         "page_id", "batch_id", "appid", F.col("pagenumber_int").alias("pagenumber"), "cut"
     )
@@ -139,7 +138,7 @@ def filtered_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     recs = records.feed_records(_pages(spark, tables_dir), _records(spark, tables_dir), None, ("appid",))
     update = field_text("field", "LAST_UPDATE")
-    core_kept = (F.col("appid") == CORE) & update.rlike("^[0-9]{14}$") & (update >= F.lit(CORE_CUTOFF_TEXT))
+    core_kept = (F.col("appid") == CORE) & update.rlike(r"^[0-9]{14}\z") & (update >= F.lit(CORE_CUTOFF_TEXT))
     status_kept = (F.col("appid") == STATUS) & field_text("field", "ESC02").eqNullSafe(F.lit(STATUS_KEPT))
     return recs.where(F.coalesce(core_kept | status_kept, F.lit(False))).select("page_id", "pos", "appid", "field")
 
@@ -202,14 +201,14 @@ def blank_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def map_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The action type label of each act03 record from its E2 code."""
-    return rules.map_codes(action_feed(spark, tables_dir, ACTIONS_LEFT), "E2").select(
+    return rules.map_codes(action_feed(spark, tables_dir, ACTIONS_LEFT, ["E2"]), "E2").select(
         "page_id", "pos", "E2", "hActionType"
     )
 
 
 def check_range_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """act03 records flagged when status S has an action code outside 300..399 as text."""
-    return rules.check_range_rule(action_feed(spark, tables_dir, ACTIONS_LEFT)).select(
+    return rules.check_range_rule(action_feed(spark, tables_dir, ACTIONS_LEFT, ["E2", "ACTION"])).select(
         "page_id", "pos", "E2", "ACTION", "violation"
     )
 
@@ -221,7 +220,7 @@ def correction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SSSN of each act03 error row."""
-    return rules.error_rows(action_feed(spark, tables_dir, ACTIONS_LEFT))
+    return rules.error_rows(action_feed(spark, tables_dir, ACTIONS_LEFT, ["SSSN", "E2", "ACTION"]))
 
 
 def accepted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,15 +292,14 @@ def integration_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integration_rows(_pages(spark, tables_dir), _records(spark, tables_dir))
 
 
-def record_picks(pages: DataFrame, recs: DataFrame, observed: dict | None = None) -> DataFrame:
-    """Every usable record of the two feeds as ``(appid, batch_id, pern, pick)``.
+def gated_picks(pages: DataFrame, recs: DataFrame) -> DataFrame:
+    """Every gated record of the two feeds as ``(appid, batch_id, pern, usable, pick)``.
 
     Within each run only pages before the first bad page count. core01 keeps
     records whose LAST_UPDATE parses to at least the cutoff, stat02 those with
-    ESC02 exactly 'S'; records without PERN are dropped. ``pick`` is
+    ESC02 exactly 'S'; these are usable if they have a PERN. ``pick`` is
     ``(landed_at, page_id, pos, value, last_update)``: its order is arrival
-    order, and ``value`` is FIELD1 or FIELD2. ``observed`` maps a feed to an
-    ``Observation`` that counts its gated records (as ``records``).
+    order, and ``value`` is FIELD1 or FIELD2.
     """
     gated = records.gate_pages(pages)
     picks = []
@@ -310,21 +308,23 @@ def record_picks(pages: DataFrame, recs: DataFrame, observed: dict | None = None
         (STATUS, _status, "field2", F.col("esc02").eqNullSafe(F.lit(STATUS_KEPT))),
     ):
         rows = records.feed_records(gated, recs, appid)
-        if observed and appid in observed:
-            rows = rows.observe(observed[appid], F.count(F.lit(1)).alias("records"))
         picks.append(
-            typed(rows)
-            .where(F.col("pern").isNotNull() & usable)
-            .select(
+            typed(rows).select(
                 F.lit(appid).alias("appid"),
                 "batch_id",
                 "pern",
+                F.coalesce(F.col("pern").isNotNull() & usable, F.lit(False)).alias("usable"),
                 F.struct(*ORDER, F.col(value).alias("value"), "last_update").alias("pick"),
             )
         )
     return picks[0].unionByName(picks[1])
 
 
+def record_picks(pages: DataFrame, recs: DataFrame) -> DataFrame:
+    """The usable records of `gated_picks` as ``(appid, batch_id, pern, pick)``."""
+    return gated_picks(pages, recs).where("usable").drop("usable")
+
+
 def latest_picks(picks: DataFrame, by=("appid", "pern")) -> DataFrame:
     """The latest pick per group; maxima of maxima, so picks can be reduced in stages."""
     return picks.groupBy(*by).agg(F.max("pick").alias("pick"))
@@ -344,7 +344,7 @@ def rows_from_picks(picks: DataFrame) -> DataFrame:
     )
 
 
-def integration_rows(pages: DataFrame, recs: DataFrame, observed: dict | None = None) -> DataFrame:
+def integration_rows(pages: DataFrame, recs: DataFrame) -> DataFrame:
     """The joined feed rows an integration run applies: one per PERN.
 
     Each feed keeps its last usable record per PERN in arrival order (see
@@ -352,33 +352,32 @@ def integration_rows(pages: DataFrame, recs: DataFrame, observed: dict | None =
     later of the two (a NULL stat02 time wins). Both feeds' picks go through
     one partial aggregation.
     """
-    return rows_from_picks(record_picks(pages, recs, observed))
+    return rows_from_picks(record_picks(pages, recs))
 
 
 def integrate_feeds(spark: SparkSession, tables_dir: str, people_root: str | None = None) -> DataFrame:
     """Join the core and status feeds and upsert them into the people table.
 
-    Logs runs cut short by a bad page and writes the next people snapshot as
-    a new version. The same write counts each feed's gated records; when a
-    feed yields none the version is never committed and the run stops, so
-    the old snapshot stays current. Returns the stored snapshot.
+    Runs cut short by a bad page are written to ``cut_runs``. Each feed's last
+    usable record per person is staged with its record count. A feed without any
+    record stops the run before people change, so the old snapshot stays current; a
+    feed whose records are all filtered out changes nobody. Returns the stored
+    snapshot.
     """
     pages, recs = _pages(spark, tables_dir), _records(spark, tables_dir)
-    for run in records.bad_page_runs(pages.where(F.col("appid").isin(CORE, STATUS))).collect():
-        log.warning("run %s of %s cut short at page %s", run["batch_id"], run["appid"], run["cut"])
-    observed = {appid: Observation(f"{appid}-{uuid.uuid4().hex}") for appid in (CORE, STATUS)}
-    nxt = merge.upsert(
-        read_table(spark, tables_dir, "people"),
-        integration_rows(pages, recs, observed),
-        "pern",
-    )
     root = people_root or fresh_dir(spark, "people")
-    version = snapshots.new_version(root)
-    nxt.write.parquet(version)
-    for appid, obs in observed.items():
-        if not obs.get["records"]:
+    snapshots.publish(records.bad_page_runs(pages.where(F.col("appid").isin(CORE, STATUS))), f"{root}/cut_runs")
+    last = gated_picks(pages, recs).groupBy("appid", "pern").agg(
+        F.max(F.when(F.col("usable"), F.col("pick"))).alias("pick"), F.count(F.lit(1)).alias("records")
+    )
+    snapshots.publish(last, f"{root}/picks")
+    staged = snapshots.read_current(spark, f"{root}/picks")
+    landed = {row["appid"] for row in staged.select("appid").distinct().collect()}
+    for appid in (CORE, STATUS):
+        if appid not in landed:
             raise RuntimeError(f"feed {appid} yielded no records; people table left unchanged")
-    snapshots.commit(spark, root, version)
+    changes = rows_from_picks(staged.where(F.col("pick").isNotNull()))
+    snapshots.publish(merge.upsert(read_table(spark, tables_dir, "people"), changes, "pern"), root)
     return snapshots.read_current(spark, root)
 
 
@@ -495,27 +494,24 @@ def land_feeds(spark: SparkSession, tables_dir: str, out_root: str | None = None
     The feeds are written in one job, partitioned by feed: each feed's staged
     table is its own ``appid=<feed>`` folder of the committed version.
 
-    Reports incomplete runs with how many page numbers they miss (from the
-    page table alone; ``missing_pages`` lists them). The staging write counts records per feed; when a feed
+    Incomplete runs are written to ``incomplete_runs`` with every range of page
+    numbers they miss. The staging write counts records per feed; when a feed
     staged none, the staged version is never committed and the run fails, so
     later steps never see it. Returns all staged records.
     """
     pages, recs = _pages(spark, tables_dir), _records(spark, tables_dir)
     summary = records.run_pages(pages)
-    for row in records.missing_page_numbers(pages, summary).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("missing"), F.min("pagenumber").alias("first"), F.max("pagenumber").alias("last")
-    ).collect():
-        log.warning(
-            "run %s misses %d pages between %s and %s (missing_pages lists them)",
-            row["batch_id"], row["missing"], row["first"], row["last"],
-        )
-    for run in summary.where(~F.col("pages_complete")).collect():
-        log.warning("run %s of %s is incomplete", run["batch_id"], run["appid"])
+    root = out_root or fresh_dir(spark, "staged")
+    incomplete = summary.where(~F.col("pages_complete")).join(
+        records.missing_page_ranges(pages, summary), ["batch_id", "appid"], "left"
+    )
+    snapshots.publish(incomplete, f"{root}/incomplete_runs")
+    found = snapshots.read_current(spark, f"{root}/incomplete_runs").select("batch_id").distinct().count()
+    log.warning("%d runs are incomplete; %s/incomplete_runs lists them with their missing pages", found, root)
     counts = Observation(f"land-{uuid.uuid4().hex}")
     staged = records.staged_records(pages, recs).observe(
         counts, *[F.count_if(F.col("appid") == appid).alias(appid) for appid in FEEDS]
     )
-    root = out_root or fresh_dir(spark, "staged")
     stage_root = f"{root}/all"
     version = snapshots.new_version(stage_root)
     staged.write.partitionBy("appid").parquet(version)
@@ -621,7 +617,7 @@ def validated_snapshot(spark: SparkSession, tables_dir: str, out_root: str | Non
     if counts["corrections"]:
         write_csv(staged.where("__correction").select(*columns).withColumn("CorrectionFlag", F.lit("True")), f"{root}/corrections")
     if counts["errors"]:
-        write_csv(staged.where("__error").select("SSSN"), f"{root}/errors")
+        snapshots.publish(staged.where("__error").select("SSSN"), f"{root}/errors")
         accepted = staged.where(~F.col("__violation"))
         write_csv(accepted.select(*columns), f"{root}/accepted")
     else:

@@ -85,7 +85,7 @@ def export_report(spark: SparkSession, tables_dir: str, out_root: str | None = N
     """
     root = out_root or fresh_dir(spark, "export_report")
     version = snapshots.export_report(reconcile_all(spark, tables_dir), root, partition_by=["analysis_type"])
-    back = read_csv_strings(spark, version)
+    back = read_csv_strings(spark, version, columns=[*reconcile.OUTPUT_COLUMNS[1:], reconcile.OUTPUT_COLUMNS[0]])
     return _typed(back).select(*reconcile.OUTPUT_COLUMNS)
 
 
@@ -109,6 +109,7 @@ def _pairs_sql(pairs) -> str:
 
 def _missing_sql(pairs, distinct: bool, match: str) -> str:
     rows = "SELECT DISTINCT copy, id, ein FROM identity_copies" if distinct else "SELECT copy, id, ein FROM identity_copies"
+    once = "DISTINCT " if distinct else ""  # a row without any key looks the same from both sides
     return f"""
 WITH d AS ({rows}), {_pairs_sql(pairs)},
 sides AS (
@@ -121,7 +122,7 @@ sides AS (
   FROM pairs p JOIN d a ON a.copy = p.r
   WHERE NOT EXISTS (SELECT 1 FROM d b WHERE b.copy = p.l AND {match})
 )
-SELECT analysis_type, left_id, left_ein, right_id, right_ein,
+SELECT {once}analysis_type, left_id, left_ein, right_id, right_ein,
        'Missing in ' || CASE WHEN left_id IS NULL THEN l ELSE r END AS error_type
 FROM sides"""
 

@@ -98,8 +98,8 @@ def sync_status(
     """Resolve statuses, update requests, log the run and verify the load.
 
     Writes the updated requests as a new version, appends the run's audit
-    rows to the log, reports source and target row counts, shows the log
-    newest first, and returns the load check against the stored table.
+    rows to the log, reports source and target row counts, publishes the
+    whole log newest first, and returns the load check against the stored table.
     """
     updates, requests, codes = _tables(spark, tables_dir)
     run_ts = run_ts or datetime.now()
@@ -109,8 +109,8 @@ def sync_status(
     merge.audit_log(updates, requests, codes, run_id, run_ts).write.mode("append").parquet(f"{root}/log")
     for row in aggregates.row_counts({"request_updates": updates, "requests": stored}).collect():
         log.info("%s: %d rows, %d columns", row["table_name"], row["row_count"], row["column_count"])
-    for row in aggregates.review_log(spark.read.parquet(f"{root}/log")).limit(20).collect():
-        log.info("log: %s", row.asDict())
+    shown = snapshots.publish(aggregates.review_log(spark.read.parquet(f"{root}/log")), f"{root}/log_newest_first")
+    log.info("the log, newest first: %s", shown)
     return reconcile.validate_load(updates, joins.decode_lookup(stored, codes)).select(
         F.col("src_request_id"), F.col("src_request_status"), F.col("tgt_request_id"), F.col("tgt_request_status"),
         F.col("src_column1"), F.col("src_column2"), F.col("tgt_column1"), F.col("tgt_column2"),

@@ -6,15 +6,18 @@ status, row: [{field: [{name, value}, ...]}, ...]}``. The total arrives as
 text. A value is a JSON string or a JSON integer.
 
 Planning fetches page 1 on the driver, only for its total, and hands
-executors page ranges: ``max(1, ceil(total / pagesize))`` pages split into at
-most ``maxPartitions`` ranges, which also caps the load on the endpoint.
+executors ranges of ``pagesPerTask`` pages (default 20) out of
+``max(1, ceil(total / pagesize))``. How many run at once, and so the load on the
+endpoint, follows from the cores given to the job. A request that fails with a
+connection error, 429 or a server error is repeated up to ``retries`` times
+(default 5), waiting twice as long each time.
 Each output row is one page with its envelope and records, in the landing
 layout of ``recordweave.streaming.landing``, so the result can be written
 to the landing folder as it is.
 
-Options: ``url``, ``appid``, ``pageSize`` (default 5000), ``batchId``,
+Options: ``url``, ``appid``, ``pageSize`` (default 5000), ``batchId`` (required: names the run),
 ``filterField``/``filterOperand``/``filterValue`` (one source-side
-predicate), ``maxPartitions`` (default 16), and ``authEnv``: the name of an
+predicate), and ``authEnv``: the name of an
 environment variable on the executors holding ``user:password`` for Basic
 auth, so credentials never appear in plans. A ``file://`` url reads recorded
 answers instead of posting: ``<folder>/<appid>-<pagenumber>.json``, or the
@@ -27,9 +30,12 @@ from __future__ import annotations
 import base64
 import json
 import math
+import hashlib
 import os
+import time
+import urllib.error
 import urllib.request
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -77,8 +83,17 @@ def fetch_page(options: dict, page: int) -> dict:
     if secret:
         req.add_header("Authorization", "Basic " + base64.b64encode(secret.encode("utf-8")).decode("ascii"))
     timeout = float(options.get("timeoutseconds", 60))
-    with urllib.request.urlopen(req, timeout=timeout) as resp:
-        return json.loads(resp.read().decode("utf-8"))
+    for attempt in range(int(options.get("retries", 5)) + 1):
+        if attempt:
+            time.sleep(min(60, 2 ** (attempt - 1)))
+        try:
+            with urllib.request.urlopen(req, timeout=timeout) as resp:
+                return json.loads(resp.read().decode("utf-8"))
+        except OSError as err:
+            if isinstance(err, urllib.error.HTTPError) and err.code != 429 and err.code < 500:
+                raise
+            failure = err
+    raise failure
 
 
 def _recorded_page(folder: str, appid: str, page: int) -> dict:
@@ -103,26 +118,37 @@ def _field(entry: dict):
     return (entry.get("name"), None, value)
 
 
+def page_id(appid: str, run: int, page: int) -> int:
+    """The same id whenever this page of this run is fetched; other pages differ.
+
+    63 bits of a hash of feed, run and page, so that no part is bounded.
+    """
+    name = f"{run}/{page}/{appid}".encode()
+    return int.from_bytes(hashlib.blake2b(name, digest_size=8).digest(), "big") >> 1
+
+
 def page_row(options: dict, page: int, body: dict):
     records = [
         (pos, [_field(f) for f in (row.get("field") or [])]) for pos, row in enumerate(body.get("row") or [])
     ]
-    batch = int(options.get("batchid", 0))
+    batch = int(options["batchid"])
     return (
-        batch * 1_000_000 + page,
+        page_id(options["appid"], batch, page),
         batch,
         _text(body.get("appid", options["appid"])),
         _text(body.get("pagenumber", page)),
         _text(body.get("pagesize", options.get("pagesize"))),
         _text(body.get("totalrecordcount")),
         _text(body.get("status")),
-        datetime.now(),
+        datetime.now(timezone.utc).replace(tzinfo=None),
         records,
     )
 
 
 class PagedFeedReader(DataSourceReader):
     def __init__(self, options: dict):
+        if "batchid" not in options:
+            raise ValueError("the option batchId must name the run")
         self.options = options
 
     def partitions(self):
@@ -132,8 +158,7 @@ class PagedFeedReader(DataSourceReader):
             raise ValueError(f"feed {self.options['appid']} announced no usable total: {total_text!r}")
         size = int(self.options.get("pagesize", 5000))
         pages = max(1, math.ceil(int(total_text) / size))
-        parts = max(1, min(pages, int(self.options.get("maxpartitions", 16))))
-        step = math.ceil(pages / parts)
+        step = int(self.options.get("pagespertask", 20))
         return [PageRange(lo, min(pages, lo + step - 1)) for lo in range(1, pages + 1, step)]
 
     def read(self, partition: PageRange):

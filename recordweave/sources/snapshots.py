@@ -54,6 +54,8 @@ def current_path(spark: SparkSession, root: str) -> str:
     try:
         commits = spark.read.parquet(f"{_root(root)}/{COMMITS}")
     except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"no committed version under {root}") from err
     latest = (
         commits
@@ -83,25 +85,25 @@ def read_current(spark: SparkSession, root: str, fmt: str = "parquet", **options
     return spark.read.format(fmt).options(**options).load(current_path(spark, root))
 
 
-def materialize(df: DataFrame, root: str, unique_keys: Sequence[str], max_reported: int = 20) -> str:
+def materialize(df: DataFrame, root: str, unique_keys: Sequence[str]) -> str:
     """Store ``df``'s distinct rows for reuse, refusing them when the unique key repeats.
 
     The rows are staged as a version first and checked there, so the query
-    runs once. A repeated key (NULL parts comparing equal) fails the job,
-    naming up to ``max_reported`` keys, and the staged version is never
-    committed. Refresh is explicit: the stored table changes only when this
+    runs once. Repeated keys (NULL parts comparing equal) fail the job and the
+    staged version is never committed. All of them are stored with their row
+    counts; the error gives their number, the table's path and the first few. Refresh is explicit: the stored table changes only when this
     runs again.
     """
     spark = df.sparkSession
     version = new_version(root)
     df.distinct().write.parquet(version)
     staged = spark.read.parquet(version)
-    repeated = (
-        staged.groupBy(*unique_keys).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").limit(max_reported).collect()
-    )
-    if repeated:
-        keys = "; ".join(", ".join(f"{k}={r[k]!r}" for k in unique_keys) for r in repeated)
-        raise ValueError(f"unique key ({', '.join(unique_keys)}) repeats: {keys}")
+    found = f"{version}-repeated-keys"
+    staged.groupBy(*unique_keys).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").write.parquet(found)
+    repeated = spark.read.parquet(found)
+    if count := repeated.count():
+        keys = "; ".join(", ".join(f"{k}={r[k]!r}" for k in unique_keys) for r in repeated.take(5))
+        raise ValueError(f"unique key ({', '.join(unique_keys)}) repeats for {count} keys, listed in {found}: {keys}")
     commit(spark, root, version)
     return version
 

@@ -41,7 +41,9 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int, partition_by=()) -> str
 def _epoch_paths(spark: SparkSession, root: str, after: int | None, before: int | None) -> list[str]:
     try:
         commits = spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}")
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     if before is not None:
         commits = commits.where(F.col("epoch") < before)
@@ -55,7 +57,9 @@ def latest_compaction(spark: SparkSession, root: str, before: int | None = None)
     """``(upto, path)`` of the newest compaction covering only epochs before ``before``, or None."""
     try:
         done = spark.read.parquet(f"{root.rstrip('/')}/{COMPACTIONS}")
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         done = done.where(F.col("upto") < before)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from recordweave.functions.timestamps import parse_compact_ts, parse_ts
 from recordweave.operators import aggregates, joins, merge, reconcile, records, rules
 
 # --- business rules ---------------------------------------------------------------
@@ -427,3 +428,55 @@ def test_incremental_extract_advances_its_cutoff(spark, small_tables, tmp_path):
     run2 = feeds.incremental_extract(spark, small_tables, state_root=state, out_root=str(tmp_path / "out2"))
     times = {r.last_update for r in run2.select("last_update").distinct().collect()}
     assert times == {latest}
+
+
+# --- edge cases of envelopes, times and keys ------------------------------------
+
+
+def test_times_with_a_trailing_newline_do_not_parse(spark):
+    rows = spark.createDataFrame([("20240102030405",), ("20240102030405\n",)], "t string")
+    compact = rows.select(parse_compact_ts("t").alias("t")).collect()
+    listed = rows.select(parse_ts("t", ["yyyyMMddHHmmss"], on_error="null").alias("t")).collect()
+    assert [r.t is None for r in compact] == [r.t is None for r in listed] == [False, True]
+
+
+def test_one_bad_run_does_not_stop_the_others(spark):
+    # made-up envelopes: a page size of 0, and a total of more than 2**31 pages
+    rows = [
+        (1, 10, "core01", "1", "0", "5", "S"),
+        (2, 11, "core01", "1", "1", "3000000000", "S"),
+        (3, 11, "core01", "4", "1", "3000000000", "S"),
+        (4, 12, "core01", "1", "500", "3", "S"),
+    ]
+    pages = spark.createDataFrame(
+        rows, "page_id bigint, batch_id bigint, appid string, pagenumber string, pagesize string, totalrecordcount string, status string"
+    )
+    summary = records.run_pages(pages)
+    assert {r.batch_id: (r.pages_needed, r.pages_complete) for r in summary.collect()} == {
+        10: (None, False), 11: (3_000_000_000, False), 12: (1, True),
+    }
+    gaps = {(r.batch_id, r.first, r.last) for r in records.missing_page_ranges(pages, summary).collect()}
+    assert gaps == {(11, 2, 3), (11, 5, 3_000_000_000)}
+
+
+def test_more_than_a_thousand_field_names_become_columns(spark):
+    row = spark.range(1).selectExpr(
+        "id AS page_id", "0 AS pos",
+        "transform(sequence(1, 1100), i -> named_struct('name', 'F' || i, 'value', string(i), 'number', bigint(null))) AS field",
+    )
+    assert len(records.pivot_fields(row).columns) == 1102
+
+
+def test_a_row_without_any_key_is_reported_once_per_pair(spark):
+    rows = spark.createDataFrame(
+        [("a", None, None), ("b", None, None), ("a", None, "x"), ("b", None, "x"), ("c", 1, "y")],
+        "copy string, id bigint, ein string",
+    )
+    for job in (reconcile.reconcile_all, reconcile.reconcile_collated, reconcile.reconcile_on_id):
+        found = sorted(map(tuple, job(rows, ["a", "b"]).collect()), key=str)
+        assert found == [
+            ("a vs b", None, "x", None, None, "Missing in a"),
+            ("a vs b", None, None, None, "x", "Missing in a"),
+            ("a vs b", None, None, None, None, "Missing in a"),
+        ], job.__name__
+    assert reconcile.reconcile_rows(rows, ["a", "b"]).count() == 4

@@ -77,22 +77,3 @@ def test_scan_prunes_columns(spark, small_tables):
 def test_copy_filter_reaches_the_scan(spark, small_tables):
     plan = plan_text(identities.reconcile_pair(spark, small_tables))
     assert "PushedFilters: [IsNotNull(copy), EqualTo(copy,current1)]" in plan or "EqualTo(copy,current1)" in plan
-
-
-def test_lookup_broadcast_only_within_its_bound(spark):
-    from recordweave.operators.joins import checked_broadcast
-    from recordweave.session import apply_recommended_conf
-
-    apply_recommended_conf(spark)
-    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        facts = spark.range(100).withColumnRenamed("id", "k")
-        lookup = spark.range(10).withColumnRenamed("id", "k")
-        small = plan_text(facts.join(checked_broadcast(lookup, max_rows=10), "k"))
-        large = plan_text(facts.join(checked_broadcast(lookup, max_rows=5), "k"))
-        assert "BroadcastHashJoin" in small
-        assert "BroadcastHashJoin" not in large
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -202,7 +202,7 @@ def test_paged_feed_source_reads_every_page(spark, work_dir):
         }
         with open(f"{work_dir}/core01-{page}.json", "w", encoding="utf-8") as fh:
             json.dump(body, fh)
-    pages = read_paged_feed(spark, f"file://{work_dir}", "core01", pageSize=2, maxPartitions=2, batchId=7)
+    pages = read_paged_feed(spark, f"file://{work_dir}", "core01", pageSize=2, pagesPerTask=2, batchId=7)
     got = pages.collect()
     assert sorted(r.pagenumber for r in got) == ["1", "2", "3"]
     assert sum(len(r.records) for r in got) == 5
@@ -247,3 +247,65 @@ def test_stream_status_sync_fails_on_tied_conflict(spark, work_dir):
     tied.coalesce(1).write.parquet(f"{work_dir}/updates/slice-0")
     with pytest.raises(Exception, match="conflicting latest updates"):
         stream_status.stream_status_sync(spark, f"{work_dir}/updates/*", requests, codes, f"{work_dir}/job")
+
+
+def test_one_column_csv_refuses_null_instead_of_losing_it(spark, work_dir):
+    kept = spark.createDataFrame([("a",), ("",)], "v string")
+    assert read_csv_strings(spark, write_csv(kept, f"{work_dir}/kept")).count() == 2
+    with pytest.raises(Exception, match="cannot hold NULL"):
+        write_csv(spark.createDataFrame([("a",), (None,)], "v string"), f"{work_dir}/lost")
+
+
+def test_error_rows_of_a_snapshot_keep_their_nulls(spark, data_root, work_dir):
+    from recordweave.plans import feeds
+
+    tables = os.path.join(data_root, "sf0.01")
+    feeds.validated_snapshot(spark, tables, work_dir)
+    snapshot = snapshots.read_current(spark, f"{work_dir}/snapshot")
+    errors = snapshots.read_current(spark, f"{work_dir}/errors")
+    assert errors.count() == snapshot.where("__error").count()
+    assert errors.where("SSSN is null").count() == snapshot.where("__error and SSSN is null").count() > 0
+
+
+def test_report_of_copies_that_agree_is_empty(spark, work_dir):
+    from recordweave.plans import identities
+
+    rows = [(copy, 1, "same") for copy in identities.COPIES]
+    spark.createDataFrame(rows, "copy string, id bigint, ein string").write.parquet(f"{work_dir}/identity_copies.parquet")
+    report = identities.export_report(spark, work_dir, f"{work_dir}/report")
+    assert report.count() == 0 and report.columns == identities.reconcile_all(spark, work_dir).columns
+
+
+def _integrated(spark, folder, core, status):
+    """People after a run over made-up feeds: lists of (PERNR, value, LAST_UPDATE) records."""
+    from recordweave.plans import feeds
+
+    landed = [_page(1, 1, "core01", 1, "S", 0, [_rec(i, *own) for i, own in enumerate(core)])] if core else []
+    landed += [_page(2, 2, "stat02", 1, "S", 1, [_rec(i, *own) for i, own in enumerate(status)])] if status else []
+    flat = landing.flatten_pages(spark.createDataFrame(landed, landing.LANDED_PAGE_SCHEMA))
+    landing.pages_of(flat).write.parquet(f"{folder}/feed_pages.parquet")
+    landing.records_of(flat).write.parquet(f"{folder}/feed_records.parquet")
+    people = spark.createDataFrame(
+        [("001", "old", "old", None)], "pern string, field1 string, field2 string, last_update timestamp_ntz"
+    )
+    people.write.parquet(f"{folder}/people.parquet")
+    return sorted(tuple(row)[:3] for row in feeds.integrate_feeds(spark, folder, f"{folder}/next").collect())
+
+
+def test_quiet_feeds_leave_people_unchanged(spark, work_dir):
+    before = [("001", "old", "old")]
+    new, late = "20240601000000", "20240101000000"
+    assert _integrated(spark, f"{work_dir}/a", [("001", "x", new)], [("002", "y", new, "S")]) == before
+    assert _integrated(spark, f"{work_dir}/b", [("001", "x", late)], [("001", "y", new, "S")]) == before
+    assert _integrated(spark, f"{work_dir}/c", [("001", "x", new)], [("001", "y", new, "A")]) == before
+    assert _integrated(spark, f"{work_dir}/d", [("001", "x", new)], [("001", "y", new, "S")]) == [("001", "x", "y")]
+    for name, core, status in (("e", [], [("001", "y", new, "S")]), ("f", [("001", "x", new)], [])):
+        with pytest.raises(RuntimeError, match="yielded no records"):
+            _integrated(spark, f"{work_dir}/{name}", core, status)
+
+
+def test_pages_of_different_feeds_and_runs_have_their_own_ids():
+    from recordweave.sources.paged_http import page_id
+
+    ids = {page_id(feed, run, page) for feed in ("core01", "stat02") for run in (1, 2) for page in (1, 1_000_001, 2**40)}
+    assert len(ids) == 12 and all(0 <= own < 2**63 for own in ids)
