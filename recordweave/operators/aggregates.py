@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -81,3 +81,30 @@ def duplicate_keys(df: DataFrame, keys, out: str = "rows") -> DataFrame:
 def review_log(log: DataFrame, ts_col: str = "run_ts") -> DataFrame:
     """The log newest first."""
     return log.orderBy(F.col(ts_col).desc())
+
+
+def daily_standing(updates: DataFrame, requests: DataFrame, codes: DataFrame) -> DataFrame:
+    """``day``, ``request_status`` and ``standing``: the requests in each status at each day's end.
+
+    Only updates of known requests to a status with an id count. A request stands in
+    the status of its latest one; among equal times the greatest text wins. Every day
+    with such an update lists every status, 0 included.
+
+    A request's day is one row after the first aggregation, and all later steps work
+    on changes per day and status.
+    """
+    texts = codes.where("request_status_id IS NOT NULL").select("request_status").distinct()
+    counted = updates.join(texts, "request_status", "left_semi").join(requests, "request_id", "left_semi")
+    latest = counted.groupBy("request_id", F.to_date("received_at").alias("day")).agg(
+        F.max(F.struct("received_at", "request_status"))["request_status"].alias("now")
+    )
+    before = F.lag("now").over(Window.partitionBy("request_id").orderBy("day"))
+    moves = F.array(F.struct(F.col("now").alias("s"), F.lit(1).alias("n")), F.struct(F.col("old").alias("s"), F.lit(-1).alias("n")))
+    changes = latest.withColumn("old", before).select("day", F.inline(moves)).where("s IS NOT NULL")
+    per_day = changes.groupBy("day", "s").agg(F.sum("n").alias("n"))
+    per_day = per_day.groupBy("day").agg(F.map_from_entries(F.collect_list(F.struct("s", "n"))).alias("changes"))
+    listed = per_day.withColumn("all", texts.agg(F.collect_set("request_status")).scalar())
+    listed = listed.select("day", "changes", F.explode("all").alias("request_status"))
+    change = F.coalesce(F.try_element_at("changes", F.col("request_status")), F.lit(0))
+    standing = F.sum(change).over(Window.partitionBy("request_status").orderBy("day"))
+    return listed.select("day", "request_status", standing.alias("standing"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from recordweave.operators import keyed
 
+
 def join_feeds(a: DataFrame, b: DataFrame, key: str = "PERN") -> DataFrame:
     """Inner join of two feeds on one key column; repeats give every pairing.
 
@@ -124,25 +125,15 @@ def latest_date_agreement(
     """Rows of ``a`` repeated once per ``b`` row of the same group with the same latest date.
 
     The latest date is the greatest non-NULL date of the group within its own
-    table; NULL groups and NULL latest dates never match. The pairs are not
-    made by a join of the two tables: ``b`` is reduced to one row per group
-    holding its latest date and row count, ``a`` is joined to that, and each
-    row is repeated by the count. A group with m and n rows still gives m x n
-    rows, but no task ever holds the pairs of a group.
+    table; NULL groups and NULL latest dates never match. Groups that disagree are
+    dropped before the rows are paired. A group with m and n rows gives m x n rows;
+    they come from a plain inner join, which adaptive execution splits when a
+    group is hot.
     """
     a_latest = a.groupBy(group).agg(F.max(date_col).alias(out))
-    b_latest = b.groupBy(group).agg(F.max(date_col).alias("__b_latest"), F.count(F.lit(1)).alias("__b_rows"))
-    agreeing = keyed.inner(
-        a_latest.where(F.col(group).isNotNull() & F.col(out).isNotNull()),
-        b_latest.withColumnRenamed(group, "__b_group"),
-        [group, out],
-        ["__b_group", "__b_latest"],
-    ).select(group, out, "__b_rows")
-    return (
-        a.join(agreeing, group, "inner")
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__b_rows").cast("int"))))
-        .select(*a.columns, out)
-    )
+    b_latest = b.groupBy(group).agg(F.max(date_col).alias(out))
+    agreeing = a_latest.join(b_latest, [group, out], "inner")
+    return a.join(agreeing, group, "inner").join(b.select(group), group, "inner").select(*a.columns, out)
 
 
 def _keys(keys) -> list[str]:

@@ -117,6 +117,11 @@ def sync_status(
     )
 
 
+def request_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many requests stood in each status at the end of each day with updates."""
+    return aggregates.daily_standing(*_tables(spark, tables_dir))
+
+
 LOG_COLUMNS = list(merge.LOG_COLUMNS)
 
 
@@ -223,3 +228,16 @@ APPENDED_LOG_SQL = """
 SELECT CAST(1 AS BIGINT) AS run_id, request_id, request_status, 'APPEND' AS operation, column1, column2,
        TIMESTAMP '2024-07-01 00:00:00' AS run_ts
 FROM request_updates"""
+
+#: Requests in each status at the end of each day.
+REQUEST_BACKLOG_SQL = """
+WITH texts AS (SELECT DISTINCT request_status FROM request_status_codes WHERE request_status_id IS NOT NULL),
+counted AS (
+  SELECT request_id, request_status, received_at FROM request_updates
+  WHERE request_id IN (SELECT request_id FROM requests) AND request_status IN (SELECT request_status FROM texts)),
+days AS (SELECT DISTINCT CAST(received_at AS DATE) AS day FROM counted),
+latest AS (
+  SELECT day, request_id, last(request_status ORDER BY received_at, request_status) AS request_status
+  FROM days JOIN counted ON CAST(received_at AS DATE) <= day GROUP BY day, request_id)
+SELECT day, t.request_status, count(l.request_id) AS standing
+FROM days CROSS JOIN texts t LEFT JOIN latest l USING (day, request_status) GROUP BY day, t.request_status"""
