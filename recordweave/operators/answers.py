@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAGE = ["run_id", "pagenumber"]
-_BODY = "STRUCT<status: STRING, row: ARRAY<STRUCT<field: ARRAY<STRUCT<name: STRING, value: VARIANT>>>>>"
+_BODY = "STRUCT<status: STRING, pagesize: STRING, totalrecordcount: STRING, row: ARRAY<STRUCT<field: ARRAY<STRUCT<name: STRING, value: VARIANT>>>>>"
 _END = "end of body"
 
 
@@ -31,7 +31,8 @@ def read_answers(answers: DataFrame, good: str = "S") -> DataFrame:
 
     A usable answer has HTTP status 200 and a body that is one complete JSON object
     whose status is ``good``; its reason is NULL. A record without fields is an
-    empty list. The body stays only where the answer is unusable.
+    empty list. The envelope's ``pagesize`` and ``totalrecordcount`` are added as text.
+    The body stays only where the answer is unusable.
     """
     # an object after the body shows that the body ends where it should
     closed = F.concat(F.lit("["), F.col("body"), F.lit(f',{{"status":"{_END}"}}]'))
@@ -49,13 +50,14 @@ def read_answers(answers: DataFrame, good: str = "S") -> DataFrame:
     return (
         parsed.withColumn("reason", reason)
         .withColumn("records", F.when(F.col("reason").isNull(), fields))
+        .withColumns({name: first[name] for name in ("pagesize", "totalrecordcount")})
         .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
         .drop("_parts")
     )
 
 
-def landed_records(read: DataFrame) -> DataFrame:
-    """One row per record in the first usable answer of each page, from the rows of `read_answers`.
+def first_usable(read: DataFrame) -> DataFrame:
+    """The first usable answer of each page, from the rows of `read_answers`.
 
     The few later answers are found from the narrow columns and taken out, so the
     records themselves need not be shuffled.
@@ -63,9 +65,28 @@ def landed_records(read: DataFrame) -> DataFrame:
     usable = read.where("reason IS NULL")
     arrival = Window.partitionBy(*PAGE).orderBy("received_at", "answer_id")
     later = usable.select(*PAGE, "received_at", "answer_id").withColumn("_nth", F.row_number().over(arrival))
-    counted = usable.join(later.where("_nth > 1").select("answer_id"), "answer_id", "left_anti")
-    return counted.select(*PAGE, "appid", F.posexplode("records").alias("pos", "field")).select(
-        *PAGE, "pos", "appid", "field"
+    return usable.join(later.where("_nth > 1").select("answer_id"), "answer_id", "left_anti")
+
+
+def landed_records(read: DataFrame) -> DataFrame:
+    """One row per record in the first usable answer of each page."""
+    pages = first_usable(read).select(*PAGE, "appid", F.posexplode("records").alias("pos", "field"))
+    return pages.select(*PAGE, "pos", "appid", "field")
+
+
+def landed_pages(read: DataFrame, good: str = "S") -> DataFrame:
+    """The first usable answer of each page in the layout of the landing folder, records nested."""
+    placed = F.transform("records", lambda fields, pos: F.struct(pos.alias("pos"), fields.alias("field")))
+    return first_usable(read).select(
+        F.col("answer_id").alias("page_id"),
+        F.col("run_id").alias("batch_id"),
+        "appid",
+        F.col("pagenumber").cast("string").alias("pagenumber"),
+        "pagesize",
+        "totalrecordcount",
+        F.lit(good).alias("status"),
+        F.col("received_at").alias("landed_at"),
+        F.coalesce(placed, F.array()).alias("records"),
     )
 
 

@@ -31,3 +31,16 @@ def land_answers(spark: SparkSession, tables_dir: str, out_root: str | None = No
         log.warning("%d pages never got a usable answer; %s/unanswered_pages lists them", missing, root)
     snapshots.publish(answers.landed_records(decoded), f"{root}/records")
     return snapshots.read_current(spark, f"{root}/records")
+
+
+def fetch_feed_pages(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Every fetched page of every run and feed with its envelope, written to a landing folder.
+
+    Reads recorded answers; `recordweave.sources.paged_http` asks a live endpoint. The
+    streaming jobs take the landing folder as their input.
+    """
+    folder = landing_dir or fresh_dir(spark, "fetched_pages")
+    read = answers.read_answers(read_table(spark, tables_dir, "feed_answers"))
+    snapshots.publish(read, f"{folder}-decoded")
+    answers.landed_pages(snapshots.read_current(spark, f"{folder}-decoded")).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)

@@ -186,9 +186,11 @@ def parse_compact_ts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("parsed", parse_compact_ts("raw"))
         .withColumn("valid", F.col("parsed").isNotNull() | F.col("raw").isNull() | (F.col("raw") == ""))
     )
-    invalid = parsed.where(~F.col("valid")).count()
-    log.info("%d LAST_UPDATE values are not exact yyyyMMddHHmmss times", invalid)
-    return parsed
+    counts = Observation(f"times-{uuid.uuid4().hex}")
+    root = fresh_dir(spark, "update_times")
+    snapshots.publish(parsed.observe(counts, F.count_if(~F.col("valid")).alias("invalid")), root)
+    log.info("%d LAST_UPDATE values are not exact yyyyMMddHHmmss times", counts.get["invalid"])
+    return snapshots.read_current(spark, root)
 
 
 # --- rules on the action feeds ------------------------------------------------------------

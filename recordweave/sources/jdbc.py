@@ -9,6 +9,7 @@ none of it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,10 +70,11 @@ def jdbc_upsert(
     """Insert new keys and update matched rows of ``table`` from ``df``, all together.
 
     ``df`` must hold one row per key. The staging write is parallel; the
-    ``MERGE`` runs in the database as one statement in one transaction.
+    ``MERGE`` runs in the database as one statement in one transaction. Unless
+    ``staging_table`` names a table to reuse, each run stages into its own and drops it.
     """
     props = dict(properties or {})
-    staging = staging_table or f"{table}_staging"
+    staging = staging_table or f"{table}_staging_{uuid.uuid4().hex[:12]}"
     (
         df.write.format("jdbc")
         .option("url", url)
@@ -98,6 +100,9 @@ def jdbc_upsert(
             conn.rollback()
             raise
         finally:
+            if staging_table is None:
+                stmt.executeUpdate(f"DROP TABLE {staging}")
+                conn.commit()
             stmt.close()
     finally:
         conn.close()

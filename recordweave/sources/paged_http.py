@@ -19,10 +19,7 @@ Options: ``url``, ``appid``, ``pageSize`` (default 5000), ``batchId`` (required:
 ``filterField``/``filterOperand``/``filterValue`` (one source-side
 predicate), and ``authEnv``: the name of an
 environment variable on the executors holding ``user:password`` for Basic
-auth, so credentials never appear in plans. A ``file://`` url reads recorded
-answers instead of posting: ``<folder>/<appid>-<pagenumber>.json``, or the
-first file under ``<folder>/appid=<appid>/pagenumber=<pagenumber>/`` as a
-partitioned text write leaves it.
+auth, so credentials never appear in plans.
 """
 
 from __future__ import annotations
@@ -75,8 +72,6 @@ def request_body(options: dict, page: int) -> dict:
 def fetch_page(options: dict, page: int) -> dict:
     """One page's parsed JSON."""
     url = options["url"]
-    if url.startswith("file://"):
-        return _recorded_page(url[len("file://"):], options["appid"], page)
     data = json.dumps(request_body(options, page)).encode("utf-8")
     req = urllib.request.Request(url, data=data, headers={"Content-Type": "application/json"}, method="POST")
     secret = os.environ.get(options.get("authenv", ""), "")
@@ -96,17 +91,6 @@ def fetch_page(options: dict, page: int) -> dict:
     raise failure
 
 
-def _recorded_page(folder: str, appid: str, page: int) -> dict:
-    single = f"{folder}/{appid}-{page}.json"
-    if os.path.exists(single):
-        with open(single, encoding="utf-8") as fh:
-            return json.load(fh)
-    part_dir = f"{folder}/appid={appid}/pagenumber={page}"
-    parts = sorted(n for n in os.listdir(part_dir) if not n.startswith((".", "_")))
-    with open(f"{part_dir}/{parts[0]}", encoding="utf-8") as fh:
-        return json.loads(fh.readline())
-
-
 def _text(value):
     return None if value is None else str(value)
 

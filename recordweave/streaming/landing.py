@@ -51,7 +51,7 @@ def pages_of(flat: DataFrame) -> DataFrame:
 
 def records_of(flat: DataFrame) -> DataFrame:
     """The record table of flattened landed rows."""
-    return flat.where(F.col("pos").isNotNull()).select("page_id", "pos", "field").distinct()
+    return flat.where(F.col("pos").isNotNull()).select("page_id", "pos", "field")
 
 
 def land_pages(

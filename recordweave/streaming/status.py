@@ -5,8 +5,8 @@ Per micro-batch of ``request_updates`` rows:
 * the batch's resolved updates are reduced to the mergeable per-request state
   of ``operators.merge.latest_update_state`` and combined with the state after
   the previous batch, so each batch costs the size of the state, not of all
-  updates so far; the requests table is re-derived from that state and
-  published, whatever order the updates arrived in;
+  updates so far. Once the available updates are in, the requests table is derived
+  from that state and published, whatever order they arrived in;
 * distinct update rows not logged in an earlier batch are logged as in
   ``operators.merge.audit_log``; the log itself records which rows were seen.
 
@@ -37,8 +37,9 @@ LOG_SCHEMA = (
 )
 
 
-def _previous_state(spark: SparkSession, root: str, epoch_id: int) -> DataFrame:
-    paths = epochs.committed_paths(spark, root, before=epoch_id)
+def _state(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The state after the newest batch, or after the newest one before ``before``."""
+    paths = epochs.committed_paths(spark, root, before=before)
     if not paths:
         return spark.createDataFrame([], STATE_SCHEMA)
     return spark.read.schema(STATE_SCHEMA).parquet(paths[-1])
@@ -58,6 +59,10 @@ def stream_status_sync(
     ``work_root`` holds the checkpoint, the state, the log (``<work_root>/log``,
     read with ``read_log``) and the requests snapshots. Calling again with the
     same ``work_root`` resumes after the last processed batch.
+
+    Conflicting updates with one time stay in the state, where a later update can
+    settle them. The job fails, and publishes nothing, if a request's latest updates
+    still conflict at the end; a later call that brings the settling update succeeds.
     """
     state_root = f"{work_root}/state"
     log_root, requests_root = f"{work_root}/log", f"{work_root}/requests"
@@ -65,9 +70,8 @@ def stream_status_sync(
     def apply(batch: DataFrame, epoch_id: int) -> None:
         resolved = joins.resolve_lookup(batch, codes)
         batch_state = merge.latest_update_state(resolved, "request_id", "request_status_id", "received_at")
-        state = merge.combine_update_states(_previous_state(spark, state_root, epoch_id), batch_state)
-        state = spark.read.schema(STATE_SCHEMA).parquet(epochs.write_epoch(state, state_root, epoch_id))
-        snapshots.publish(merge.apply_update_state(requests, state, "request_id", "request_status_id"), requests_root)
+        state = merge.combine_update_states(_state(spark, state_root, epoch_id), batch_state)
+        epochs.write_epoch(state, state_root, epoch_id)
 
         rows = batch.select(*SEEN_COLUMNS).distinct()
         logged = epochs.read_epochs(spark, log_root, LOG_SCHEMA, before=epoch_id)
@@ -84,6 +88,8 @@ def stream_status_sync(
         .start()
     )
     query.awaitTermination()
+    updated = merge.apply_update_state(requests, _state(spark, state_root), "request_id", "request_status_id")
+    snapshots.publish(updated, requests_root)
     return snapshots.read_current(spark, requests_root)
 
 

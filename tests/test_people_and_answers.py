@@ -83,6 +83,8 @@ def test_landed_answers_equal_python_reading(spark, small_tables):
     landed = answers.land_answers(spark, small_tables)
     found = Counter((r.run_id, r.pagenumber, r.pos, r.appid, tuple(map(tuple, r.field))) for r in landed.collect())
     assert found == expected and found
+    pages = answers.fetch_feed_pages(spark, small_tables).selectExpr("batch_id", "int(pagenumber) p", "appid", "inline(records)")
+    assert Counter((r.batch_id, r.p, r.pos, r.appid, tuple(map(tuple, r.field))) for r in pages.collect()) == expected
 
 
 # --- contacts ------------------------------------------------------------------------------------

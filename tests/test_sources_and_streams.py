@@ -187,28 +187,40 @@ def test_stream_status_sync_matches_batch(spark, work_dir):
 # --- paged endpoint --------------------------------------------------------------------------
 
 
-def test_paged_feed_source_reads_every_page(spark, work_dir):
+def test_paged_feed_source_reads_every_page(monkeypatch):
+    import io
     import json
 
-    from recordweave.sources.paged_http import read_paged_feed
-    from recordweave.sources.jdbc import merge_statement
+    from recordweave.sources import paged_http
 
     # Made-up endpoint answers: 5 records at page size 2 need 3 pages; values are strings or integers.
     records = [[{"name": "PERNR", "value": f"00{i}"}, {"name": "FIELD1", "value": i}] for i in range(5)]
-    for page in range(1, 4):
+    asked = []
+
+    def answer(request, timeout):
+        page = json.loads(request.data)["pagenumber"]
+        asked.append(page)
+        if asked.count(page) == 1:
+            raise ConnectionResetError  # every first request fails
         body = {
             "appid": "core01", "pagenumber": page, "pagesize": 2, "totalrecordcount": " 5", "status": "S",
             "row": [{"field": f} for f in records[(page - 1) * 2: page * 2]],
         }
-        with open(f"{work_dir}/core01-{page}.json", "w", encoding="utf-8") as fh:
-            json.dump(body, fh)
-    pages = read_paged_feed(spark, f"file://{work_dir}", "core01", pageSize=2, pagesPerTask=2, batchId=7)
-    got = pages.collect()
-    assert sorted(r.pagenumber for r in got) == ["1", "2", "3"]
-    assert sum(len(r.records) for r in got) == 5
-    flat = landing.records_of(landing.flatten_pages(pages))
-    values = {tuple(f.number for f in r.field if f.name == "FIELD1")[0] for r in flat.collect()}
-    assert values == {0, 1, 2, 3, 4}
+        return io.BytesIO(json.dumps(body).encode())
+
+    monkeypatch.setattr(paged_http.urllib.request, "urlopen", answer)
+    monkeypatch.setattr(paged_http.time, "sleep", lambda seconds: None)
+    options = {"url": "http://feeds.invalid", "appid": "core01", "pagesize": "2", "pagespertask": "2", "batchid": "7"}
+    reader = paged_http.PagedFeedReader(options)
+    got = [row for part in reader.partitions() for row in reader.read(part)]
+    assert [row[3] for row in got] == ["1", "2", "3"]
+    fields = [field for row in got for _, record in row[-1] for field in record]
+    assert fields == [f for i in range(5) for f in (("PERNR", f"00{i}", None), ("FIELD1", None, i))]
+
+
+def test_merge_statement():
+    from recordweave.sources.jdbc import merge_statement
+
     assert merge_statement("people", "people_staging", ["pern"], ["pern", "field1"]).startswith("MERGE INTO people t")
 
 
@@ -247,6 +259,10 @@ def test_stream_status_sync_fails_on_tied_conflict(spark, work_dir):
     tied.coalesce(1).write.parquet(f"{work_dir}/updates/slice-0")
     with pytest.raises(Exception, match="conflicting latest updates"):
         stream_status.stream_status_sync(spark, f"{work_dir}/updates/*", requests, codes, f"{work_dir}/job")
+    later = spark.createDataFrame([("r1", "Closed", "c", "c", t + dt.timedelta(days=1))], stream_status.UPDATE_SCHEMA)
+    later.coalesce(1).write.parquet(f"{work_dir}/updates/slice-1")
+    settled = stream_status.stream_status_sync(spark, f"{work_dir}/updates/*", requests, codes, f"{work_dir}/job")
+    assert [r.request_status_id for r in settled.collect()] == [2]
 
 
 def test_one_column_csv_refuses_null_instead_of_losing_it(spark, work_dir):
