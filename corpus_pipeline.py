@@ -38,10 +38,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id, a NULL id last.
+
+    Ids may be NULL or repeated. Rows are therefore numbered, and stored with their
+    numbers, so that every later read of them sees the same ones.
+    """
+    path = fresh_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    groups = near_duplicate_groups(numbered.select(rank.alias("rank"), "text"), id_col="rank")
+    first = groups.where("rank.row = component_id.row").select(F.col("rank.row").alias("_row"))
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -19,3 +20,18 @@ def test_stages_keep_the_columns_and_act_on_the_texts(spark, small_tables):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_tables)
     assert packed.select("doc_id").distinct().count() == counts[-1]
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
+def test_repeated_and_null_ids_keep_one_copy_of_each_text(spark, small_tables):
+    rng = np.random.default_rng(3)
+    # made-up words, so that no two texts are alike
+    texts = [" ".join("".join(rng.choice([*"abcdefghij"], 6)) for _ in range(200)) for _ in range(5)]
+    a, b, c, d, e = texts
+    rows = [(1, a), (1, a), (None, b), (None, c), (None, c), (None, d), (2, d), (3, e)]
+    docs = spark.createDataFrame([(*row, "en", "web") for row in rows], "doc_id bigint, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, small_tables).checkpoint()
+    left = [(row.text, row.doc_id) for row in docs.collect()]
+    assert sorted(left, key=str) == sorted([(a, 1), (b, None), (c, None), (d, 2), (e, 3)], key=str)
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_tables)
+    assert {row.doc_id for row in packed.collect()} == {1, 2, 3, None}
