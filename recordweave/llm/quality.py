@@ -1,12 +1,17 @@
 """Quality rules: repetition limits, then divergence from the language's usual text.
 
 A text's character classes and its share of common words are compared with the mean
-of its language by Jensen-Shannon distance (0: equal, 1: disjoint). The language
-means are taken over all documents that pass the repetition limits.
+of its language by Jensen-Shannon distance (0: equal, 1: disjoint). The means are
+taken over all documents that pass the repetition limits, for each language value
+in the data. A language written in several scripts has a mean for each, since the
+mean of two scripts resembles neither.
 """
 
 from __future__ import annotations
 
+import functools
+import unicodedata
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -55,7 +60,8 @@ class TextProfile:
     n_dup_lines: int
     n_repeat_words: int
     classes: np.ndarray
-    common: np.ndarray
+    #: Shares of the common words, by language code; "" is for languages without a list.
+    common: dict[str, np.ndarray]
 
     @property
     def base_failed(self) -> bool:
@@ -63,8 +69,36 @@ class TextProfile:
         return self.n_words < 20 or 100 * self.n_repeat_words > 30 * self.n_words
 
 
+#: First words of Unicode character names that belong to one way of writing.
+_SAME_SCRIPT = {"HIRAGANA": "CJK", "KATAKANA": "CJK"}
+
+
+@functools.lru_cache(1 << 16)
+def _script_of(code: int) -> str:
+    """Script of a letter, by the first word of its Unicode name; "" for any other character."""
+    first = unicodedata.name(chr(code), "").partition(" ")[0] if chr(code).isalpha() else ""
+    return _SAME_SCRIPT.get(first, first)
+
+
+def script(text: str) -> str:
+    """The script of most letters in a text, such as LATIN; "" without letters."""
+    if text.isascii():
+        return "LATIN" if any(map(str.isalpha, text)) else ""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    low = np.bincount(codes[codes < 128], minlength=128)
+    times: dict[str, int] = defaultdict(int, LATIN=int(low[65:91].sum() + low[97:123].sum()))
+    for code, count in zip(*map(np.ndarray.tolist, np.unique(codes[codes >= 128], return_counts=True))):
+        times[_script_of(code)] += count
+    times.pop("", None)
+    most = max(times, key=lambda name: (times[name], name))
+    return most if times[most] else ""
+
+
 def profile(text: str, lang: str | None) -> TextProfile:
-    """Profile of a text; words are separated by ASCII white space."""
+    """Profile of a text; words are separated by ASCII white space.
+
+    Common words are counted for the text's language, or for every list if it is NULL.
+    """
     data = text.encode()
     words = data.split()
     numbers: dict[bytes, int] = {}
@@ -72,10 +106,13 @@ def profile(text: str, lang: str | None) -> TextProfile:
     each = np.bincount(order.astype(np.int64), minlength=len(numbers)) if words else np.zeros(0, np.int64)
     found = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     lines = [line for line in data.split(b"\n") if line.split(None, 1)] if b"\n" in data else []
-    common = []
-    for word in COMMON_WORDS.get(lang or "", ()):
-        own = (numbers.get(word.encode()), numbers.get(word.capitalize().encode()))
-        common.append(sum(int(each[i]) for i in {*own} - {None}))
+    common = {}
+    for code in (*COMMON_WORDS, "") if lang is None else (_word_list(lang),):
+        counts = []
+        for word in COMMON_WORDS.get(code, ()):
+            own = (numbers.get(word.encode()), numbers.get(word.capitalize().encode()))
+            counts.append(sum(int(each[i]) for i in {*own} - {None}))
+        common[code] = np.array([*counts, len(words) - sum(counts)], float) / max(len(words), 1)
     return TextProfile(
         n_words=len(words),
         word_chars=len(text) - (len(data) - sum(map(len, words))),
@@ -83,7 +120,7 @@ def profile(text: str, lang: str | None) -> TextProfile:
         n_dup_lines=len(lines) - len(set(lines)),
         n_repeat_words=_repeated(order),
         classes=np.bincount(_CLASS_OF, weights=found, minlength=len(CLASSES) + 1) / max(len(data), 1),
-        common=np.array([*common, len(words) - sum(common)], float) / max(len(words), 1),
+        common=common,
     )
 
 
@@ -124,38 +161,80 @@ class Limits:
     min_words: int = 50
 
 
-def _language(lang: str | None) -> str:
-    """Languages without a word list share one reference."""
+def _word_list(lang: str | None) -> str:
     return lang if lang in COMMON_WORDS else ""
 
 
-def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
-    """Mean histogram (classes, then common words) of each listed language, and of all others.
+class References:
+    """Mean histograms (classes, then common words) by language value and script.
 
-    Taken over every document that passes the repetition limits. The result has one
-    short array for each language of `COMMON_WORDS` and one more, whatever the input.
+    Made from ``(language, script)`` to the sum of ``(1, classes, common words)`` over
+    the texts. A script that holds less than ``MINOR`` of a language's texts is taken for
+    mislabelled texts and gets no mean of its own.
+    """
+
+    MINOR = 0.05
+
+    def __init__(self, sums: dict[tuple[str | None, str], np.ndarray]):
+        totals: dict[str | None, np.ndarray] = {}
+        for (lang, _), found in sums.items():
+            totals[lang] = totals.get(lang, 0) + found
+        self.own: dict[tuple[str | None, str], np.ndarray] = {}
+        self.main: dict[str | None, np.ndarray] = {}
+        self.by_script: dict[str, list[tuple[str, np.ndarray]]] = defaultdict(list)
+        for (lang, name), found in sorted(sums.items(), key=lambda item: (item[1][0], str(item[0]))):
+            mean = found[1:] / found[0]
+            self.main[lang] = mean  # the last one is of the script with the most texts
+            if name and (lang is None or found[0] >= self.MINOR * totals[lang][0]):
+                self.own[lang, name] = mean
+                if lang is not None:
+                    self.by_script[name].append((_word_list(lang), mean))
+
+    def distances(self, own: TextProfile, lang: str | None, name: str) -> tuple[float, float] | None:
+        """Class and word distance of a text from its language, or None without a reference.
+
+        A NULL language takes the nearest language of the same script, or without one
+        the mean of the script's other texts of NULL language.
+        """
+        if lang is None and name in self.by_script:
+            return min((_distances(own, *each) for each in self.by_script[name]), key=sum)
+        mean = self.own.get((lang, name), self.main.get(lang))
+        return None if mean is None else _distances(own, _word_list(lang), mean)
+
+
+def _distances(own: TextProfile, words: str, mean: np.ndarray) -> tuple[float, float]:
+    split = len(CLASSES) + 1
+    return js_distance(own.classes, mean[:split]), js_distance(own.common[words], mean[split:])
+
+
+def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> References:
+    """The references of all language values in ``docs``.
+
+    Taken over every document that passes the repetition limits. One short array for
+    each language value and script is collected, however many documents there are.
     """
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
+        sums: dict[tuple[str | None, str], np.ndarray] = {}
         for batch in small_tables(batches):
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 own = profile(text or "", lang)
                 if not own.base_failed:
-                    found = np.concatenate(([1.0], own.classes, own.common))
-                    sums[_language(lang)] = sums.get(_language(lang), 0) + found
-        rows = [(lang, bin_, float(value)) for lang, found in sums.items() for bin_, value in enumerate(found)]
+                    key = lang, script(text)
+                    found = np.concatenate(([1.0], own.classes, own.common[_word_list(lang)]))
+                    sums[key] = sums.get(key, 0) + found
+        rows = [(*key, bin_, float(value)) for key, found in sums.items() for bin_, value in enumerate(found)]
+        kinds = (pa.string(), pa.string(), pa.int32(), pa.float64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.string(), pa.int32(), pa.float64()))],
-            ["lang", "bin", "value"],
+            [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], ["lang", "script", "bin", "value"]
         )
 
     columns = docs.select(F.col(text_col), F.col(lang_col).cast("string"))
-    sums = columns.mapInArrow(add_up, "lang string, bin int, value double").groupBy("lang", "bin").agg(F.sum("value"))
-    means: dict[str, dict[int, float]] = {}
-    for lang, bin_, value in sums.collect():
-        means.setdefault(lang, {})[bin_] = value
-    return {lang: np.array([own[i] for i in range(1, len(own))]) / own[0] for lang, own in means.items()}
+    sums = columns.mapInArrow(add_up, "lang string, script string, bin int, value double")
+    found: dict[tuple[str | None, str], dict[int, float]] = defaultdict(dict)
+    for lang, name, bin_, value in sums.groupBy("lang", "script", "bin").agg(F.sum("value")).collect():
+        found[lang, name][bin_] = value
+    return References({key: np.array([own[i] for i in range(len(own))]) for key, own in found.items()})
 
 
 def with_quality(
@@ -168,22 +247,22 @@ def with_quality(
     replaced.
     """
     references = language_references(docs, text_col, lang_col)
-    split = len(CLASSES) + 1
 
-    def judge(own: TextProfile, lang: str | None) -> tuple[float | None, float | None, bool]:
-        reference = references.get(_language(lang))
-        if own.base_failed or reference is None or own.n_words < limits.min_words:
+    def judge(text: str | None, own: TextProfile, lang: str | None) -> tuple[float | None, float | None, bool]:
+        if own.base_failed or own.n_words < limits.min_words:
             return None, None, not own.base_failed
-        classes = js_distance(own.classes, reference[:split])
-        common = js_distance(own.common, reference[split:])
+        distances = references.distances(own, lang, script(text or ""))
+        if distances is None:
+            return None, None, True
+        classes, common = distances
         allowed = limits.words + limits.noise / own.n_words**0.5
         return classes, common, classes <= limits.classes and common <= allowed
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in small_tables(batches):
-            langs = rows.column(lang_col).to_pylist()
-            found = [profile(text or "", lang) for text, lang in zip(rows.column(text_col).to_pylist(), langs)]
-            verdicts = [judge(own, lang) for own, lang in zip(found, langs)]
+            texts, langs = rows.column(text_col).to_pylist(), rows.column(lang_col).cast(pa.string()).to_pylist()
+            found = [profile(text or "", lang) for text, lang in zip(texts, langs)]
+            verdicts = [judge(*each) for each in zip(texts, found, langs)]
             counts = {name: pa.array([getattr(own, name) for own in found], pa.int64()) for name in COUNTS}
             yield from with_columns(
                 rows,

@@ -129,6 +129,22 @@ def test_quality_rejects_what_diverges_from_the_language(small_tables, spark):
     assert js_distance(np.array([1.0, 0]), np.array([0, 1.0])) == 1.0
 
 
+def test_quality_judges_each_language_and_script_by_itself(spark):
+    rng = np.random.default_rng(8)
+
+    def prose(letters: str) -> str:
+        """Made-up words of an alphabet."""
+        return " ".join("".join(rng.choice([*letters], 6)) for _ in range(80)) + "."
+
+    latin, cyrillic, greek = "abcdefghilmnoprstuvz", "абвгдежзиклмнопрстуя", "αβγδεζηθικλμνοπρστυω"
+    alphabets = [("it", latin, 70), ("ru", cyrillic, 20), ("sr", latin, 10), ("sr", cyrillic, 10), (None, latin, 3)]
+    alphabets += [(None, cyrillic, 3), (None, greek, 3)]
+    rows = [(lang, prose(letters), True) for lang, letters, times in alphabets for _ in range(times)]
+    rows += [("it", prose(cyrillic), False), (None, " ".join(f"X{i}$$%%##" for i in range(200)), False)]
+    docs = spark.createDataFrame(rows, "lang string, text string, good boolean")
+    assert with_quality(docs).where("kept != good").count() == 0
+
+
 def test_fingerprints_estimate_generalised_jaccard(spark):
     rng = np.random.default_rng(5)
     words = [f"w{i}" for i in range(300)]
