@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from recordweave.llm.fingerprints import likeness, weighted_fingerprints
-from recordweave.llm.license_scan import license_notices
+from recordweave.llm.license_scan import NOTICES, license_notices
 from recordweave.llm.packing import pack
 from recordweave.llm.quality import WINDOW, js_distance, with_quality
 from recordweave.llm.queries import PIECE_MODEL, WORD_TOKENIZER, tokenizer_path
@@ -106,6 +106,37 @@ def test_license_notices_are_found_and_near_misses_are_not(spark):
     ]
 
 
+def test_license_versions_headers_and_short_notices(spark):
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
+        "option) any later version."
+    )
+    mit = "Released under the MIT License. "
+    cases = [
+        (header.format(2), ["GPL-2.0 (or later)"]),
+        (header.format(3), ["GPL-3.0 (or later)"]),
+        (header.format(3).replace("General", "Affero General"), ["AGPL-3.0 (or later)"]),
+        (header.format(2).replace("General", "Library General"), ["LGPL-2.0 (library or later)"]),
+        (header.format("2.1").replace("General", "Lesser General"), ["LGPL-2.1 (or later)"]),
+        ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1", ["MPL-1.1 (terms)"]),
+        ("Licensed under CC BY 3.0", ["CC-BY-3.0"]),
+        ("Copyright by the town. All rights reserved.", ["All rights reserved"]),
+        ("all the rights are reserved", []),
+        ("x\n# SPDX-License-Identifier: MIT OR Apache-2.0\ny", ["MIT OR Apache-2.0"]),
+        ("(SPDX-License-Identifier: EUPL-1.2).", ["EUPL-1.2"]),
+        (mit + mit + "and so on " + mit, ["MIT"] * 3),
+        (NOTICES["BSD-2-Clause"], ["BSD-2-Clause"]),
+        (NOTICES["BSD-3-Clause"], ["BSD-3-Clause"]),
+        *((NOTICES[f"{name} (text)"], [f"{name} (text)"]) for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-1.1", "MPL-2.0")),
+    ]
+    found = {i: [] for i in range(len(cases))}
+    for row in license_notices(table(spark, [text for text, _ in cases])).orderBy("doc_id", "first_word").collect():
+        found[row.doc_id].append(row.license)
+    assert found == {i: want for i, (_, want) in enumerate(cases)}
+
+
 def test_quality_counts_equal_plain_counting(spark):
     texts = [*TEXTS, "a b c d e f g h " * 3 + "x y", "same line\nother\n \n \nsame line\nsame line"]
     for row in with_quality(table(spark, texts)).collect():
