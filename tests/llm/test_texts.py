@@ -127,6 +127,7 @@ def test_license_versions_headers_and_short_notices(spark):
         ("x\n# SPDX-License-Identifier: MIT OR Apache-2.0\ny", ["MIT OR Apache-2.0"]),
         ("(SPDX-License-Identifier: EUPL-1.2).", ["EUPL-1.2"]),
         (mit + mit + "and so on " + mit, ["MIT"] * 3),
+        (f"{NOTICES['BSD (grant)']} and a few more words {NOTICES['BSD (grant)']}", ["BSD (grant)"] * 2),
         (NOTICES["BSD-2-Clause"], ["BSD-2-Clause"]),
         (NOTICES["BSD-3-Clause"], ["BSD-3-Clause"]),
         *((NOTICES[f"{name} (text)"], [f"{name} (text)"]) for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-1.1", "MPL-2.0")),
