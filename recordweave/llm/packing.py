@@ -11,6 +11,7 @@ the next window.
 from __future__ import annotations
 
 import functools
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -40,21 +41,21 @@ class TokenIds:
         self.model = tokenizer.model
         self.pieces = WordPieces(path)
         self.kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.of_words = Memo(lambda words: [b"".join(self.of_pieces(self.pieces(word))) for word in words], 200_000)
-        self.of_pieces = Memo(lambda pieces: [self._packed(self.model.tokenize(piece)) for piece in pieces], 200_000)
+        self.of_words = Memo(lambda word: b"".join([self.of_pieces[piece] for piece in self.pieces(word)]))
+        self.of_pieces = Memo(lambda piece: self._packed([token.id for token in self.model.tokenize(piece)]))
 
-    def _packed(self, tokens: list) -> bytes:
-        return np.array([token.id for token in tokens], self.kind).tobytes()
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.kind.itemsize == 2 else 'I'}", *ids)
 
-    def __call__(self, text: str) -> bytes:
-        """The text's ids and `END`; special tokens written in the text are recognised."""
+    def __call__(self, text: str, end: int = END) -> bytes:
+        """The text's ids and ``end``; special tokens written in the text are recognised."""
         found, at = [], 0
         for special in self.pieces.special_pattern.finditer(text):
-            found += self.of_words(split_words(text[at : special.start()]))
-            found.append(np.array([self.pieces.special[special[0]]], self.kind).tobytes())
+            found += map(self.of_words.__getitem__, split_words(text[at : special.start()]))
+            found.append(self._packed([self.pieces.special[special[0]]]))
             at = special.end()
-        found += self.of_words(split_words(text[at:]))
-        return b"".join(found) + np.array([END], self.kind).tobytes()
+        found += map(self.of_words.__getitem__, split_words(text[at:]))
+        return b"".join(found) + self._packed([end])
 
 
 @functools.cache

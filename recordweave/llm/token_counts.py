@@ -26,8 +26,8 @@ class PairMerger:
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in self.pieces.model["merges"]]
         self.ranks = {(left, right): rank for rank, (left, right) in enumerate(pairs)}
         self.word_end = self.pieces.model["end_of_word_suffix"]
-        self.of_words = Memo(lambda words: [sum(self.of_pieces(self.pieces(word))) for word in words])
-        self.of_pieces = Memo(lambda pieces: [self._merged(piece) for piece in pieces])
+        self.of_words = Memo(lambda word: sum([self.of_pieces[piece] for piece in self.pieces(word)]))
+        self.of_pieces = Memo(self._merged)
 
     def count(self, text: str) -> int:
         """Number of tokens in a text; special tokens written in it count as one each."""
@@ -35,7 +35,7 @@ class PairMerger:
         if special.search(text):
             total = len(special.findall(text))
             text = special.sub(" ", text)
-        return total + sum(self.of_words(split_words(text)))
+        return total + sum(map(self.of_words.__getitem__, split_words(text)))
 
     def _merged(self, piece: str) -> int:
         symbols = list(piece)

@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from string import ascii_lowercase
 
 import regex
 
@@ -25,21 +26,27 @@ def split_words(text: str) -> list[str]:
     return text.split()
 
 
-class Memo:
-    """Results of ``compute(words)``, kept for at most about ``limit`` words."""
+class Memo(dict):
+    """Results of ``compute(key)``, kept for at least the last ``limit`` keys looked up.
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], limit: int = 300_000):
+    Look keys up with ``memo[key]``. When ``limit`` keys are held they become the older
+    half, which is dropped at the next turn; keys found there move to the newer half.
+    """
+
+    def __init__(self, compute: Callable[[str], object], limit: int = 400_000):
+        super().__init__()
         self.compute, self.limit = compute, limit
-        self.known: dict[str, object] = {}
+        self.older: dict[str, object] = {}
 
-    def __call__(self, words: list[str]) -> list:
-        missing = list(set(words).difference(self.known))
-        if missing:
-            if len(self.known) + len(missing) > self.limit:
-                self.known.clear()
-                missing = list(set(words))
-            self.known.update(zip(missing, self.compute(missing)))
-        return [self.known[word] for word in words]
+    def __missing__(self, key: str) -> object:
+        result = self.older.get(key)
+        if result is None:
+            result = self.compute(key)
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[key] = result
+        return result
 
 
 def byte_symbols() -> dict[int, str]:
@@ -64,14 +71,18 @@ class WordPieces:
         if steps != ["NFC", "Replace", "Lowercase"] or not self.model["end_of_word_suffix"]:
             raise ValueError(f"not a lower-casing byte-level BPE file with word ends: {path}")
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.symbols = byte_symbols()
+        self.symbols = {byte: ord(symbol) for byte, symbol in byte_symbols().items()}
+        self.letters_stay = self.pattern.findall(ascii_lowercase) == [ascii_lowercase]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
 
     def __call__(self, word: str) -> list[str]:
         """The pieces of a word that merge on their own, one character for each UTF-8 byte."""
+        if self.letters_stay and word.isascii() and word.isalpha():
+            return [word.lower()]
         if word.isascii() and word.isprintable():
             return self.pattern.findall(word.lower())
-        # one character at a time, so that a final sigma becomes the ordinary one
-        word = "".join(map(str.lower, unicodedata.normalize("NFC", word)))
-        return ["".join([self.symbols[byte] for byte in piece.encode()]) for piece in self.pattern.findall(word)]
+        word = unicodedata.normalize("NFC", word)
+        # a capital sigma is lowered on its own, so that a final one becomes the ordinary one
+        word = "σ".join(map(str.lower, word.split("Σ"))) if "Σ" in word else word.lower()
+        return [piece.encode().decode("latin-1").translate(self.symbols) for piece in self.pattern.findall(word)]
