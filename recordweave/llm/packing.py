@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class TokenIds:
         self.pieces = WordPieces(path)
         self.kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.of_words = Memo(lambda word: b"".join([self.of_pieces[piece] for piece in self.pieces(word)]))
-        self.of_pieces = Memo(lambda piece: self._packed([token.id for token in self.model.tokenize(piece)]))
+        self.of_pieces = Memo(lambda piece: self._packed([token.id for token in self.model.tokenize(piece)]), 250_000)
 
     def _packed(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{'H' if self.kind.itemsize == 2 else 'I'}", *ids)
@@ -159,12 +160,13 @@ def pack(
 def _filled(rows: pa.Table, slice_: int, window: int, turn: int) -> pa.Table:
     """Deficit round-robin over the queues of one partition."""
     rows = rows.sort_by([("source", "ascending"), ("first", "ascending"), ("start", "ascending")])
-    kinds = [np.dtype(f"<u{size}") for size in rows.column("id_bytes").to_pylist()]
-    ids = [np.frombuffer(own, kind) for own, kind in zip(rows.column("ids").to_pylist(), kinds)]
+    kind = f"<u{rows.column('id_bytes')[0].as_py()}"
+    ids = np.frombuffer(b"".join(rows.column("ids").to_pylist()), kind).astype("<u4")
+    sizes = pc.divide(pc.binary_length(rows.column("ids")), rows.column("id_bytes")).to_pylist()
     queues: dict[str, list[int]] = {}
     for row, source in enumerate(rows.column("source").to_pylist()):
         queues.setdefault(source, []).append(row)
-    left = {source: sum(len(ids[row]) for row in own) for source, own in queues.items()}
+    left = {source: sum(sizes[row] for row in own) for source, own in queues.items()}
     total = sum(left.values())
     earned = {source: window * own / total for source, own in left.items()}
     credit = dict.fromkeys(queues, 0.0)
@@ -184,7 +186,7 @@ def _filled(rows: pa.Table, slice_: int, window: int, turn: int) -> pa.Table:
             head = heads[source]
             while serve:
                 row = queues[source][head[0]]
-                take = min(serve, len(ids[row]) - head[1], window - filled % window)
+                take = min(serve, sizes[row] - head[1], window - filled % window)
                 last = pieces[-1] if pieces else None
                 if last and filled % window and last[0] == row and last[1] + last[2] == head[1]:
                     last[2] += take
@@ -193,17 +195,22 @@ def _filled(rows: pa.Table, slice_: int, window: int, turn: int) -> pa.Table:
                 filled += take
                 serve -= take
                 head[1] += take
-                if head[1] == len(ids[row]):
+                if head[1] == sizes[row]:
                     head[:] = head[0] + 1, 0
     row, first, count, place = np.array(pieces, np.int64).reshape(-1, 4).T
     taken = rows.take(pa.array(row))
+    # the pieces fill the partition from its first place on, so their ids need no copy of their own
+    ends = np.append(place, filled)
+    served = ids[np.repeat((np.cumsum(sizes) - sizes)[row] + first - place, count) + np.arange(filled)]
     return pa.table(
         {
             "doc_id": taken.column("doc_id"),
             "source": taken.column("source"),
             "start": pa.array(taken.column("start").to_numpy() + first, pa.int64()),
             "length": pa.array(count, pa.int64()),
-            "ids": pa.array([ids[r][a : a + n].astype("<u4").tobytes() for r, a, n, _ in pieces], pa.binary()),
+            "ids": pa.BinaryArray.from_buffers(
+                pa.binary(), len(count), [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(served)]
+            ),
             "doc_tokens": taken.column("doc_tokens"),
             "sequence_id": pa.array((slice_ << 20) + place // window, pa.int64()),
             "offset": pa.array(place % window, pa.int64()),

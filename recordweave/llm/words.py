@@ -15,13 +15,13 @@ from string import ascii_lowercase
 import regex
 
 #: Control characters that Python counts as white space and Unicode does not.
-_ODD_BLANKS = re.compile("[\x1c-\x1f]")
+_ODD_BLANKS = "\x1c\x1d\x1e\x1f"
 _BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
 
 
 def split_words(text: str) -> list[str]:
     """The text's words between Unicode white space."""
-    if _ODD_BLANKS.search(text):
+    if any(blank in text for blank in _ODD_BLANKS):
         return [word for word in _BLANKS.split(text) if word]
     return text.split()
 
@@ -33,7 +33,7 @@ class Memo(dict):
     half, which is dropped at the next turn; keys found there move to the newer half.
     """
 
-    def __init__(self, compute: Callable[[str], object], limit: int = 400_000):
+    def __init__(self, compute: Callable[[str], object], limit: int = 500_000):
         super().__init__()
         self.compute, self.limit = compute, limit
         self.older: dict[str, object] = {}
