@@ -41,7 +41,8 @@ class TokenIds:
         tokenizer = Tokenizer.from_file(path)
         self.model = tokenizer.model
         self.pieces = WordPieces(path)
-        self.kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.size = tokenizer.get_vocab_size()
+        self.kind = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self.of_words = Memo(lambda word: b"".join([self.of_pieces[piece] for piece in self.pieces(word)]))
         self.of_pieces = Memo(lambda piece: self._packed([token.id for token in self.model.tokenize(piece)]), 250_000)
 
@@ -60,7 +61,7 @@ class TokenIds:
 
 
 @functools.cache
-def _token_ids(path: str) -> TokenIds:
+def token_ids(path: str) -> TokenIds:
     return TokenIds(path)
 
 
@@ -68,7 +69,7 @@ def tokenized(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, sourc
     """Each document's ids, and where they start in its source's part of the partition."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, part, reached = _token_ids(tokenizer), TaskContext.get().partitionId(), {}
+        ids_of, part, reached = token_ids(tokenizer), TaskContext.get().partitionId(), {}
         for batch in small_tables(batches):
             sources = [source or "" for source in batch.column(source_col).to_pylist()]
             packed = [ids_of(text or "") for text in batch.column(text_col).to_pylist()]

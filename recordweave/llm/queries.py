@@ -20,7 +20,8 @@ from recordweave.llm.sentencepiece_codec import with_piece_ids
 from recordweave.llm.sharding import shard_of, with_slots
 from recordweave.llm.simhash import near_duplicate_groups
 from recordweave.llm.token_counts import with_token_counts
-from recordweave.session import read_table
+from recordweave.llm.token_files import read_documents, write_token_files
+from recordweave.session import fresh_dir, read_table
 
 SHARDS = 8
 #: Longest text, in tokens, that fits one training sequence.
@@ -94,6 +95,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's ids stand in compressed token files, and a checksum of the ids read back."""
+    path = fresh_dir(spark, "token-files")
+    write_token_files(_texts(spark, tables_dir), path, tokenizer_path(WORD_TOKENIZER))
+    return read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition counts, distances from the language, and the verdict on each document."""
     judged = with_quality(_texts(spark, tables_dir, "lang"))
