@@ -53,37 +53,39 @@ def ordered_pairs(copies: Sequence[str]) -> list[tuple[str, str]]:
     return list(combinations(copies, 2))
 
 
-#: Copies are tracked as bits of a BIGINT mask.
-MAX_COPIES = 62
+#: Copies are tracked as bits of as many BIGINT masks as they need.
+MASK_BITS = 62
 
 
-def _bit_of(copy_col: str, copies: Sequence[str]) -> Column:
-    if len(copies) > MAX_COPIES:
-        raise ValueError(f"at most {MAX_COPIES} copies can be reconciled together, not {len(copies)}")
-    expr = None
-    for i, name in enumerate(copies):
-        expr = (F.when if expr is None else expr.when)(F.col(copy_col) == name, F.lit(1 << i))
-    return expr.cast("bigint")
+def _bits_of(copy_col: str, copies: Sequence[str]) -> list[Column]:
+    """The row's copy as a bit in one of several masks; the others are 0."""
+    masks = []
+    for at in range(0, len(copies), MASK_BITS):
+        bits = {name: 1 << i for i, name in enumerate(copies[at : at + MASK_BITS])}
+        known = F.create_map(*[F.lit(part).cast(kind) for item in bits.items() for part, kind in zip(item, ("string", "bigint"))])
+        masks.append(F.coalesce(F.try_element_at(known, F.col(copy_col)), F.lit(0)).cast("bigint"))
+    return masks
 
 
 def _pairs_literal(copies: Sequence[str]) -> Column:
-    """The pairs as an array of (left name, right name, left bit, right bit)."""
-    index = {name: i for i, name in enumerate(copies)}
-    return F.array(
-        *[
-            F.struct(
-                F.lit(left).alias("l"),
-                F.lit(right).alias("r"),
-                F.lit(1 << index[left]).cast("bigint").alias("lb"),
-                F.lit(1 << index[right]).cast("bigint").alias("rb"),
-            )
-            for left, right in ordered_pairs(copies)
-        ]
-    )
+    """The pairs as an array of (left name, right name, left place, right place)."""
+    names = F.array(*[F.lit(name) for name in copies])
+
+    def place(i: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), i % MASK_BITS)
+        return F.struct(F.floor(i / MASK_BITS).cast("int").alias("mask"), bit.alias("bit"))
+
+    def with_later(i: Column) -> Column:
+        later = F.slice(F.sequence(F.lit(0), F.lit(len(copies) - 1)), i + 2, F.lit(len(copies)))
+        return F.transform(
+            later, lambda j: F.struct(names[i].alias("l"), names[j].alias("r"), place(i).alias("lb"), place(j).alias("rb"))
+        )
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(len(copies) - 1)), with_later))
 
 
-def _has(mask: Column, bit: Column) -> Column:
-    return mask.bitwiseAND(bit) != 0
+def _has(masks: Column, place: Column) -> Column:
+    return masks[place["mask"]].bitwiseAND(place["bit"]) != 0
 
 
 def _null_tag(keys: Sequence[str], copy_col: str, blank: Column | None = None) -> Column:
@@ -104,8 +106,8 @@ def _only_copies(tagged: DataFrame, copy_col: str, copies) -> DataFrame:
 
 
 def _presence(rows: DataFrame, match: Sequence[str], copy_col: str, copies) -> DataFrame:
-    """One row per match key: ``__mask`` of the copies holding it."""
-    mask = F.bit_or(_bit_of(copy_col, copies)).alias("__mask")
+    """One row per match key: ``__mask``, the masks of the copies holding it."""
+    mask = F.array(*[F.bit_or(bits) for bits in _bits_of(copy_col, copies)]).alias("__mask")
     return rows.groupBy(*match, _null_tag(match, copy_col, _blank(match)).alias("__tag")).agg(mask)
 
 
@@ -116,7 +118,7 @@ def _blank(keys: Sequence[str]) -> Column:
 def _with_mask(
     rows: DataFrame, match: Mapping[str, Column], copy_col: str, copies, blank: Column | None = None
 ) -> DataFrame:
-    """Each row with ``__own`` (its copy's bit) and ``__mask`` of the copies holding its match key.
+    """Each row with ``__own`` (the masks of its copy) and ``__mask`` of the copies holding its match key.
 
     Used when rows are matched on a derived key but reported with their own
     values: the mask is aggregated per derived key and joined back.
@@ -124,9 +126,10 @@ def _with_mask(
     keyed_rows = rows.select(
         "*",
         *[e.alias("__m_" + k) for k, e in match.items()],
-        _bit_of(copy_col, copies).alias("__own"),
+        F.array(*_bits_of(copy_col, copies)).alias("__own"),
     ).withColumn("__tag", _null_tag(["__m_" + k for k in match], copy_col, blank))
-    mask = keyed_rows.groupBy(*["__m_" + k for k in match], "__tag").agg(F.bit_or("__own").alias("__mask"))
+    masks = [F.bit_or(F.col("__own")[i]) for i in range(-(-len(copies) // MASK_BITS))]
+    mask = keyed_rows.groupBy(*["__m_" + k for k in match], "__tag").agg(F.array(*masks).alias("__mask"))
     on = [keyed_rows["__m_" + k].eqNullSafe(mask["__m_" + k]) for k in match] + [
         keyed_rows["__tag"].eqNullSafe(mask["__tag"])
     ]
@@ -142,7 +145,7 @@ def _missing(present: DataFrame, copies, id_col: str, ein_col: str) -> DataFrame
     """Rows of each pair whose key one side holds and the other does not.
 
     ``present`` carries ``__mask`` and optionally ``__own``, the row's own
-    copy bit when rows are reported one by one.
+    copy's masks when rows are reported one by one.
     """
     mask = F.col("__mask")
     holder = F.col("__own") if "__own" in present.columns else mask

@@ -450,7 +450,7 @@ def test_one_bad_run_does_not_stop_the_others(spark):
     ]
     pages = spark.createDataFrame(
         rows, "page_id bigint, batch_id bigint, appid string, pagenumber string, pagesize string, totalrecordcount string, status string"
-    )
+    ).withColumn("landed_at", F.lit("2025-01-01").cast("timestamp_ntz"))
     summary = records.run_pages(pages)
     assert {r.batch_id: (r.pages_needed, r.pages_complete) for r in summary.collect()} == {
         10: (None, False), 11: (3_000_000_000, False), 12: (1, True),
@@ -480,3 +480,23 @@ def test_a_row_without_any_key_is_reported_once_per_pair(spark):
             ("a vs b", None, None, None, None, "Missing in a"),
         ], job.__name__
     assert reconcile.reconcile_rows(rows, ["a", "b"]).count() == 4
+
+
+def test_more_copies_than_one_mask_has_bits(spark):
+    names = [f"copy{i:02d}" for i in range(70)]
+    # made-up copies: all hold id 1, only the first and the last hold id 2, one holds each id from 100 on
+    held = [(name, 1, "a") for name in names] + [(names[0], 2, "b"), (names[69], 2, "b")]
+    held += [(name, 100 + i, "c") for i, name in enumerate(names)]
+    copies = spark.createDataFrame([(*row, None, None, None, None) for row in held], IDS)
+    own = {name: {(id_, ein) for copy, id_, ein in held if copy == name} for name in names}
+    want = Counter()
+    for i, left in enumerate(names):
+        for right in names[i + 1 :]:
+            pair = f"{left} vs {right}"
+            want.update((pair, *key, None, None, f"Missing in {right}") for key in own[left] - own[right])
+            want.update((pair, None, None, *key, f"Missing in {left}") for key in own[right] - own[left])
+    assert Counter(map(tuple, reconcile.reconcile_all(copies, names).collect())) == want
+    assert Counter(map(tuple, reconcile.reconcile_rows(copies, names).collect())) == want
+    labels = reconcile.compare_attributes(copies, names).groupBy("error_type").count().collect()
+    mismatches = {row.error_type: row["count"] for row in labels}["Mismatch"]
+    assert mismatches == 70 * 69 // 2 + 1 and sum(row["count"] for row in labels) == mismatches + sum(want.values())
