@@ -69,11 +69,16 @@ def audit_log(
     run_ts: datetime | None = None,
     log_path: str | None = None,
 ) -> DataFrame:
-    """Append the audit log rows of one status-sync run to the log table; returns this run's rows."""
+    """Add the audit log rows of one status-sync run to the log table; returns this run's rows.
+
+    Repeating a run replaces its rows.
+    """
     updates, requests, codes = _tables(spark, tables_dir)
     path = log_path or f"{fresh_dir(spark, 'audit_log')}/log"
-    merge.audit_log(updates, requests, codes, run_id, run_ts or datetime(2024, 7, 1)).write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(F.col("run_id") == run_id).select(*merge.LOG_COLUMNS)
+    snapshots.append_run(
+        merge.audit_log(updates, requests, codes, run_id, run_ts or datetime(2024, 7, 1)), path, run_id
+    )
+    return snapshots.read_runs(spark, path).where(F.col("run_id") == run_id).select(*merge.LOG_COLUMNS)
 
 
 def validate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,10 +111,10 @@ def sync_status(
     root = out_root or fresh_dir(spark, "status_sync")
     snapshots.publish(updated_requests(updates, requests, codes), f"{root}/requests")
     stored = snapshots.read_current(spark, f"{root}/requests")
-    merge.audit_log(updates, requests, codes, run_id, run_ts).write.mode("append").parquet(f"{root}/log")
+    snapshots.append_run(merge.audit_log(updates, requests, codes, run_id, run_ts), f"{root}/log", run_id)
     for row in aggregates.row_counts({"request_updates": updates, "requests": stored}).collect():
         log.info("%s: %d rows, %d columns", row["table_name"], row["row_count"], row["column_count"])
-    shown = snapshots.publish(aggregates.review_log(spark.read.parquet(f"{root}/log")), f"{root}/log_newest_first")
+    shown = snapshots.publish(aggregates.review_log(snapshots.read_runs(spark, f"{root}/log")), f"{root}/log_newest_first")
     log.info("the log, newest first: %s", shown)
     return reconcile.validate_load(updates, joins.decode_lookup(stored, codes)).select(
         F.col("src_request_id"), F.col("src_request_status"), F.col("tgt_request_id"), F.col("tgt_request_status"),
@@ -136,6 +141,7 @@ def append_rows(
     """Append every request_updates row to a log by column list; returns the log.
 
     run_id, run_ts and operation are not in the rows and take their defaults.
+    Repeating a run replaces its rows.
     """
     root = out_root or fresh_dir(spark, "append_log")
     defaults = {
@@ -144,8 +150,8 @@ def append_rows(
         "operation": F.lit(operation),
     }
     updates = read_table(spark, tables_dir, "request_updates")
-    snapshots.append_rows(updates, f"{root}/log", LOG_COLUMNS, defaults)
-    return spark.read.parquet(f"{root}/log").select(*LOG_COLUMNS)
+    snapshots.append_rows(updates, f"{root}/log", run_id, LOG_COLUMNS, defaults)
+    return snapshots.read_runs(spark, f"{root}/log").select(*LOG_COLUMNS)
 
 
 # --- checking SQL (DuckDB) -------------------------------------------------------------------

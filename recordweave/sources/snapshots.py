@@ -122,19 +122,39 @@ def with_defaults(df: DataFrame, columns: Sequence[str], defaults: Mapping[str,
     return df.select(*out)
 
 
+def append_run(df: DataFrame, root: str, run_id: int) -> str:
+    """Add one run's rows to the log at ``root``.
+
+    Every run has a versioned table of its own there. A run that is repeated after a
+    failure therefore replaces what it logged before, and runs may log at the same time.
+    """
+    return publish(df, f"{_root(root)}/run-{run_id}")
+
+
+def read_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that each run logged at ``root`` when it last succeeded."""
+    commits = spark.read.parquet(f"{_root(root)}/run-*/{COMMITS}")
+    newest = F.max_by("path", F.struct("committed_at", "path")).alias("path")
+    versions = commits.groupBy(F.regexp_extract("path", "^(.*)/v-", 1)).agg(newest).collect()
+    return spark.read.parquet(*[row["path"] for row in versions])
+
+
 def append_rows(
-    df: DataFrame, path: str, columns: Sequence[str], defaults: Mapping[str, Column | object], fmt: str = "parquet"
-) -> None:
-    """``INSERT ... SELECT`` by column list: append ``df`` with omitted columns from defaults."""
-    with_defaults(df, columns, defaults).write.mode("append").format(fmt).save(path)
+    df: DataFrame, root: str, run_id: int, columns: Sequence[str], defaults: Mapping[str, Column | object]
+) -> str:
+    """``INSERT ... SELECT`` by column list, as one run: omitted columns come from ``defaults``."""
+    return append_run(with_defaults(df, columns, defaults), root, run_id)
 
 
 def export_report(df: DataFrame, root: str, partition_by: Sequence[str] = (), fmt: str = "csv") -> str:
     """Publish a result with its header, optionally one folder per value of ``partition_by``.
 
-    CSV output uses the exact round-trip options of ``sources.csv``.
+    CSV output uses the exact round-trip options of ``sources.csv``. Rows are brought
+    together by folder first, so that a folder gets a few files and not one per task;
+    a folder with very many rows is split.
     """
     from recordweave.sources.csv import WRITE_OPTIONS
 
     options = dict(WRITE_OPTIONS) if fmt == "csv" else {}
-    return publish(df, root, fmt, partition_by, **options)
+    gathered = df.hint("rebalance", *partition_by) if partition_by else df
+    return publish(gathered, root, fmt, partition_by, **options)
