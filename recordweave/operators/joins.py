@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordweave.functions._util import named
 from recordweave.operators import keyed
 
 
@@ -31,22 +32,24 @@ def outer_merge(
     """Full outer join on one key; shared names get suffixes; the key is one column.
 
     NULL keys never match, so such rows appear alone; repeated keys give every
-    pairing. Built by ``keyed.full_outer`` so that a hot key can be split.
+    pairing. A name that differs only in case from one on the left gets the right
+    suffix. Built by ``keyed.full_outer`` so that a hot key can be split.
     """
     shared = (set(a.columns) & set(b.columns)) - {key}
+    left_names = {c: c + suffixes[0] if c in shared else c for c in a.columns if c != key}
+    taken = {c.lower() for c in [*a.columns, *left_names.values()]}
+    right_names = {c: c + suffixes[1] if c.lower() in taken else c for c in b.columns if c != key}
     left = a.select(
-        *[F.col(c).alias(c + suffixes[0] if c in shared else c) for c in a.columns if c != key],
+        *[named(c).alias(name) for c, name in left_names.items()],
         F.col(key).alias("__key_l"),
     )
     right = b.select(
-        *[F.col(c).alias(c + suffixes[1] if c in shared else c) for c in b.columns if c != key],
+        *[named(c).alias(name) for c, name in right_names.items()],
         F.col(key).alias("__key_r"),
     )
     merged = keyed.full_outer(left, right, "__key_l", "__key_r")
-    ordered = [key] + [
-        c + suffixes[0] if c in shared else c for c in a.columns if c != key
-    ] + [c + suffixes[1] if c in shared else c for c in b.columns if c != key]
-    return merged.withColumn(key, F.coalesce("__key_l", "__key_r")).select(*ordered)
+    ordered = [named(c) for c in [*left_names.values(), *right_names.values()]]
+    return merged.select(F.coalesce("__key_l", "__key_r").alias(key), *ordered)
 
 
 def new_rows(source: DataFrame, target: DataFrame, keys="ein") -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordweave.functions._util import named
 from recordweave.functions.fields import entry_text, field_text, last_field, value_kind
 
 #: How the typed feeds name the wide feed's wire fields.
@@ -107,8 +108,19 @@ def decode_pages(pages: DataFrame, records: DataFrame) -> DataFrame:
     sum over the (small) table of block totals gives the block's offset in
     the feed. The record's rank inside its page is added last. No window ever
     holds more than one hour's pages of a feed, or more than one page's records.
+
+    Where a page's positions are 0, 1, 2 and so on without a gap, they already are
+    the ranks, and its records are neither shuffled nor sorted for them.
     """
-    per_page = records.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
+    per_page = records.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pos").alias("low"), F.max("pos").alias("high"),
+        F.bit_xor(F.xxhash64("pos")).alias("seen"),
+    )
+    gapless = F.aggregate(
+        F.sequence(F.lit(0), F.col("high")), F.lit(0).cast("bigint"), lambda seen, pos: seen.bitwiseXOR(F.xxhash64(pos))
+    )
+    in_order = (F.col("low") == 0) & (F.col("high") + 1 == F.col("n")) & (F.col("seen") == gapless)
+    per_page = per_page.select("page_id", "n", F.coalesce(in_order, F.lit(False)).alias("in_order"))
     counted = pages.join(per_page, "page_id", "inner").withColumn(
         "block", F.date_format("landed_at", "yyyyMMddHH")
     )
@@ -123,18 +135,18 @@ def decode_pages(pages: DataFrame, records: DataFrame) -> DataFrame:
         as_int("pagenumber").alias("pagenumber"),
         as_int("pagesize").alias("pagesize"),
         "totalrecordcount", "status",
-        (F.col("block_offset") + F.col("local_offset")).alias("offset"),
+        (F.col("block_offset") + F.col("local_offset")).alias("offset"), "in_order",
     )
-    in_page = Window.partitionBy("page_id").orderBy("pos")
-    return (
-        records.withColumn("rank_in_page", F.row_number().over(in_page))
-        .join(offsets, "page_id", "inner")
-        .select(
-            "page_id", "pos", "appid", "batch_id", "pagenumber", "pagesize",
-            "totalrecordcount", "status",
-            (F.col("offset") + F.col("rank_in_page")).cast("bigint").alias("arrival"),
-            "field",
-        )
+    ranked = F.row_number().over(Window.partitionBy("page_id").orderBy("pos"))
+    sides = [
+        records.join(offsets.where("in_order"), "page_id").withColumn("rank_in_page", F.col("pos") + 1),
+        records.join(offsets.where("not in_order"), "page_id").withColumn("rank_in_page", ranked),
+    ]
+    return sides[0].unionByName(sides[1]).select(
+        "page_id", "pos", "appid", "batch_id", "pagenumber", "pagesize",
+        "totalrecordcount", "status",
+        (F.col("offset") + F.col("rank_in_page")).cast("bigint").alias("arrival"),
+        "field",
     )
 
 
@@ -220,6 +232,25 @@ def discover_names_by_group(
     return out
 
 
+def column_names(names: Sequence[str], taken: Sequence[str] = ()) -> dict[str, str]:
+    """A column name for each field name, unique even where case does not count.
+
+    Of names that differ only in case, the first in code-point order (capitals come
+    first) stays as it is; the others get ``_2``, ``_3`` and so on. So do names that
+    equal one in ``taken``. A field without a name becomes ``unnamed``.
+    """
+    used = {name.lower() for name in taken}
+    columns = {}
+    for name in sorted(set(names)):
+        column, number = name or "unnamed", 1
+        while column.lower() in used:
+            number += 1
+            column = f"{name or 'unnamed'}_{number}"
+        used.add(column.lower())
+        columns[name] = column
+    return {name: columns[name] for name in names}
+
+
 def pivot_fields(
     records: DataFrame,
     names: Sequence[str] | None = None,
@@ -228,12 +259,13 @@ def pivot_fields(
 ) -> DataFrame:
     """One STRING column per field name, holding the text of its last field.
 
-    ``names`` defaults to the names found in the data. Absent or valueless
-    fields are NULL. A projection per record: no shuffle of the records.
+    ``names`` defaults to the names found in the data; they may hold any
+    character, and `column_names` tells apart those that differ only in case.
+    Absent or valueless fields are NULL. A projection per record: no shuffle.
     """
     if names is None:
         names = discover_field_names(records, field_col)
-    return fields_to_columns(records, {n: n for n in names}, "null", keep, field_col)
+    return fields_to_columns(records, column_names(names, keep), "null", keep, field_col)
 
 
 def decode_values(records: DataFrame, field_col: str = "field") -> DataFrame:
@@ -268,10 +300,10 @@ def stringify(df: DataFrame, columns: Sequence[str] | None = None, null_as: str
     wanted = set(df.columns if columns is None else columns)
 
     def text(c: str) -> Column:
-        t = F.col(c).cast("string")
+        t = named(c).cast("string")
         return (t if null_as is None else F.coalesce(t, F.lit(null_as))).alias(c)
 
-    return df.select(*[text(c) if c in wanted else F.col(c) for c in df.columns])
+    return df.select(*[text(c) if c in wanted else named(c) for c in df.columns])
 
 
 def has_field(fields, name: str) -> Column:
@@ -294,19 +326,28 @@ def latest_page_copies(pages: DataFrame) -> DataFrame:
     return numbered.withColumn("__copy", F.row_number().over(newest_first)).where("__copy = 1").drop("__copy")
 
 
+def _last_parsed(value: Column) -> Column:
+    """A value of a run's last page, passing over pages where it does not parse.
+
+    The last page has the greatest number, then landing time, then page id.
+    """
+    place = F.struct("pagenumber_int", "landed_at", "page_id", value.alias("value"))
+    return F.max(F.when(value.isNotNull(), place))["value"]
+
+
 def run_pages(pages: DataFrame) -> DataFrame:
     """One row per run from the page table alone: total, size, pages needed and landed.
 
-    ``total`` and ``size`` are the run's envelope text read as integers after
-    trimming (the greatest value when pages disagree). ``pages_complete``
+    ``total`` and ``size`` are the last page's envelope text read as integers
+    after trimming, since a total may change during a run. ``pages_complete``
     means the distinct page numbers are exactly 1..pages_needed; a total that
     does not parse makes it false.
     """
     numbered = pages.withColumn("pagenumber_int", as_int("pagenumber"))
     per_run = numbered.groupBy("batch_id").agg(
         F.first("appid").alias("appid"),
-        F.max(as_int("totalrecordcount", "bigint")).alias("total"),
-        F.max(as_int("pagesize")).alias("size"),
+        _last_parsed(as_int("totalrecordcount", "bigint")).alias("total"),
+        _last_parsed(as_int("pagesize")).alias("size"),
         F.count_distinct("pagenumber_int").alias("pages_landed"),
         (F.count(F.lit(1)) - F.count_distinct("pagenumber_int")).alias("pages_repeated"),
         F.min("pagenumber_int").alias("first_page"),

@@ -18,8 +18,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from recordweave.functions.fields import field_text
 from recordweave.functions import timestamps
+from recordweave.functions._util import named
+from recordweave.functions.fields import field_text
 from recordweave.functions.timestamps import parse_compact_ts
 from recordweave.operators import aggregates, joins, merge, records, rules
 from recordweave.plans import duck
@@ -516,7 +517,8 @@ def land_feeds(spark: SparkSession, tables_dir: str, out_root: str | None = None
     )
     stage_root = f"{root}/all"
     version = snapshots.new_version(stage_root)
-    staged.write.partitionBy("appid").parquet(version)
+    # a few files per feed, however many tasks read the pages; a large feed is split
+    staged.hint("rebalance", "appid").write.partitionBy("appid").parquet(version)
     per_feed = counts.get
     for appid in FEEDS:
         log.info("feed %s staged %d records", appid, per_feed.get(appid, 0))
@@ -537,12 +539,6 @@ def _action_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recs.where(field_text("field", "LAST_UPDATE") >= F.lit(CORE_CUTOFF_TEXT))
 
 
-def staged_action_feed(recs: DataFrame, appid: str, names) -> DataFrame:
-    """One action feed as all-string rows with a column per name; rows without EEEIN dropped."""
-    pivoted = records.pivot_fields(recs.where(F.col("appid") == appid), names, keep=())
-    return records.stringify(records.drop_missing_keys(pivoted, ["EEEIN"]))
-
-
 def action_snapshot_rows(spark: SparkSession, tables_dir: str, stage_dir: str | None = None) -> DataFrame:
     """The outer-merged action feeds with budget dates blanked and the action type derived.
 
@@ -558,19 +554,18 @@ def action_snapshot_rows(spark: SparkSession, tables_dir: str, stage_dir: str |
     for appid in (ACTIONS_LEFT, ACTIONS_RIGHT):
         if not found.get(appid, ([], False))[1]:
             raise RuntimeError(f"feed {appid} yielded no rows")
-    names = {appid: found[appid][0] for appid in (ACTIONS_LEFT, ACTIONS_RIGHT)}
-    if stage_dir is None:
-        left = staged_action_feed(recs, ACTIONS_LEFT, names[ACTIONS_LEFT])
-        right = staged_action_feed(recs, ACTIONS_RIGHT, names[ACTIONS_RIGHT])
-    else:
-        every_name = list(dict.fromkeys(names[ACTIONS_LEFT] + names[ACTIONS_RIGHT]))
-        both = records.stringify(
-            records.drop_missing_keys(records.pivot_fields(recs, every_name, keep=("appid",)), ["EEEIN"])
-        )
+    every_name = list(dict.fromkeys(found[ACTIONS_LEFT][0] + found[ACTIONS_RIGHT][0]))
+    columns = records.column_names(every_name, ["appid"])
+    both = records.stringify(
+        records.drop_missing_keys(records.pivot_fields(recs, every_name, keep=("appid",)), ["EEEIN"])
+    )
+    if stage_dir is not None:
         both.write.partitionBy("appid").parquet(stage_dir)
-        staged = spark.read.parquet(stage_dir)
-        left = staged.where(F.col("appid") == ACTIONS_LEFT).select(*names[ACTIONS_LEFT])
-        right = staged.where(F.col("appid") == ACTIONS_RIGHT).select(*names[ACTIONS_RIGHT])
+        both = spark.read.parquet(stage_dir)
+    left, right = (
+        both.where(F.col("appid") == appid).select(*[named(columns[name]) for name in found[appid][0]])
+        for appid in (ACTIONS_LEFT, ACTIONS_RIGHT)
+    )
     merged = joins.outer_merge(left, rules.blank_by_status(right), "EEEIN")
     merged = rules.blank_by_status(merged)
     return rules.map_codes(merged, "E2")
@@ -617,14 +612,14 @@ def validated_snapshot(spark: SparkSession, tables_dir: str, out_root: str | Non
     log.info("snapshot shape: %d rows, %d columns", counts["rows"], len(columns))
     staged = snapshots.read_current(spark, f"{root}/snapshot")
     if counts["corrections"]:
-        write_csv(staged.where("__correction").select(*columns).withColumn("CorrectionFlag", F.lit("True")), f"{root}/corrections")
+        write_csv(staged.where("__correction").select(*map(named, columns)).withColumn("CorrectionFlag", F.lit("True")), f"{root}/corrections")
     if counts["errors"]:
         snapshots.publish(staged.where("__error").select("SSSN"), f"{root}/errors")
         accepted = staged.where(~F.col("__violation"))
-        write_csv(accepted.select(*columns), f"{root}/accepted")
+        write_csv(accepted.select(*map(named, columns)), f"{root}/accepted")
     else:
         accepted = staged
-    return accepted.select(*columns)
+    return accepted.select(*map(named, columns))
 
 
 # --- checking SQL (DuckDB) ----------------------------------------------------------------------
@@ -647,17 +642,19 @@ SELECT p.page_id, p.batch_id, p.appid, {_PN('p.pagenumber')} AS pagenumber, c.cu
 FROM feed_pages p LEFT JOIN cuts c USING (batch_id)
 WHERE c.cut IS NULL OR {_PN('p.pagenumber')} < c.cut"""
 
+_LAST = "last({value} ORDER BY pn NULLS FIRST, landed_at, page_id) FILTER ({value} IS NOT NULL)"
+
 _LATEST_COPIES = f"""
 numbered AS (SELECT *, {_PN()} AS pn FROM feed_pages),
 latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, pn ORDER BY landed_at DESC, page_id DESC) AS rn
                           FROM numbered) WHERE rn = 1),
 runs AS (
-  SELECT batch_id, any_value(appid) AS appid, max(TRY_CAST(trim(totalrecordcount) AS BIGINT)) AS total,
-         max({_PN('pagesize')}) AS size, count(DISTINCT pn) AS pages_landed,
+  SELECT batch_id, any_value(appid) AS appid, {_LAST.format(value="TRY_CAST(trim(totalrecordcount) AS BIGINT)")} AS total,
+         {_LAST.format(value=_PN('pagesize'))} AS size, count(DISTINCT pn) AS pages_landed,
          count(*) - count(DISTINCT pn) AS pages_repeated, min(pn) AS lo, max(pn) AS hi,
          count(*) FILTER (WHERE pn IS NULL) AS unnumbered
   FROM numbered GROUP BY batch_id),
-needed AS (SELECT *, CASE WHEN total IS NOT NULL THEN CAST(greatest(1, ceil(total / size)) AS BIGINT) END AS pages_needed,
+needed AS (SELECT *, CASE WHEN total IS NOT NULL AND size > 0 THEN CAST(greatest(1, ceil(total / size)) AS BIGINT) END AS pages_needed,
                   coalesce(unnumbered = 0 AND lo = 1 AND hi = CAST(greatest(1, ceil(total / size)) AS BIGINT)
                            AND pages_landed = CAST(greatest(1, ceil(total / size)) AS BIGINT), false) AS pages_complete
            FROM runs)"""

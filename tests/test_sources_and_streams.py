@@ -7,14 +7,17 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordweave.operators import joins, merge
+from recordweave.plans import status
 from recordweave.plans.feeds import integration_rows
 from recordweave.sources import snapshots
 from recordweave.sources.csv import read_csv_strings, read_current_csv, write_csv
 from recordweave.streaming import landing
 from recordweave.streaming import feeds as stream_feeds
 from recordweave.streaming import status as stream_status
+from tests.helpers import rows
 
 TEXT = "a string, b string"
 
@@ -79,12 +82,31 @@ def test_materialize_refuses_repeated_keys(spark, work_dir):
 def test_append_rows_with_defaults(spark, work_dir):
     rows = spark.createDataFrame([("r1", "Open"), ("r1", "Open")], "request_id string, request_status string")
     cols = ["run_id", "request_id", "request_status", "operation"]
-    snapshots.append_rows(rows, f"{work_dir}/log", cols, {"run_id": 1, "operation": "APPEND"})
-    snapshots.append_rows(rows, f"{work_dir}/log", cols, {"run_id": 2, "operation": "APPEND"})
-    log = spark.read.parquet(f"{work_dir}/log").collect()
+    for run_id in (1, 2):
+        snapshots.append_rows(rows, f"{work_dir}/log", run_id, cols, {"run_id": run_id, "operation": "APPEND"})
+    log = snapshots.read_runs(spark, f"{work_dir}/log").collect()
     assert Counter(r.run_id for r in log) == Counter({1: 2, 2: 2})
 
 
+def test_a_repeated_run_replaces_its_log_rows(spark, small_tables, work_dir):
+    first = rows(status.audit_log(spark, small_tables, run_id=1, log_path=f"{work_dir}/log"))
+    status.audit_log(spark, small_tables, run_id=12, log_path=f"{work_dir}/log")
+    assert rows(status.audit_log(spark, small_tables, run_id=1, log_path=f"{work_dir}/log")) == first
+    log = snapshots.read_runs(spark, f"{work_dir}/log")
+    assert Counter(r.run_id for r in log.collect()) == Counter({1: sum(first.values()), 12: sum(first.values())})
+    for _ in range(2):
+        status.sync_status(spark, small_tables, out_root=f"{work_dir}/sync", run_id=1)
+    assert snapshots.read_runs(spark, f"{work_dir}/sync/log").count() == sum(first.values())
+
+
+def test_a_report_has_few_files_however_many_tasks_write_it(spark, work_dir):
+    df = spark.range(0, 4000, 1, 40).select((F.col("id") % 2).alias("kind"), "id")
+    version = snapshots.export_report(df, f"{work_dir}/report", partition_by=["kind"])
+    files = [name for _, _, names in os.walk(version) for name in names if name.endswith(".csv")]
+    assert len(files) <= 4
+    assert read_csv_strings(spark, version).count() == 4000
+
+
 def test_export_report_partitions(spark, work_dir):
     df = spark.createDataFrame([("a vs b", "x", None), ("a vs c", "", "y")], "analysis_type string, k string, v string")
     version = snapshots.export_report(df, f"{work_dir}/report", partition_by=["analysis_type"])
