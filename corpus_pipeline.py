@@ -19,6 +19,10 @@ from recordweave.llm.simhash import near_duplicate_groups
 from recordweave.session import fresh_dir, read_table
 
 
+#: A passage of over 50 words has at least about so many bytes in the languages at hand; 400 would spare many.
+PASSAGE_BYTES = 250
+
+
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """The columns of ``docs``, with the character count of the changed text where there is one."""
     if "n_chars" in docs.columns:
@@ -28,12 +32,12 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules. Each row is judged on its own; one with a NULL text goes."""
     return with_quality(docs).where("kept").select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that many documents share from all but one of them."""
+    """Drop lines that many documents share from all but one of them; a NULL text becomes empty."""
     return _with_text(docs, drop_common_lines(docs))
 
 
@@ -53,13 +57,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that occur more than once. A character cut in half becomes U+FFFD."""
-    left = remove_repeats(docs)
+    """Cut passages of `PASSAGE_BYTES` that occur more than once, from every text.
+
+    A character cut in half becomes U+FFFD; a NULL text becomes empty.
+    """
+    left = remove_repeats(docs, width=PASSAGE_BYTES)
     return _with_text(docs, left.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the remaining texts into training sequences."""
+    """Pack the remaining texts into training sequences. Rows that repeat an id are packed each on their own."""
     return pack(docs, tokenizer_path(WORD_TOKENIZER), window=CONTEXT)
 
 
