@@ -35,3 +35,27 @@ def test_repeated_and_null_ids_keep_one_copy_of_each_text(spark, small_tables):
     assert sorted(left, key=str) == sorted([(a, 1), (b, None), (c, None), (d, 2), (e, 3)], key=str)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_tables)
     assert {row.doc_id for row in packed.collect()} == {1, 2, 3, None}
+
+
+def test_passages_of_over_fifty_words_do_not_stay_twice(spark, small_tables):
+    rng = np.random.default_rng(8)
+
+    def prose(words: int) -> str:
+        """Made-up words, so that only planted passages repeat."""
+        return " ".join("".join(rng.choice([*"aeinorst"], rng.integers(3, 8))) for _ in range(words))
+
+    passages = [prose(51) for _ in range(6)]
+    assert all(250 < len(passage) < 400 for passage in passages)
+    texts = [f"{prose(90)} {passages[i % 6]} {prose(90)}" for i in range(24)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    left = {row.doc_id: row.text for row in corpus_pipeline.drop_repeated_passages(spark, docs, small_tables).collect()}
+    for i, text in enumerate(texts):
+        assert passages[i % 6][10:-10] not in left[i]
+        assert left[i][:400] == text[:400] and left[i][-400:] == text[-400:]
+
+
+def test_empty_tables_pass_through_all_stages(spark, small_tables):
+    docs = read_table(spark, small_tables, "documents").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, small_tables).checkpoint()
+        assert docs.count() == 0
