@@ -1,4 +1,4 @@
-"""A Spark data source that fetches a paged feed endpoint in parallel.
+"""Spark data sources that fetch a paged feed endpoint in parallel.
 
 The endpoint takes a JSON request ``{appid, pagenumber, pagesize, filter}``
 and answers with one page: ``{appid, pagenumber, pagesize, totalrecordcount,
@@ -11,11 +11,13 @@ executors ranges of ``pagesPerTask`` pages (default 20) out of
 endpoint, follows from the cores given to the job. A request that fails with a
 connection error, 429 or a server error is repeated up to ``retries`` times
 (default 5), waiting twice as long each time.
-Each output row is one page with its envelope and records, in the landing
+
+``paged_feed`` gives one row for each page with its envelope and records, in the landing
 layout of ``recordweave.streaming.landing``, so the result can be written
-to the landing folder as it is.
+to the landing folder as it is. ``feed_records`` gives one row for each record, with the
+fields named in its schema as columns; a ``where`` on them reaches the request.
 
-Options: ``url``, ``appid``, ``pageSize`` (default 5000), ``batchId`` (required: names the run),
+Options: ``url``, ``appid``, ``pageSize`` (default 5000), ``batchId`` (names the run; required for pages),
 ``filterField``/``filterOperand``/``filterValue`` (one source-side
 predicate), and ``authEnv``: the name of an
 environment variable on the executors holding ``user:password`` for Basic
@@ -34,7 +36,17 @@ import urllib.error
 import urllib.request
 from datetime import datetime, timezone
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    GreaterThan,
+    GreaterThanOrEqual,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
+from pyspark.sql.types import StringType, StructField, StructType
 
 PAGE_SCHEMA = (
     "page_id BIGINT, batch_id BIGINT, appid STRING, pagenumber STRING, pagesize STRING, "
@@ -129,10 +141,10 @@ def page_row(options: dict, page: int, body: dict):
     )
 
 
-class PagedFeedReader(DataSourceReader):
+class FeedReader(DataSourceReader):
+    """Splits the pages of a feed into ranges."""
+
     def __init__(self, options: dict):
-        if "batchid" not in options:
-            raise ValueError("the option batchId must name the run")
         self.options = options
 
     def partitions(self):
@@ -145,9 +157,54 @@ class PagedFeedReader(DataSourceReader):
         step = int(self.options.get("pagespertask", 20))
         return [PageRange(lo, min(pages, lo + step - 1)) for lo in range(1, pages + 1, step)]
 
-    def read(self, partition: PageRange):
+    def bodies(self, partition: PageRange):
         for page in range(partition.first, partition.last + 1):
-            yield page_row(self.options, page, fetch_page(self.options, page))
+            yield page, fetch_page(self.options, page)
+
+
+class PagedFeedReader(FeedReader):
+    def __init__(self, options: dict):
+        if "batchid" not in options:
+            raise ValueError("the option batchId must name the run")
+        super().__init__(options)
+
+    def read(self, partition: PageRange):
+        for page, body in self.bodies(partition):
+            yield page_row(self.options, page, body)
+
+
+#: Predicates the endpoint understands; equality first, since it leaves the fewest records.
+OPERANDS = {EqualTo: "=", GreaterThanOrEqual: ">=", GreaterThan: ">", LessThanOrEqual: "<=", LessThan: "<"}
+
+
+class FeedRecordsReader(FeedReader):
+    """The records of good pages; a page with any status but ``S`` fails the job."""
+
+    def __init__(self, options: dict, columns: list[str]):
+        super().__init__(options)
+        self.columns = columns
+
+    def pushFilters(self, filters):
+        """Put one predicate into the request, which has room for one.
+
+        Spark checks all of them again, so an endpoint that compares more loosely
+        (without regard to case, say) does no harm.
+        """
+        known = [each for each in filters if type(each) in OPERANDS and isinstance(each.value, str)]
+        if known and not self.options.get("filterfield"):
+            first = min(known, key=lambda each: list(OPERANDS).index(type(each)))
+            pushed = {"filterfield": first.attribute[0], "filteroperand": OPERANDS[type(first)], "filtervalue": first.value}
+            self.options = self.options | pushed
+        return filters
+
+    def read(self, partition: PageRange):
+        for page, body in self.bodies(partition):
+            if body.get("status") != "S":
+                raise ValueError(f"page {page} of feed {self.options['appid']} has status {body.get('status')!r}")
+            for row in body.get("row") or []:
+                entries = [_field(entry) for entry in row.get("field") or []]
+                texts = {name: _text(number) if value is None else value for name, value, number in entries}
+                yield tuple(map(texts.get, self.columns))
 
 
 class PagedFeedSource(DataSource):
@@ -164,6 +221,19 @@ class PagedFeedSource(DataSource):
         return PagedFeedReader(_normalized(self.options))
 
 
+class FeedRecordsSource(DataSource):
+    """``spark.read.format("feed_records").schema("PERNR STRING, ...")`` once registered."""
+
+    @classmethod
+    def name(cls):
+        return "feed_records"
+
+    def reader(self, schema):
+        if any(not isinstance(field.dataType, StringType) for field in schema):
+            raise ValueError("the fields of a feed are text: every column must be a STRING")
+        return FeedRecordsReader(_normalized(self.options), schema.names)
+
+
 def read_paged_feed(spark, url: str, appid: str, **options):
     """All pages of one feed run as a DataFrame of landed pages."""
     spark.dataSource.register(PagedFeedSource)
@@ -171,3 +241,18 @@ def read_paged_feed(spark, url: str, appid: str, **options):
     for key, value in options.items():
         reader = reader.option(key, str(value))
     return reader.load()
+
+
+def read_feed_records(spark, url: str, appid: str, fields: list[str], **options):
+    """One row for each record of a feed, with the text of the given fields; absent ones are NULL.
+
+    The last field of a name counts. A comparison of a field with a text in ``where``
+    is sent with the request, so that the endpoint leaves out other records. It must
+    order texts as Spark does, which digits of one length guarantee. Spark lets Python
+    sources see predicates only by a session setting, which this turns on.
+    """
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(FeedRecordsSource)
+    schema = StructType([StructField(name, StringType()) for name in fields])
+    reader = spark.read.format("feed_records").schema(schema).option("url", url).option("appid", appid)
+    return reader.options(**options).load()

@@ -240,6 +240,49 @@ def test_paged_feed_source_reads_every_page(monkeypatch):
     assert fields == [f for i in range(5) for f in (("PERNR", f"00{i}", None), ("FIELD1", None, i))]
 
 
+def test_a_where_on_a_feed_reaches_the_request(monkeypatch):
+    import io
+    import json
+
+    from pyspark.sql.datasource import EqualTo, GreaterThanOrEqual, IsNotNull
+
+    from recordweave.sources import paged_http
+
+    asked = []
+
+    def answer(request, timeout):
+        asked.append(json.loads(request.data))
+        fields = [{"name": "ESC02", "value": "A"}, {"name": "ESC02", "value": "S"}, {"name": "N", "value": 7}]
+        return io.BytesIO(json.dumps({"totalrecordcount": "1", "status": "S", "row": [{"field": fields}]}).encode())
+
+    monkeypatch.setattr(paged_http.urllib.request, "urlopen", answer)
+    options = {"url": "http://feeds.invalid", "appid": "stat02"}
+    reader = paged_http.FeedRecordsReader(options, ["N", "ESC02", "other"])
+    filters = [IsNotNull(("ESC02",)), GreaterThanOrEqual(("N",), "1"), EqualTo(("ESC02",), "S")]
+    assert list(reader.pushFilters(filters)) == filters  # Spark checks all of them again
+    assert [row for part in reader.partitions() for row in reader.read(part)] == [("7", "S", None)]
+    sent = {"query": [{"fieldname": "ESC02", "operand": "=", "fieldvalue": "S"}]}
+    assert len(asked) == 2 and all(body["filter"] == sent for body in asked)
+
+    chosen = paged_http.FeedRecordsReader(options | {"filterfield": "N", "filtervalue": "7"}, ["N"])
+    chosen.pushFilters(filters)
+    assert chosen.options["filterfield"] == "N"
+
+
+def test_feed_records_are_filtered_by_spark_too(spark, tmp_path):
+    import json
+
+    from recordweave.sources.paged_http import read_feed_records
+
+    # A made-up answer in a file, which cannot apply the predicate it is asked for.
+    rows = [{"field": [{"name": "PERNR", "value": "1"}, {"name": "LAST_UPDATE", "value": update}]} for update in ("2023", "2024")]
+    page = tmp_path / "page.json"
+    page.write_text(json.dumps({"totalrecordcount": "2", "status": "S", "row": [*rows, {"field": []}]}))
+    feed = read_feed_records(spark, page.as_uri(), "core01", ["PERNR", "LAST_UPDATE"])
+    assert feed.count() == 3
+    assert [tuple(r) for r in feed.where("LAST_UPDATE >= '2024'").collect()] == [("1", "2024")]
+
+
 def test_merge_statement():
     from recordweave.sources.jdbc import merge_statement
 
