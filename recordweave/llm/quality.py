@@ -3,7 +3,8 @@
 A text's character classes and its share of common words are compared with the mean
 of its language by Jensen-Shannon distance (0: equal, 1: disjoint). The means are
 taken over all documents that pass the repetition limits, for each language value
-in the data. A language written in several scripts has a mean for each, since the
+in the data. The common words of a language without a list here are those found in the
+most of its texts. A language written in several scripts has a mean for each, since the
 mean of two scripts resembles neither.
 """
 
@@ -17,13 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordweave.llm.blocks import schema_with, small_tables, with_columns
 from recordweave.llm.rolling import mixed
 
-#: Frequent function words by language code.
+#: Frequent function words by language code. Other languages get theirs from the data.
 COMMON_WORDS = {
     "de": "der die das und in zu den von ist mit sich des auf für im dem nicht ein eine als auch es an er sie".split(),
     "en": "the of and to in a is it that for as was with be by on are this from at not have or an he".split(),
@@ -39,6 +40,8 @@ CLASSES = (
     ".,;:?!'\"()-",
     "#*$%&|<>@^~_=+/\\[]{}`",
 )
+#: Common words taken from the data for each language without a list.
+LIST_SIZE = 24
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Words per window when repeats inside a text are looked for.
@@ -94,10 +97,10 @@ def script(text: str) -> str:
     return most if times[most] else ""
 
 
-def profile(text: str, lang: str | None) -> TextProfile:
+def profile(text: str, lang: str | None, lists: dict[str, list[str]] = COMMON_WORDS) -> TextProfile:
     """Profile of a text; words are separated by ASCII white space.
 
-    Common words are counted for the text's language, or for every list if it is NULL.
+    Common words are counted for the text's language, or for all of ``lists`` if it is NULL.
     """
     data = text.encode()
     words = data.split()
@@ -107,9 +110,9 @@ def profile(text: str, lang: str | None) -> TextProfile:
     found = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     lines = [line for line in data.split(b"\n") if line.split(None, 1)] if b"\n" in data else []
     common = {}
-    for code in (*COMMON_WORDS, "") if lang is None else (_word_list(lang),):
+    for code in (*lists, "") if lang is None else (_list_name(lang, lists),):
         counts = []
-        for word in COMMON_WORDS.get(code, ()):
+        for word in lists.get(code, ()):
             own = (numbers.get(word.encode()), numbers.get(word.capitalize().encode()))
             counts.append(sum(int(each[i]) for i in {*own} - {None}))
         common[code] = np.array([*counts, len(words) - sum(counts)], float) / max(len(words), 1)
@@ -161,8 +164,8 @@ class Limits:
     min_words: int = 50
 
 
-def _word_list(lang: str | None) -> str:
-    return lang if lang in COMMON_WORDS else ""
+def _list_name(lang: str | None, lists: dict[str, list[str]]) -> str:
+    return lang if lang in lists else ""
 
 
 class References:
@@ -175,7 +178,8 @@ class References:
 
     MINOR = 0.05
 
-    def __init__(self, sums: dict[tuple[str | None, str], np.ndarray]):
+    def __init__(self, sums: dict[tuple[str | None, str], np.ndarray], lists: dict[str, list[str]]):
+        self.lists = lists
         totals: dict[str | None, np.ndarray] = {}
         for (lang, _), found in sums.items():
             totals[lang] = totals.get(lang, 0) + found
@@ -188,7 +192,7 @@ class References:
             if name and (lang is None or found[0] >= self.MINOR * totals[lang][0]):
                 self.own[lang, name] = mean
                 if lang is not None:
-                    self.by_script[name].append((_word_list(lang), mean))
+                    self.by_script[name].append((_list_name(lang, lists), mean))
 
     def distances(self, own: TextProfile, lang: str | None, name: str) -> tuple[float, float] | None:
         """Class and word distance of a text from its language, or None without a reference.
@@ -199,7 +203,7 @@ class References:
         if lang is None and name in self.by_script:
             return min((_distances(own, *each) for each in self.by_script[name]), key=sum)
         mean = self.own.get((lang, name), self.main.get(lang))
-        return None if mean is None else _distances(own, _word_list(lang), mean)
+        return None if mean is None else _distances(own, _list_name(lang, self.lists), mean)
 
 
 def _distances(own: TextProfile, words: str, mean: np.ndarray) -> tuple[float, float]:
@@ -207,21 +211,43 @@ def _distances(own: TextProfile, words: str, mean: np.ndarray) -> tuple[float, f
     return js_distance(own.classes, mean[:split]), js_distance(own.common[words], mean[split:])
 
 
+def word_lists(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, list[str]]:
+    """`COMMON_WORDS`, and for every other language the words found in the most of its texts.
+
+    A text counts once for each of its words, so that one which repeats itself weighs no
+    more than others. Words of a single text are not common. Texts are read only if there
+    is a language without a list.
+    """
+    lang = F.col(lang_col).cast("string")
+    others = docs.where(lang.isNotNull() & ~lang.isin(*COMMON_WORDS))
+    if others.select(lang_col).isEmpty():
+        return COMMON_WORDS
+    words = F.array_distinct(F.split(F.lower(text_col), r"[\x20\x09-\x0D]+"))
+    texts = others.select(lang.alias("lang"), F.explode(words).alias("word")).where("word != ''")
+    counts = texts.groupBy("lang", "word").agg(F.count("*").alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    found: dict[str, list[str]] = defaultdict(list)
+    for code, word in counts.withColumn("place", place).where(F.col("place") <= LIST_SIZE).select("lang", "word").collect():
+        found[code].append(word)
+    return COMMON_WORDS | found
+
+
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> References:
     """The references of all language values in ``docs``.
 
     Taken over every document that passes the repetition limits. One short array for
     each language value and script is collected, however many documents there are.
     """
+    lists = word_lists(docs, text_col, lang_col)
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[str | None, str], np.ndarray] = {}
         for batch in small_tables(batches):
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = profile(text or "", lang)
+                own = profile(text or "", lang, lists)
                 if not own.base_failed:
                     key = lang, script(text)
-                    found = np.concatenate(([1.0], own.classes, own.common[_word_list(lang)]))
+                    found = np.concatenate(([1.0], own.classes, own.common[_list_name(lang, lists)]))
                     sums[key] = sums.get(key, 0) + found
         rows = [(*key, bin_, float(value)) for key, found in sums.items() for bin_, value in enumerate(found)]
         kinds = (pa.string(), pa.string(), pa.int32(), pa.float64())
@@ -234,7 +260,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     found: dict[tuple[str | None, str], dict[int, float]] = defaultdict(dict)
     for lang, name, bin_, value in sums.groupBy("lang", "script", "bin").agg(F.sum("value")).collect():
         found[lang, name][bin_] = value
-    return References({key: np.array([own[i] for i in range(len(own))]) for key, own in found.items()})
+    return References({key: np.array([own[i] for i in range(len(own))]) for key, own in found.items()}, lists)
 
 
 def with_quality(
@@ -261,7 +287,7 @@ def with_quality(
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in small_tables(batches):
             texts, langs = rows.column(text_col).to_pylist(), rows.column(lang_col).cast(pa.string()).to_pylist()
-            found = [profile(text or "", lang) for text, lang in zip(texts, langs)]
+            found = [profile(text or "", lang, references.lists) for text, lang in zip(texts, langs)]
             verdicts = [judge(*each) for each in zip(texts, found, langs)]
             counts = {name: pa.array([getattr(own, name) for own in found], pa.int64()) for name in COUNTS}
             yield from with_columns(

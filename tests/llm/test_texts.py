@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from recordweave.llm.fingerprints import likeness, weighted_fingerprints
 from recordweave.llm.license_scan import NOTICES, license_notices
 from recordweave.llm.packing import pack
-from recordweave.llm.quality import WINDOW, js_distance, with_quality
+from recordweave.llm.quality import COMMON_WORDS, LIST_SIZE, WINDOW, js_distance, with_quality, word_lists
 from recordweave.llm.queries import PIECE_MODEL, WORD_TOKENIZER, tokenizer_path
 from recordweave.llm.sentencepiece_codec import with_piece_ids
 from recordweave.llm.sharding import shard_of, with_slots
@@ -177,6 +177,23 @@ def test_quality_judges_each_language_and_script_by_itself(spark):
     assert with_quality(docs).where("kept != good").count() == 0
 
 
+def test_quality_finds_the_common_words_of_other_languages(spark):
+    rng = np.random.default_rng(5)
+    common = ["ja", "on", "ei", "se", "että", "oli"]  # a made-up language with six function words
+
+    def prose(share: float) -> str:
+        words = ["".join(rng.choice([*"aeiklmnostu"], 7)) for _ in range(200)]
+        return " ".join(str(rng.choice(common)) if rng.random() < share else word for word in words) + "."
+
+    rows = [("fi", prose(0.5), True) for _ in range(60)] + [("fi", prose(0), False), ("fi", None, False), ("en", "the " * 9, False)]
+    docs = spark.createDataFrame(rows, "lang string, text string, good boolean")
+    found = word_lists(docs)
+    assert set(found["fi"][: len(common)]) == set(common) and len(found["fi"]) <= LIST_SIZE
+    assert found | {"fi": None} == COMMON_WORDS | {"fi": None}
+    assert with_quality(docs).where("kept != good").count() == 0
+    assert word_lists(docs.where("lang = 'en'")) == COMMON_WORDS == word_lists(docs.limit(0))
+
+
 def test_fingerprints_estimate_generalised_jaccard(spark):
     rng = np.random.default_rng(5)
     words = [f"w{i}" for i in range(300)]
