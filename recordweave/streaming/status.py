@@ -7,15 +7,19 @@ Per micro-batch of ``request_updates`` rows:
   the previous batch, so each batch costs the size of the state, not of all
   updates so far. Once the available updates are in, the requests table is derived
   from that state and published, whatever order they arrived in;
-* distinct update rows not logged in an earlier batch are logged as in
-  ``operators.merge.audit_log``; the log itself records which rows were seen.
-
-Every write goes through the epoch store, so a replayed batch replaces its
-earlier attempt and the checkpoint lets a stopped job resume.
+* update rows not seen before are logged as in ``operators.merge.audit_log``. Spark's
+  state store remembers the rows, so a batch looks up its own rows only and never
+  reads the log. On a cluster set ``spark.sql.streaming.stateStore.providerClass`` to
+  the RocksDB provider, which keeps them on disk.
+
+The two are streams of their own over the same files. Every write goes through the
+epoch store, so a replayed batch replaces its earlier attempt and the checkpoints let
+a stopped job resume.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +49,12 @@ def _state(spark: SparkSession, root: str, before: int | None = None) -> DataFra
     return spark.read.schema(STATE_SCHEMA).parquet(paths[-1])
 
 
+def _run(stream: DataFrame, batch_job: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand every batch that is available now to ``batch_job``."""
+    writer = stream.writeStream.foreachBatch(batch_job).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def stream_status_sync(
     spark: SparkSession,
     updates_dir: str,
@@ -52,11 +62,10 @@ def stream_status_sync(
     codes: DataFrame,
     work_root: str,
     max_files_per_trigger: int | None = None,
-    compact_every: int = 16,
 ) -> DataFrame:
     """Process the update files now in ``updates_dir``, then stop; returns the requests table.
 
-    ``work_root`` holds the checkpoint, the state, the log (``<work_root>/log``,
+    ``work_root`` holds the checkpoints, the state, the log (``<work_root>/log``,
     read with ``read_log``) and the requests snapshots. Calling again with the
     same ``work_root`` resumes after the last processed batch.
 
@@ -73,21 +82,13 @@ def stream_status_sync(
         state = merge.combine_update_states(_state(spark, state_root, epoch_id), batch_state)
         epochs.write_epoch(state, state_root, epoch_id)
 
-        rows = batch.select(*SEEN_COLUMNS).distinct()
-        logged = epochs.read_epochs(spark, log_root, LOG_SCHEMA, before=epoch_id)
-        seen = logged.where(F.col("operation") != merge.OP_NOT_FOUND).select(*SEEN_COLUMNS)
-        log_rows = merge.audit_log(rows.subtract(seen), requests, codes, int(epoch_id), datetime.now())
+    def log(unseen: DataFrame, epoch_id: int) -> None:
+        log_rows = merge.audit_log(unseen, requests, codes, int(epoch_id), datetime.now())
         epochs.write_epoch(log_rows, log_root, epoch_id)
-        epochs.compact_every(spark, log_root, LOG_SCHEMA, epoch_id, compact_every)
-
-    query = (
-        read_stream_files(spark, updates_dir, UPDATE_SCHEMA, max_files_per_trigger)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{work_root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    updates = read_stream_files(spark, updates_dir, UPDATE_SCHEMA, max_files_per_trigger)
+    _run(updates, apply, f"{work_root}/checkpoint")
+    _run(updates.select(*SEEN_COLUMNS).dropDuplicates(), log, f"{work_root}/log-checkpoint")
     updated = merge.apply_update_state(requests, _state(spark, state_root), "request_id", "request_status_id")
     snapshots.publish(updated, requests_root)
     return snapshots.read_current(spark, requests_root)

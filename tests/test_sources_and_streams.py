@@ -205,6 +205,16 @@ def test_stream_status_sync_matches_batch(spark, work_dir):
     assert ops[("r2", "Bogus", "RequestStatusID not found")] == 1
     assert ops[("r9", "Open", "NO CHANGE")] == 1
 
+    # a later file repeats one row and brings a new one: only the new one is logged
+    again = [("r3", "Closed", "c", "c", t + dt.timedelta(days=1)), ("r3", "Open", "c", "c", t)]
+    spark.createDataFrame(again, stream_status.UPDATE_SCHEMA).coalesce(1).write.parquet(f"{work_dir}/updates/slice-2")
+    stream_status.stream_status_sync(spark, f"{work_dir}/updates/*", requests, codes, f"{work_dir}/job")
+    later = stream_status.read_log(spark, f"{work_dir}/job").collect()
+    assert Counter(map(tuple, later)) - Counter(map(tuple, log)) == Counter(
+        tuple(r) for r in later if (r.request_id, r.request_status) == ("r3", "Open")
+    )
+    assert len(later) == len(log) + 1
+
 
 # --- paged endpoint --------------------------------------------------------------------------
 
