@@ -400,3 +400,17 @@ def test_pages_of_different_feeds_and_runs_have_their_own_ids():
 
     ids = {page_id(feed, run, page) for feed in ("core01", "stat02") for run in (1, 2) for page in (1, 1_000_001, 2**40)}
     assert len(ids) == 12 and all(0 <= own < 2**63 for own in ids)
+
+
+def _data_files(folder):
+    return [f for _, _, files in os.walk(folder) for f in files if f.startswith("part-") and ".csv" in f]
+
+
+def test_the_action_snapshot_is_written_compressed(spark, data_root, work_dir):
+    from recordweave.plans import feeds
+
+    tables = os.path.join(data_root, "sf0.01")
+    stored = feeds.action_snapshot(spark, tables, work_dir)
+    files = _data_files(work_dir)
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    assert stored.count() == feeds.action_snapshot_rows(spark, tables).count()
