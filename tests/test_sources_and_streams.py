@@ -414,3 +414,12 @@ def test_the_action_snapshot_is_written_compressed(spark, data_root, work_dir):
     files = _data_files(work_dir)
     assert files and all(f.endswith(".csv.gz") for f in files)
     assert stored.count() == feeds.action_snapshot_rows(spark, tables).count()
+
+
+def test_outputs_of_the_validated_snapshot_are_written_compressed(spark, data_root, work_dir):
+    from recordweave.plans import feeds
+
+    feeds.validated_snapshot(spark, os.path.join(data_root, "sf0.01"), work_dir)
+    for output in ("corrections", "accepted"):
+        files = _data_files(f"{work_dir}/{output}")
+        assert files and all(f.endswith(".csv.gz") for f in files)
