@@ -46,3 +46,10 @@ def test_outer_merge_spreads_a_large_key(sides):
     merged = joins.outer_merge(left, right, "k")
     assert found(merged) == found(left.join(right, "k", "full"))
     assert tasks_with_pairs(merged) > 1
+
+
+def test_joined_feeds_spread_a_large_key(sides):
+    left, right = sides
+    joined = joins.join_feeds(left, right, "k")
+    assert found(joined) == found(left.join(right, "k", "inner"))
+    assert tasks_with_pairs(joined) > 1
