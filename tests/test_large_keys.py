@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from recordweave.functions.timestamps import later_of
 from recordweave.operators import joins, keyed
 
 CONF = {
@@ -53,3 +54,11 @@ def test_joined_feeds_spread_a_large_key(sides):
     joined = joins.join_feeds(left, right, "k")
     assert found(joined) == found(left.join(right, "k", "inner"))
     assert tasks_with_pairs(joined) > 1
+
+
+def test_later_times_of_a_large_key_are_picked_in_several_tasks(sides):
+    left, right = sides
+    later = joins.join_feeds(left, right, "k").withColumn("later", later_of("a", "b"))
+    wanted = Counter((k, a, b, a if a > b else b) for (k, a, b), n in found(left.join(right, "k")).items() for _ in range(n))
+    assert Counter(tuple(r) for r in later.select("k", "a", "b", "later").collect()) == wanted
+    assert tasks_with_pairs(later) > 1
