@@ -425,16 +425,22 @@ def missing_page_numbers(pages: DataFrame, summary: DataFrame) -> DataFrame:
     return blocks.select("batch_id", F.explode(numbers).alias("pagenumber"), "appid")
 
 
-def staged_records(pages: DataFrame, records: DataFrame) -> DataFrame:
-    """Records of complete runs, from the last-landed copy of each page number.
+def staged_pages(pages: DataFrame) -> DataFrame:
+    """Of complete runs, the last-landed copy of each page number.
 
     A run is complete when its distinct page numbers are exactly
     1..max(1, ceil(total/size)); status is not judged here.
     """
     summary = run_pages(pages).where("pages_complete").select("batch_id")
     latest = latest_page_copies(pages).join(summary, "batch_id", "left_semi")
-    return records.join(
-        latest.select("page_id", "appid", "batch_id", F.col("pagenumber_int").alias("pagenumber")),
-        "page_id",
-        "inner",
-    ).select("appid", "batch_id", "pagenumber", "pos", "field")
+    return latest.select("page_id", "appid", "batch_id", F.col("pagenumber_int").alias("pagenumber"))
+
+
+def staged_records(pages: DataFrame, records: DataFrame) -> DataFrame:
+    """Records of the pages that ``staged_pages`` keeps."""
+    return records_on(staged_pages(pages), records)
+
+
+def records_on(staged: DataFrame, records: DataFrame) -> DataFrame:
+    """The records on the given pages, with feed, run and page number."""
+    return records.join(staged, "page_id", "inner").select("appid", "batch_id", "pagenumber", "pos", "field")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordweave.operators import records as rec_ops
+from recordweave.session import fresh_dir
 
 FIELD_TYPE = "ARRAY<STRUCT<name: STRING, value: STRING, number: BIGINT>>"
 
@@ -78,9 +79,15 @@ def land_pages(
 
 
 def staged_from_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Records of complete runs over everything landed so far (as ``land_feeds`` stages them)."""
+    """Records of complete runs over everything landed so far (as ``land_feeds`` stages them).
+
+    The pages to take are stored first. Their size is then known when the records
+    are joined to them, and the records stay in place while it is small.
+    """
     flat = spark.read.parquet(store_dir)
-    return rec_ops.staged_records(pages_of(flat), records_of(flat))
+    staged = fresh_dir(spark, "staged_pages")
+    rec_ops.staged_pages(pages_of(flat)).write.parquet(staged)
+    return rec_ops.records_on(spark.read.parquet(staged), records_of(flat))
 
 
 def read_stream_files(spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:

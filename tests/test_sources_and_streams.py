@@ -423,3 +423,10 @@ def test_outputs_of_the_validated_snapshot_are_written_compressed(spark, data_ro
     for output in ("corrections", "accepted"):
         files = _data_files(f"{work_dir}/{output}")
         assert files and all(f.endswith(".csv.gz") for f in files)
+
+
+def test_staging_landed_records_does_not_shuffle_them(spark, work_dir, landed_pages, capsys):
+    _write_slices(landed_pages, f"{work_dir}/landing", [[1, 2, 3, 4, 5, 6, 7]])
+    landing.land_pages(spark, f"{work_dir}/landing/*", f"{work_dir}/store", f"{work_dir}/ckpt")
+    landing.staged_from_store(spark, f"{work_dir}/store").explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
