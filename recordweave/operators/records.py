@@ -81,6 +81,17 @@ def bad_page_runs(pages: DataFrame, good: str = "S") -> DataFrame:
     )
 
 
+def before_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Rows that `gate_pages` would keep, given the cuts found so far instead of all pages.
+
+    ``rows`` have their page's ``batch_id`` and ``pagenumber``; ``cuts`` are rows of
+    `bad_page_runs`, possibly several per run.
+    """
+    first = cuts.groupBy(F.col("batch_id").alias("__run")).agg(F.min("cut").alias("__cut"))
+    kept = F.col("__cut").isNull() | (as_int("pagenumber") < F.col("__cut"))
+    return rows.join(first, F.col("batch_id").eqNullSafe(F.col("__run")), "left").where(kept).select(*rows.columns)
+
+
 def feed_records(
     pages: DataFrame,
     records: DataFrame,

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -73,18 +74,18 @@ def feed(spark: SparkSession, tables_dir: str, appid: str, gated: bool = False)
     return records.feed_records(pages, _records(spark, tables_dir), appid)
 
 
-def _core(df: DataFrame) -> DataFrame:
+def _core(df: DataFrame, *more: str) -> DataFrame:
     return df.select(
-        "page_id", "pos", "landed_at", "batch_id",
+        "page_id", "pos", "landed_at", "batch_id", *more,
         field_text("field", "PERNR").alias("pern"),
         field_text("field", "FIELD1").alias("field1"),
         field_text("field", "LAST_UPDATE").alias("raw_update"),
     ).withColumn("last_update", parse_compact_ts("raw_update"))
 
 
-def _status(df: DataFrame) -> DataFrame:
+def _status(df: DataFrame, *more: str) -> DataFrame:
     return df.select(
-        "page_id", "pos", "landed_at", "batch_id",
+        "page_id", "pos", "landed_at", "batch_id", *more,
         field_text("field", "PERNR").alias("pern"),
         field_text("field", "FIELD2").alias("field2"),
         field_text("field", "ESC02").alias("esc02"),
@@ -295,26 +296,25 @@ def integration_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integration_rows(_pages(spark, tables_dir), _records(spark, tables_dir))
 
 
-def gated_picks(pages: DataFrame, recs: DataFrame) -> DataFrame:
-    """Every gated record of the two feeds as ``(appid, batch_id, pern, usable, pick)``.
+def feed_picks(rows_of: Callable[[str], DataFrame], *more: str) -> DataFrame:
+    """The records of the two feeds as ``(appid, batch_id, *more, pern, usable, pick)``.
 
-    Within each run only pages before the first bad page count. core01 keeps
+    ``rows_of`` gives the records of a feed with their page's values. core01 keeps
     records whose LAST_UPDATE parses to at least the cutoff, stat02 those with
     ESC02 exactly 'S'; these are usable if they have a PERN. ``pick`` is
     ``(landed_at, page_id, pos, value, last_update)``: its order is arrival
     order, and ``value`` is FIELD1 or FIELD2.
     """
-    gated = records.gate_pages(pages)
     picks = []
     for appid, typed, value, usable in (
         (CORE, _core, "field1", F.col("last_update") >= merge.ntz_literal(CORE_CUTOFF)),
         (STATUS, _status, "field2", F.col("esc02").eqNullSafe(F.lit(STATUS_KEPT))),
     ):
-        rows = records.feed_records(gated, recs, appid)
         picks.append(
-            typed(rows).select(
+            typed(rows_of(appid), *more).select(
                 F.lit(appid).alias("appid"),
                 "batch_id",
+                *more,
                 "pern",
                 F.coalesce(F.col("pern").isNotNull() & usable, F.lit(False)).alias("usable"),
                 F.struct(*ORDER, F.col(value).alias("value"), "last_update").alias("pick"),
@@ -323,6 +323,15 @@ def gated_picks(pages: DataFrame, recs: DataFrame) -> DataFrame:
     return picks[0].unionByName(picks[1])
 
 
+def gated_picks(pages: DataFrame, recs: DataFrame) -> DataFrame:
+    """Every gated record of the two feeds, as `feed_picks` gives it.
+
+    Within each run only pages before the first bad page count.
+    """
+    gated = records.gate_pages(pages)
+    return feed_picks(lambda appid: records.feed_records(gated, recs, appid))
+
+
 def record_picks(pages: DataFrame, recs: DataFrame) -> DataFrame:
     """The usable records of `gated_picks` as ``(appid, batch_id, pern, pick)``."""
     return gated_picks(pages, recs).where("usable").drop("usable")

@@ -25,11 +25,10 @@ COMMITS = "_commits"
 COMPACTIONS = "_compactions"
 
 
-def write_epoch(df: DataFrame, root: str, epoch_id: int, partition_by=()) -> str:
+def write_epoch(df: DataFrame, root: str, epoch_id: int) -> str:
     """Write one micro-batch's rows for ``epoch_id`` and commit them."""
     path = f"{root.rstrip('/')}/e-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(path)
+    df.write.parquet(path)
     record = df.sparkSession.createDataFrame(
         [(int(epoch_id), path, datetime.now(timezone.utc).replace(tzinfo=None))],
         "epoch BIGINT, path STRING, committed_at TIMESTAMP_NTZ",
@@ -76,33 +75,18 @@ def committed_paths(spark: SparkSession, root: str, before: int | None = None) -
     return [path] + _epoch_paths(spark, root, upto, before)
 
 
-def read_epochs(
-    spark: SparkSession, root: str, schema: str, before: int | None = None, partitioned: bool = False
-) -> DataFrame:
-    """All committed rows (one attempt per epoch), or an empty frame of ``schema``.
-
-    ``partitioned`` folders are read one by one and stacked, since each has
-    its own partition layout; filters on the partition columns then prune
-    inside every folder.
-    """
+def read_epochs(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """All committed rows (one attempt per epoch), or an empty frame of ``schema``."""
     paths = committed_paths(spark, root, before)
     if not paths:
         return spark.createDataFrame([], schema)
-    if not partitioned:
-        return spark.read.schema(schema).parquet(*paths)
-    frames = [spark.read.schema(schema).parquet(p) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return spark.read.schema(schema).parquet(*paths)
 
 
-def compact(spark: SparkSession, root: str, schema: str, upto: int, partition_by=()) -> str:
+def compact(spark: SparkSession, root: str, schema: str, upto: int) -> str:
     """Fold every committed epoch up to ``upto`` into one folder and record it."""
-    rows = read_epochs(spark, root, schema, before=upto + 1, partitioned=bool(partition_by))
     path = f"{root.rstrip('/')}/c-{upto:012d}-{uuid.uuid4().hex[:8]}"
-    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-    writer.parquet(path)
+    read_epochs(spark, root, schema, before=upto + 1).write.parquet(path)
     record = spark.createDataFrame(
         [(int(upto), path, datetime.now(timezone.utc).replace(tzinfo=None))],
         "upto BIGINT, path STRING, committed_at TIMESTAMP_NTZ",
@@ -111,7 +95,7 @@ def compact(spark: SparkSession, root: str, schema: str, upto: int, partition_by
     return path
 
 
-def compact_every(spark: SparkSession, root: str, schema: str, epoch_id: int, every: int, partition_by=()) -> None:
+def compact_every(spark: SparkSession, root: str, schema: str, epoch_id: int, every: int) -> None:
     """Compact after every ``every``-th epoch."""
     if every and epoch_id > 0 and epoch_id % every == 0:
-        compact(spark, root, schema, epoch_id, partition_by)
+        compact(spark, root, schema, epoch_id)

@@ -1,16 +1,16 @@
 """Continuous feed integration: keep the people table current as pages land.
 
-State is kept per run. Each micro-batch of landed pages is appended to a
-landed store partitioned by run (replays replace their earlier attempt).
-For every run the batch touched, the last usable record per feed and PERN
-is re-derived from that run's landed pages alone (a pruned read), because a
-late bad page can cut records of its own run and nothing else. The compact
-per-run picks of all runs are then reduced to one per PERN, joined and
-upserted into the base people table, and the result is published as a new
-snapshot version. Records are ordered by their page's landing time, page id
-and place, so the result does not depend on how pages were split into
-batches or in which order they arrived: after the whole stream it equals the
-batch integration over the same pages.
+Each micro-batch of landed pages is appended to the landed store, and only its
+own rows are read again: once for the usable records of the two feeds, kept as
+small picks with their run and page number, and once for bad pages. A bad page
+that lands late takes back the picks of later pages of its run, so picks are
+compared with the runs' cuts each time and not before they are stored. What
+is left is reduced to one pick per feed and PERN, joined and upserted into the
+base people table, and the result is published as a new snapshot version.
+Records are ordered by their page's landing time, page id and place, so the
+result does not depend on how pages were split into batches or in which order
+they arrived: after the whole stream it equals the batch integration over the
+same pages.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordweave.operators import merge
-from recordweave.plans.feeds import latest_picks, record_picks, rows_from_picks
+from recordweave.operators import merge, records
+from recordweave.plans.feeds import feed_picks, record_picks, rows_from_picks
 from recordweave.sources import snapshots
 from recordweave.streaming import epochs
 from recordweave.streaming.landing import FIELD_TYPE, flatten_pages, pages_of, read_landed_pages, records_of
@@ -29,8 +29,8 @@ FLAT_SCHEMA = (
     f"totalrecordcount STRING, status STRING, landed_at TIMESTAMP_NTZ, pos INT, field {FIELD_TYPE}"
 )
 PICK_TYPE = "STRUCT<landed_at: TIMESTAMP_NTZ, page_id: BIGINT, pos: INT, value: STRING, last_update: TIMESTAMP_NTZ>"
-PICKS_SCHEMA = f"appid STRING, batch_id BIGINT, pern STRING, pick {PICK_TYPE}, epoch BIGINT"
-RUNS_SCHEMA = "batch_id BIGINT, epoch BIGINT"
+PICKS_SCHEMA = f"appid STRING, batch_id BIGINT, pagenumber STRING, pern STRING, pick {PICK_TYPE}"
+CUTS_SCHEMA = "batch_id BIGINT, appid STRING, cut INT"
 
 
 def integrate_landed(people: DataFrame, flat: DataFrame) -> DataFrame:
@@ -38,11 +38,10 @@ def integrate_landed(people: DataFrame, flat: DataFrame) -> DataFrame:
     return merge.upsert(people, rows_from_picks(record_picks(pages_of(flat), records_of(flat))), "pern")
 
 
-def current_picks(spark: SparkSession, picks_root: str, runs_root: str) -> DataFrame:
-    """Per run, the picks of the newest batch that re-derived that run."""
-    newest = epochs.read_epochs(spark, runs_root, RUNS_SCHEMA).groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
-    picks = epochs.read_epochs(spark, picks_root, PICKS_SCHEMA)
-    return picks.join(newest, ["batch_id", "epoch"], "left_semi").drop("epoch")
+def landed_picks(flat: DataFrame) -> DataFrame:
+    """The usable records in landed rows, before any run is cut at a bad page."""
+    known = flat.where(F.col("page_id").isNotNull() & F.col("pos").isNotNull())
+    return feed_picks(lambda appid: known.where(F.col("appid") == appid), "pagenumber").where("usable").drop("usable")
 
 
 def stream_integrate_feeds(
@@ -56,28 +55,23 @@ def stream_integrate_feeds(
     """Integrate the pages now in ``landing_dir`` batch by batch, then stop; returns the people table.
 
     ``work_root`` holds the checkpoint (stream progress), the landed store,
-    the per-run picks and the people snapshots. Calling again with the same
-    ``work_root`` resumes after the last processed batch. The stores are
-    compacted every ``compact_every`` batches.
+    the picks, the runs' cuts and the people snapshots. Calling again with the same
+    ``work_root`` resumes after the last processed batch. Picks and cuts are
+    compacted every ``compact_every`` batches; landed rows are written once.
     """
     store, picks_root = f"{work_root}/landed", f"{work_root}/picks"
-    runs_root, people_root = f"{work_root}/runs", f"{work_root}/people"
+    cuts_root, people_root = f"{work_root}/cuts", f"{work_root}/people"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        epochs.write_epoch(batch, store, epoch_id, partition_by=["batch_id"])
-        runs = [r["batch_id"] for r in batch.select("batch_id").distinct().collect()]
-        landed = epochs.read_epochs(spark, store, FLAT_SCHEMA, partitioned=True).where(F.col("batch_id").isin(runs))
-        per_run = latest_picks(
-            record_picks(pages_of(landed), records_of(landed)), by=("appid", "batch_id", "pern")
-        ).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        epochs.write_epoch(per_run, picks_root, epoch_id)
-        touched = spark.createDataFrame([(int(r), int(epoch_id)) for r in runs], RUNS_SCHEMA)
-        epochs.write_epoch(touched, runs_root, epoch_id)
-        picks = current_picks(spark, picks_root, runs_root)
+        landed = spark.read.schema(FLAT_SCHEMA).parquet(epochs.write_epoch(batch, store, epoch_id))
+        epochs.write_epoch(landed_picks(landed), picks_root, epoch_id)
+        epochs.write_epoch(records.bad_page_runs(landed), cuts_root, epoch_id)
+        picks = records.before_cuts(
+            epochs.read_epochs(spark, picks_root, PICKS_SCHEMA), epochs.read_epochs(spark, cuts_root, CUTS_SCHEMA)
+        )
         snapshots.publish(merge.upsert(people, rows_from_picks(picks), "pern"), people_root)
-        epochs.compact_every(spark, store, FLAT_SCHEMA, epoch_id, compact_every, ["batch_id"])
         epochs.compact_every(spark, picks_root, PICKS_SCHEMA, epoch_id, compact_every)
-        epochs.compact_every(spark, runs_root, RUNS_SCHEMA, epoch_id, compact_every)
+        epochs.compact_every(spark, cuts_root, CUTS_SCHEMA, epoch_id, compact_every)
 
     query = (
         flatten_pages(read_landed_pages(spark, landing_dir, max_files_per_trigger))

@@ -326,6 +326,41 @@ def test_stream_integration_with_compaction(spark, work_dir, landed_pages):
     assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in batch.collect())
 
 
+def test_stream_integration_writes_landed_rows_once(spark, work_dir, landed_pages):
+    people = spark.createDataFrame([], "pern string, field1 string, field2 string, last_update timestamp_ntz")
+    _write_slices(landed_pages, f"{work_dir}/landing", [[1], [2, 5], [3, 7], [4, 6]])
+    stream_feeds.stream_integrate_feeds(
+        spark, f"{work_dir}/landing/*", people, f"{work_dir}/job", max_files_per_trigger=1, compact_every=1
+    )
+    stored = spark.read.option("recursiveFileLookup", "true")
+    landed = stored.schema("page_id bigint, pos int").parquet(f"{work_dir}/job/landed").where("page_id is not null")
+    assert Counter(tuple(r) for r in landed.collect()) == Counter(
+        tuple(r) for r in landing.flatten_pages(landed_pages).select("page_id", "pos").collect()
+    )
+
+
+@pytest.mark.parametrize("last", [[1, 2, 5], [3]])
+def test_bad_pages_cut_their_run_whenever_they_land(spark, work_dir, last):
+    # Made-up landed pages: run 1 is cut at page 2, run 2 has no number on its page, run 3 is the second feed's.
+    new = "20240601000000"
+    pages = spark.createDataFrame(
+        [
+            _page(1, 1, "core01", 1, "S", 0, [_rec(0, "001", "kept", new), _rec(1, "003", "kept", new)]),
+            _page(2, 1, "core01", 3, "S", 3, [_rec(0, "001", "cut", new)]),
+            _page(3, 1, "core01", 2, "E", 1, []),
+            _page(4, 2, "core01", "x", "S", 2, [_rec(0, "002", "kept", new)]),
+            _page(5, 3, "stat02", 1, "S", 4, [_rec(i, f"00{i}", "s", new, "S") for i in (1, 2, 3)]),
+        ],
+        landing.LANDED_PAGE_SCHEMA,
+    )
+    people = spark.createDataFrame([], "pern string, field1 string, field2 string, last_update timestamp_ntz")
+    _write_slices(pages, f"{work_dir}/first", [[i for i in range(1, 6) if i not in last]])
+    stream_feeds.stream_integrate_feeds(spark, f"{work_dir}/first/*", people, f"{work_dir}/job")
+    _write_slices(pages, f"{work_dir}/second", [last])
+    streamed = stream_feeds.stream_integrate_feeds(spark, f"{work_dir}/[fs]*/*", people, f"{work_dir}/job")
+    assert {r.pern: r.field1 for r in streamed.collect()} == {"001": "kept", "002": "kept", "003": "kept"}
+
+
 def test_stream_status_sync_fails_on_tied_conflict(spark, work_dir):
     codes = spark.createDataFrame([(1, "Open"), (2, "Closed")], "request_status_id int, request_status string")
     requests = spark.createDataFrame([("r1", 1, "x", "y")], "request_id string, request_status_id int, column1 string, column2 string")
